@@ -1,0 +1,34 @@
+"""Synthetic twins of the study tables, sized by the tables in a folder.
+
+Each query counts the rows of the given table and generates a synthetic table of the same size, so its
+work grows with the data. Generation itself is distributed and independent of partitioning.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from toxsurv.operators import synthetic as sg
+from toxsurv.plans import inputs as inp
+
+
+def synthetic_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sg.synthetic_visits(spark, inp.visits(spark, data_dir).count())
+
+
+def synthetic_dispensings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both profiles, each as large as the dispensing table, told apart by a ``profile`` column."""
+    n = inp.dispensings(spark, data_dir).count()
+    patients = max(inp.dispensings(spark, data_dir).select("patient_id").distinct().count(), 1)
+    trend = sg.synthetic_dispensings(spark, n, n_patients=patients, profile="trend")
+    weighted = sg.synthetic_dispensings(spark, n, n_patients=patients, profile="weighted")
+    return trend.withColumn("profile", F.lit("trend")).unionByName(weighted.withColumn("profile", F.lit("weighted")))
+
+
+def synthetic_linked_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both generated tables stacked, told apart by ``table_name``."""
+    visits, rx = sg.synthetic_linked_cohort(
+        spark, inp.visits(spark, data_dir).count(), inp.dispensings(spark, data_dir).count())
+    return visits.withColumn("table_name", F.lit("ed_visits")).unionByName(
+        rx.withColumn("table_name", F.lit("dispensings")), allowMissingColumns=True)
