@@ -8,6 +8,7 @@ Two definitions coexist, as in the study protocol:
   with N05, N06 or N07B and ``non_psychotropic`` otherwise.
 
 ``prefix_class`` is the configured-prefix definition, the only one that yields ``antipsychotic``.
+Each function takes a column name and returns columns built from single SQL expressions.
 """
 
 from __future__ import annotations
@@ -16,65 +17,46 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from toxsurv.functions import codebooks as cb
-from toxsurv.functions.cleaning import clean_atc, col_of
+from toxsurv.functions.cleaning import WHITE_SPACE
+from toxsurv.functions.sqltext import case, ident, in_list, quote, starts_with_any
 
-ALL_EXACT_CODES = [code for _, codes in cb.ATC_EXACT_CODES for code in codes]
+def clean_sql(code_col: str) -> str:
+    """Trimmed, upper-cased code."""
+    return f"upper(btrim({ident(code_col)}, {quote(WHITE_SPACE)}))"
 
 
-def _exact_class(code: Column) -> Column:
-    expr = None
-    for label, codes in cb.ATC_EXACT_CODES:
-        cond = code.isin(codes)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+def _exact_class(c: str) -> str:
+    return case([(in_list(c, codes), quote(label)) for label, codes in cb.ATC_EXACT_CODES])
 
 
-def label(code: str | Column) -> dict[str, Column]:
+def label(code_col: str) -> dict[str, Column]:
     """Cleaned-code labels: ``is_psychotropic``, ``drug_class`` and ``group_name``."""
-    clean = clean_atc(code)
-    empty = clean.isNull() | (clean == "")
-    exact = _exact_class(clean)
-    group_prefix = None
-    for prefix, group in cb.ATC_PSYCHOTROPIC_GROUPS:
-        cond = clean.startswith(prefix)
-        group_prefix = (F.when(cond, F.lit(group)) if group_prefix is None
-                        else group_prefix.when(cond, F.lit(group)))
-    exact_group = None
-    for cls, prefix, group in cb.ATC_EXACT_GROUPS:
-        cond = (exact == cls) & clean.startswith(prefix)
-        exact_group = F.when(cond, F.lit(group)) if exact_group is None else exact_group.when(cond, F.lit(group))
-    drug_class = (
-        F.when(empty, F.lit("unknown"))
-        .when(exact.isNotNull(), exact)
-        .when(group_prefix.isNotNull(), F.lit("other_psychotropic"))
-        .otherwise(F.lit("other"))
-    )
-    group_name = F.when(empty, F.lit(None).cast("string")).when(exact.isNotNull(), exact_group).otherwise(group_prefix)
-    is_psychotropic = ~empty & (exact.isNotNull() | group_prefix.isNotNull())
-    return {"is_psychotropic": is_psychotropic, "drug_class": drug_class, "group_name": group_name}
-
-
-def enrichment(code: str | Column) -> dict[str, Column]:
+    c = clean_sql(code_col)
+    empty = f"({c} IS NULL OR {c} = '')"
+    exact = _exact_class(c)
+    group_prefix = case([(f"startswith({c}, {quote(p)})", quote(g)) for p, g in cb.ATC_PSYCHOTROPIC_GROUPS])
+    exact_group = case([(f"({exact}) = {quote(cls)}" + (f" AND startswith({c}, {quote(p)})" if p else ""), quote(g))
+                        for cls, p, g in cb.ATC_EXACT_GROUPS])
+    listed = in_list(c, [code for _, codes in cb.ATC_EXACT_CODES for code in codes])
+    drug_class = case([(empty, "'unknown'"), (listed, exact), (f"({group_prefix}) IS NOT NULL", "'other_psychotropic'")],
+                      "'other'")
+    group_name = case([(empty, "CAST(NULL AS STRING)"), (listed, exact_group)], group_prefix)
+    is_psychotropic = f"(NOT {empty} AND ({listed} OR ({group_prefix}) IS NOT NULL))"
+    return {"is_psychotropic": F.expr(is_psychotropic), "drug_class": F.expr(drug_class),
+            "group_name": F.expr(group_name)}
+
+
+def enrichment(code_col: str) -> dict[str, Column]:
     """Exact-as-given labels: five class flags, ``is_psychotropic`` and ``drug_class``."""
-    c = col_of(code)
-    flags = {f"is_{cls}": c.isin(codes) for cls, codes in cb.ATC_EXACT_CODES}
-    psychotropic = None
-    for p in cb.ATC_PSYCHOTROPIC_PREFIXES:
-        psychotropic = c.startswith(p) if psychotropic is None else psychotropic | c.startswith(p)
-    drug_class = (
-        F.coalesce(_exact_class(c), F.when(psychotropic, F.lit("other_psychotropic")),
-                   F.lit("non_psychotropic"))
-    )
-    return {**flags, "is_psychotropic": psychotropic, "drug_class": drug_class}
+    c = ident(code_col)
+    flags = {f"is_{cls}": F.expr(in_list(c, codes)) for cls, codes in cb.ATC_EXACT_CODES}
+    psychotropic = starts_with_any(c, cb.ATC_PSYCHOTROPIC_PREFIXES)
+    drug_class = f"coalesce({_exact_class(c)}, CASE WHEN {psychotropic} THEN 'other_psychotropic' END, 'non_psychotropic')"
+    return {**flags, "is_psychotropic": F.expr(psychotropic), "drug_class": F.expr(drug_class)}
 
 
-def prefix_class(code: str | Column) -> Column:
+def prefix_class(code_col: str) -> Column:
     """Class by configured prefix; a non-empty unmatched code is ``other``, null or empty gives null."""
-    clean = clean_atc(code)
-    expr = None
-    for label_, prefixes in cb.ATC_PREFIX_CLASSES:
-        cond = F.lit(False)
-        for p in prefixes:
-            cond = cond | clean.startswith(p)
-        expr = F.when(cond, F.lit(label_)) if expr is None else expr.when(cond, F.lit(label_))
-    return F.when(clean.isNotNull() & (clean != ""), expr.otherwise(F.lit("other")))
+    c = clean_sql(code_col)
+    chain = case([(starts_with_any(c, prefixes), quote(label_)) for label_, prefixes in cb.ATC_PREFIX_CLASSES], "'other'")
+    return F.expr(f"CASE WHEN {c} IS NOT NULL AND {c} <> '' THEN {chain} END")

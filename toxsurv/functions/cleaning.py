@@ -14,13 +14,20 @@ from toxsurv.functions.codebooks import AGE_BANDS, MISSING_MARKERS, PLACEHOLDER_
 _WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 
+# Leading or trailing white space.
+STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
+# The same white space as a set of characters, for trimming without a regular expression.
+WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
+               "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
+
+
 def col_of(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing white space (Spark's ``trim`` only removes blanks)."""
-    return F.regexp_replace(col_of(c), rf"^{_WS}+|{_WS}+$", "")
+    return F.btrim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def is_missing(c: str | Column) -> Column:
@@ -79,8 +86,8 @@ def mid_month_date(c: str | Column) -> Column:
     return F.when(_valid_month_text(c), F.make_date(month_year(c), month_number(c), F.lit(15)))
 
 
-_SLASHED = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})(?: ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2}))?$"
-_ISO = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+_SLASHED = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def parse_timestamp(c: str | Column) -> Column:
@@ -90,23 +97,14 @@ def parse_timestamp(c: str | Column) -> Column:
     Impossible dates (such as 30 February or hour 25) and any other text give null.
     """
     s = strip(c)
+    parts = F.split(s, "[-/ :]")
+
+    def part(i: int) -> Column:
+        return F.coalesce(F.try_element_at(parts, F.lit(i)).cast("int"), F.lit(0))
 
-    def part(pattern: str, i: int) -> Column:
-        return F.regexp_extract(s, pattern, i)
-
-    def num(pattern: str, i: int) -> Column:
-        return F.when(part(pattern, i) != "", part(pattern, i).cast("int")).otherwise(F.lit(0))
-
-    slashed = F.try_make_timestamp_ntz(
-        num(_SLASHED, 1), num(_SLASHED, 2), num(_SLASHED, 3), num(_SLASHED, 4), num(_SLASHED, 5),
-        num(_SLASHED, 6),
-    )
-    iso = F.try_make_timestamp_ntz(num(_ISO, 1), num(_ISO, 2), num(_ISO, 3), F.lit(0), F.lit(0), F.lit(0))
-    return (
-        F.when(s.rlike(_SLASHED) & (num(_SLASHED, 1) >= 1), slashed)
-        .when(s.rlike(_ISO) & (num(_ISO, 1) >= 1), iso)
-        .cast("timestamp_ntz")
-    )
+    built = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
+    readable = (s.rlike(_SLASHED) | s.rlike(_ISO)) & (part(1) >= 1)
+    return F.when(readable, built).cast("timestamp_ntz")
 
 
 def parse_decimal(c: str | Column) -> Column:

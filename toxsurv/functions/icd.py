@@ -1,150 +1,121 @@
 """ICD-9 and ICD-10 labelling expressions for diagnosis codes.
 
 All rules read the code without dots and blanks, upper-cased. A null or empty code is never a case and has
-null labels. Class rules are ordered and the first listed prefix that matches wins.
+null labels. Class rules are ordered and the first listed prefix that matches wins. Each public function
+takes a column name and returns a Spark column built from one SQL expression.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from toxsurv.functions import codebooks as cb
-from toxsurv.functions.cleaning import clean_code
-
+from toxsurv.functions.sqltext import case, first_prefix_match, ident, in_list, quote
 
-def _starts_with_any(code: Column, prefixes: Sequence[str]) -> Column:
-    cond = F.lit(False)
-    for p in prefixes:
-        cond = cond | code.startswith(p)
-    return cond
 
+def clean_sql(code_col: str) -> str:
+    return f"upper(translate({ident(code_col)}, '. ', ''))"
 
-def _first_match(code: Column, rules: Sequence[tuple[str, Sequence[str]]], fallback: str | None) -> Column:
-    """CASE WHEN chain: the class of the first rule with a matching prefix, else the fallback."""
-    expr = None
-    for label, prefixes in rules:
-        if not prefixes:
-            continue
-        cond = _starts_with_any(code, prefixes)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    fb = F.lit(fallback) if fallback is not None else F.lit(None).cast("string")
-    return fb if expr is None else expr.otherwise(fb)
 
-
-def character_after_first_x(clean: Column) -> Column:
+def _after_x(c: str) -> str:
     """The character right after the first X, or empty text when there is none."""
-    return F.regexp_extract(clean, r"(?s)^[^X]*X(.)", 1)
-
-
-def intent(clean: Column) -> Column:
-    """ICD-10 intent from the character after the first X; null when that character has no meaning."""
-    mapping = F.create_map(*[F.lit(x) for kv in cb.INTENT_BY_CHARACTER.items() for x in kv])
-    return F.try_element_at(mapping, character_after_first_x(clean))
-
+    return f"regexp_extract({c}, '(?s)^[^X]*X(.)', 1)"
 
-def _icd10_in_range(clean: Column) -> Column:
-    """T followed by two digits forming 36-50."""
-    return clean.rlike(r"^T[0-9]{2}") & F.substring(clean, 2, 2).cast("int").between(36, 50)
 
+def _intent(c: str) -> str:
+    return case([(f"{_after_x(c)} = {quote(k)}", quote(v)) for k, v in cb.INTENT_BY_CHARACTER.items()])
 
-def _is_adverse_or_underdosing(clean: Column) -> Column:
-    return (
-        (F.length(clean) >= 6)
-        & clean.contains("X")
-        & character_after_first_x(clean).isin(cb.ADVERSE_INTENT_CHARACTERS)
-    )
 
+def _root_between(c: str, lo: int, hi: int) -> str:
+    return f"(substring({c}, 1, 3) RLIKE '^[0-9]{{3}}$' AND try_cast(substring({c}, 1, 3) AS INT) BETWEEN {lo} AND {hi})"
 
-def _three_digit_root_between(clean: Column, lo: int, hi: int) -> Column:
-    root = F.substring(clean, 1, 3)
-    return root.rlike(r"^[0-9]{3}$") & root.cast("int").between(lo, hi)
 
+def _poisoning(c: str, include_adverse_effects: bool) -> str:
+    t_case = f"({c} RLIKE '^T[0-9]{{2}}' AND try_cast(substring({c}, 2, 2) AS INT) BETWEEN 36 AND 50)"
+    if not include_adverse_effects:
+        adverse = (f"(length({c}) >= 6 AND contains({c}, 'X') AND "
+                   f"{in_list(_after_x(c), cb.ADVERSE_INTENT_CHARACTERS)})")
+        t_case = f"({t_case} AND NOT {adverse})"
+    gate = f"CASE WHEN startswith({c}, 'T') THEN {t_case} ELSE {_root_between(c, 960, 979)} END"
+    return f"coalesce({c} IS NOT NULL AND {c} <> '' AND ({gate}), false)"
 
-def _icd9_in_range(clean: Column) -> Column:
-    return _three_digit_root_between(clean, 960, 979)
 
+def _poisoning_system(c: str, is_case: str) -> str:
+    return f"CASE WHEN startswith({c}, 'T') THEN 'ICD-10' WHEN {is_case} THEN 'ICD-9' END"
 
-def is_poisoning(clean: Column, include_adverse_effects: bool = False) -> Column:
-    """Drug poisoning: ICD-10 T36-T50 or ICD-9 960-979.
 
-    Unless ``include_adverse_effects``, an ICD-10 code of 6 or more characters whose character after the
-    first X is 5 (adverse effect) or 6 (underdosing) is not a case.
-    """
-    t_case = _icd10_in_range(clean)
-    if not include_adverse_effects:
-        t_case = t_case & ~_is_adverse_or_underdosing(clean)
-    expr = F.when(clean.startswith("T"), t_case).otherwise(_icd9_in_range(clean))
-    return F.coalesce(F.when(clean.isNotNull() & (clean != ""), expr), F.lit(False))
+def _basic_class(c: str) -> str:
+    icd10 = first_prefix_match(c, cb.BASIC_ICD10_CLASSES, cb.BASIC_FALLBACK_CLASS)
+    icd9 = first_prefix_match(c, cb.BASIC_ICD9_CLASSES, cb.BASIC_FALLBACK_CLASS)
+    return f"CASE WHEN startswith({c}, 'T') THEN {icd10} ELSE {icd9} END"
 
 
-def poisoning_coding_system(clean: Column, is_case: Column) -> Column:
-    """``ICD-10`` for any code starting with T, ``ICD-9`` for ICD-9 cases, else null."""
-    return F.when(clean.startswith("T"), F.lit("ICD-10")).when(is_case, F.lit("ICD-9"))
-
+def _detailed_class(c: str) -> str:
+    rules = [(label, list(icd10) + list(icd9)) for label, icd10, icd9 in cb.DETAILED_CLASSES]
+    return first_prefix_match(c, rules, cb.DETAILED_FALLBACK_CLASS)
 
-def basic_class(clean: Column) -> Column:
-    """Seven-value basic drug class of a poisoning code (only meaningful for cases)."""
-    return F.when(
-        clean.startswith("T"), _first_match(clean, cb.BASIC_ICD10_CLASSES, cb.BASIC_FALLBACK_CLASS)
-    ).otherwise(_first_match(clean, cb.BASIC_ICD9_CLASSES, cb.BASIC_FALLBACK_CLASS))
 
+def _mental_gate(c: str) -> str:
+    return (f"coalesce({c} IS NOT NULL AND {c} <> '' AND (startswith({c}, 'F') OR startswith({c}, 'R45851') "
+            f"OR {_root_between(c, 290, 319)}), false)")
 
-def detailed_class(clean: Column) -> Column:
-    """Detailed drug class of a poisoning code: ICD-10 rules, then ICD-9 rules, in listed order."""
-    rules = [(label, list(icd10) + list(icd9)) for label, icd10, icd9 in cb.DETAILED_CLASSES]
-    return _first_match(clean, rules, cb.DETAILED_FALLBACK_CLASS)
 
+def _mental_class(c: str) -> str:
+    rules = [(label, list(icd10) + list(icd9)) for label, icd10, icd9 in cb.MENTAL_HEALTH_CLASSES]
+    return first_prefix_match(c, rules, cb.MENTAL_HEALTH_FALLBACK_CLASS)
 
-def is_mental_health(clean: Column) -> Column:
-    """Mental health: code starting with F or R45851, or ICD-9 root 290-319."""
-    expr = clean.startswith("F") | clean.startswith("R45851") | _three_digit_root_between(clean, 290, 319)
-    return F.coalesce(F.when(clean.isNotNull() & (clean != ""), expr), F.lit(False))
 
+def is_poisoning(code_col: str, include_adverse_effects: bool = False) -> Column:
+    """Drug poisoning: ICD-10 T36-T50 or ICD-9 960-979.
 
-def mental_health_coding_system(clean: Column) -> Column:
-    return (
-        F.when(clean.startswith("F") | clean.startswith("R45851"), F.lit("ICD-10"))
-        .when(_three_digit_root_between(clean, 290, 319), F.lit("ICD-9"))
-    )
+    Unless ``include_adverse_effects``, an ICD-10 code of 6 or more characters whose character after the
+    first X is 5 (adverse effect) or 6 (underdosing) is not a case.
+    """
+    return F.expr(_poisoning(clean_sql(code_col), include_adverse_effects))
 
 
-def mental_health_class(clean: Column) -> Column:
-    """Mental-health class of a mental-health code (only meaningful when ``is_mental_health``)."""
-    rules = [(label, list(icd10) + list(icd9)) for label, icd10, icd9 in cb.MENTAL_HEALTH_CLASSES]
-    return _first_match(clean, rules, cb.MENTAL_HEALTH_FALLBACK_CLASS)
+def intent(code_col: str) -> Column:
+    """ICD-10 intent from the character after the first X; null when that character has no meaning."""
+    return F.expr(_intent(clean_sql(code_col)))
 
 
-def basic_labels(code: str | Column) -> dict[str, Column]:
-    """Basic poisoning labels of a raw diagnosis code: flag, coding system, class and intent."""
-    clean = clean_code(code)
-    case = is_poisoning(clean, include_adverse_effects=False)
+def basic_labels(code_col: str) -> dict[str, Column]:
+    """Basic poisoning labels of a diagnosis code: flag, coding system, class and intent."""
+    c = clean_sql(code_col)
+    is_case = _poisoning(c, include_adverse_effects=False)
     return {
-        "is_intoxication": case,
-        "coding_system": poisoning_coding_system(clean, case),
-        "drug_class": F.when(case, basic_class(clean)),
-        "intent": F.when(case & clean.startswith("T"), intent(clean)),
+        "is_intoxication": F.expr(is_case),
+        "coding_system": F.expr(_poisoning_system(c, is_case)),
+        "drug_class": F.expr(f"CASE WHEN {is_case} THEN {_basic_class(c)} END"),
+        "intent": F.expr(f"CASE WHEN {is_case} AND startswith({c}, 'T') THEN {_intent(c)} END"),
     }
 
 
-def detailed_labels(code: str | Column) -> dict[str, Column]:
-    """Detailed poisoning labels of a raw diagnosis code; adverse effects and underdosing count."""
-    clean = clean_code(code)
-    case = is_poisoning(clean, include_adverse_effects=True)
+def detailed_labels(code_col: str) -> dict[str, Column]:
+    """Detailed poisoning labels of a diagnosis code; adverse effects and underdosing count."""
+    c = clean_sql(code_col)
+    is_case = _poisoning(c, include_adverse_effects=True)
     return {
-        "is_intoxication": case,
-        "coding_system": poisoning_coding_system(clean, case),
-        "drug_class": F.when(case, detailed_class(clean)),
+        "is_intoxication": F.expr(is_case),
+        "coding_system": F.expr(_poisoning_system(c, is_case)),
+        "drug_class": F.expr(f"CASE WHEN {is_case} THEN {_detailed_class(c)} END"),
     }
 
 
-def mental_health_labels(code: str | Column) -> dict[str, Column]:
-    clean = clean_code(code)
-    mh = is_mental_health(clean)
+def mental_health_labels(code_col: str) -> dict[str, Column]:
+    """Mental-health flag (F..., R45851, ICD-9 290-319), coding system and class of a diagnosis code."""
+    c = clean_sql(code_col)
+    gate = _mental_gate(c)
+    system = f"CASE WHEN startswith({c}, 'F') OR startswith({c}, 'R45851') THEN 'ICD-10' ELSE 'ICD-9' END"
     return {
-        "is_mental_health": mh,
-        "coding_system": F.when(mh, mental_health_coding_system(clean)),
-        "diagnosis_class": F.when(mh, mental_health_class(clean)),
+        "is_mental_health": F.expr(gate),
+        "coding_system": F.expr(f"CASE WHEN {gate} THEN {system} END"),
+        "diagnosis_class": F.expr(f"CASE WHEN {gate} THEN {_mental_class(c)} END"),
     }
+
+
+def prefix_filter(code_col: str, prefixes: list[str]) -> Column:
+    """True when the cleaned code starts with one of the prefixes."""
+    from toxsurv.functions.sqltext import starts_with_any
+    return F.expr(starts_with_any(clean_sql(code_col), prefixes))

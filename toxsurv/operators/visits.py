@@ -32,13 +32,11 @@ def null_missing_markers(df: DataFrame, columns: list[str] | None = None) -> Dat
 
 def flag_poisoning(visits: DataFrame, code_col: str = "diagnosis_code_primary",
                    include_adverse_effects: bool = False) -> DataFrame:
-    clean = F.upper(F.translate(F.col(code_col), ". ", ""))
-    return visits.withColumn("is_poisoning", icd.is_poisoning(clean, include_adverse_effects))
+    return visits.withColumn("is_poisoning", icd.is_poisoning(code_col, include_adverse_effects))
 
 
 def label_intent(visits: DataFrame, code_col: str = "diagnosis_code_primary") -> DataFrame:
-    clean = F.upper(F.translate(F.col(code_col), ". ", ""))
-    return visits.withColumn("intent", icd.intent(clean))
+    return visits.withColumn("intent", icd.intent(code_col))
 
 
 def label_poisoning_basic(visits: DataFrame, code_col: str = "diagnosis_code_primary") -> DataFrame:
@@ -103,11 +101,7 @@ def case_cohort(visits: DataFrame, code_col: str = "diagnosis_code_primary", mon
     """
     labelled = label_poisoning_basic(visits, code_col).filter(F.col("is_intoxication"))
     if code_prefixes:
-        clean = F.upper(F.translate(F.col(code_col), ". ", ""))
-        cond = F.lit(False)
-        for p in code_prefixes:
-            cond = cond | clean.startswith(p)
-        labelled = labelled.filter(cond)
+        labelled = labelled.filter(icd.prefix_filter(code_col, code_prefixes))
     return labelled.withColumns({"year": month_year(month_col), "presentation_date": mid_month_date(month_col)})
 
 

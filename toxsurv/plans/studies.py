@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxsurv.functions import icd
-from toxsurv.functions.cleaning import age_group, month_number, month_year
+from toxsurv.functions.cleaning import age_group, month_number, month_year, parse_timestamp
 from toxsurv.operators import linkage as lk
+from toxsurv.operators import profiles as pf
 from toxsurv.operators import trends as tr
 from toxsurv.operators import utilisation as ut
 from toxsurv.operators import visits as vs
@@ -163,3 +164,34 @@ def linkage_study(spark: SparkSession, data_dir: str, out_root: str | None = Non
     wide = both.select(*[F.col(f"s.{c}").cast("double").alias(c) for c in summary.columns],
                        *[F.col(f"o.{c}").cast("double").alias(c) for c in overlap.columns])
     return wide.unpivot([], LINKAGE_METRICS, "metric", "value")
+
+
+# ---- flagship trends and quality reports ----------------------------------------------------------------
+
+
+def poisoning_trends(spark: SparkSession, data_dir: str, out_root: str | None = None, n_years: int = 3) -> DataFrame:
+    """Ranked poisoning trends by drug class for all and admitted visits; writes the count matrix per scope."""
+    base = study_dir(spark, data_dir, "poisoning_trends", out_root)
+    annual = _write_and_read(spark, tr.scoped_annual_counts(inp.enriched_visits(spark, data_dir)),
+                             f"{base}/annual_counts")
+    for scope in ("all", "admitted"):
+        write_table(tr.class_year_matrix(annual.filter(F.col("scope") == scope), "drug_class"),
+                    f"{base}/matrix_{scope}")
+    metrics = tr.trend_metrics(annual, "drug_class", n_years, group_cols=["scope"])
+    return tr.trend_summary(metrics, "drug_class", ["scope"])
+
+
+def visit_quality_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Rows failing each visit check; rows whose month cannot be read go, unchanged, to a quarantine table."""
+    base = study_dir(spark, data_dir, "visit_quality", out_root)
+    visits = tables.read_visits(spark, data_dir)
+    write_table(visits.filter(month_year("year_month").isNull()), f"{base}/quarantine_bad_month")
+    return pf.visit_quality_report(visits)
+
+
+def dispensing_quality_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Rows failing each dispensing check; rows without a readable dispensing date go to quarantine."""
+    base = study_dir(spark, data_dir, "dispensing_quality", out_root)
+    rx = tables.read_dispensings(spark, data_dir)
+    write_table(rx.filter(parse_timestamp("dispensing_date").isNull()), f"{base}/quarantine_bad_dispensing_date")
+    return pf.dispensing_quality_report(rx)

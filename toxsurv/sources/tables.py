@@ -14,12 +14,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has cores.
+
+    A large table arrives in many splits and is left alone. A table stored as a single row group is read
+    by one task, which would then do all of the per-row parsing and labelling on one core; a round-robin
+    repartition of the pruned columns lets every core share that work.
+    """
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
+
+
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, VISITS)
+    return spread(read_table(spark, data_dir, VISITS))
 
 
 def read_dispensings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, DISPENSINGS)
+    return spread(read_table(spark, data_dir, DISPENSINGS))
 
 
 def read_area_lookup_table(spark: SparkSession, data_dir: str) -> DataFrame:
