@@ -28,7 +28,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="toxsurv-tests-")
     session = build_session("local[4]", app_name="toxsurv-tests", shuffle_partitions=4,
                             **{"spark.checkpoint.dir": f"{scratch}/checkpoints",
-                               "toxsurv.output.dir": f"{scratch}/output"})
+                               "spark.toxsurv.output.dir": f"{scratch}/output"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -8,7 +8,8 @@ Two definitions coexist, as in the study protocol:
   with N05, N06 or N07B and ``non_psychotropic`` otherwise.
 
 ``prefix_class`` is the configured-prefix definition, the only one that yields ``antipsychotic``.
-Each function takes a column name and returns columns built from single SQL expressions.
+``label`` and ``prefix_class`` read a column that already holds the cleaned code (see ``clean_code``);
+each function returns columns built from single SQL expressions.
 """
 
 from __future__ import annotations
@@ -25,13 +26,17 @@ def clean_sql(code_col: str) -> str:
     return f"upper(btrim({ident(code_col)}, {quote(WHITE_SPACE)}))"
 
 
+def clean_code(code_col: str) -> Column:
+    return F.expr(clean_sql(code_col))
+
+
 def _exact_class(c: str) -> str:
     return case([(in_list(c, codes), quote(label)) for label, codes in cb.ATC_EXACT_CODES])
 
 
-def label(code_col: str) -> dict[str, Column]:
+def label(clean_col: str) -> dict[str, Column]:
     """Cleaned-code labels: ``is_psychotropic``, ``drug_class`` and ``group_name``."""
-    c = clean_sql(code_col)
+    c = ident(clean_col)
     empty = f"({c} IS NULL OR {c} = '')"
     exact = _exact_class(c)
     group_prefix = case([(f"startswith({c}, {quote(p)})", quote(g)) for p, g in cb.ATC_PSYCHOTROPIC_GROUPS])
@@ -55,8 +60,8 @@ def enrichment(code_col: str) -> dict[str, Column]:
     return {**flags, "is_psychotropic": F.expr(psychotropic), "drug_class": F.expr(drug_class)}
 
 
-def prefix_class(code_col: str) -> Column:
+def prefix_class(clean_col: str) -> Column:
     """Class by configured prefix; a non-empty unmatched code is ``other``, null or empty gives null."""
-    c = clean_sql(code_col)
+    c = ident(clean_col)
     chain = case([(starts_with_any(c, prefixes), quote(label_)) for label_, prefixes in cb.ATC_PREFIX_CLASSES], "'other'")
     return F.expr(f"CASE WHEN {c} IS NOT NULL AND {c} <> '' THEN {chain} END")

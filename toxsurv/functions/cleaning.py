@@ -90,13 +90,14 @@ _SLASHED = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def parse_timestamp(c: str | Column) -> Column:
+def parse_timestamp(c: str | Column, trimmed: bool = False) -> Column:
     """Lenient extract timestamp.
 
     Accepts ``Y/M/D`` with or without leading zeros, optionally followed by ``H:M:S``, and ``YYYY-MM-DD``.
-    Impossible dates (such as 30 February or hour 25) and any other text give null.
+    Impossible dates (such as 30 February or hour 25) and any other text give null. ``trimmed`` says the
+    text has already been trimmed.
     """
-    s = strip(c)
+    s = col_of(c) if trimmed else strip(c)
     parts = F.split(s, "[-/ :]")
 
     def part(i: int) -> Column:

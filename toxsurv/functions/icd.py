@@ -1,8 +1,11 @@
 """ICD-9 and ICD-10 labelling expressions for diagnosis codes.
 
 All rules read the code without dots and blanks, upper-cased. A null or empty code is never a case and has
-null labels. Class rules are ordered and the first listed prefix that matches wins. Each public function
-takes a column name and returns a Spark column built from one SQL expression.
+null labels. Class rules are ordered and the first listed prefix that matches wins.
+
+The label functions take the name of a column that already holds the cleaned code (see ``clean_code``), so
+the cleaning runs once per row and every rule reads its result; each returns columns built from one SQL
+expression.
 """
 
 from __future__ import annotations
@@ -11,13 +14,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from toxsurv.functions import codebooks as cb
-from toxsurv.functions.sqltext import case, first_prefix_match, ident, in_list, quote
+from toxsurv.functions.sqltext import case, first_prefix_match, ident, in_list, quote, starts_with_any
 
 
 def clean_sql(code_col: str) -> str:
     return f"upper(translate({ident(code_col)}, '. ', ''))"
 
 
+def clean_code(code_col: str) -> Column:
+    """The code without dots and blanks, upper-cased."""
+    return F.expr(clean_sql(code_col))
+
+
 def _after_x(c: str) -> str:
     """The character right after the first X, or empty text when there is none."""
     return f"regexp_extract({c}, '(?s)^[^X]*X(.)', 1)"
@@ -66,23 +74,23 @@ def _mental_class(c: str) -> str:
     return first_prefix_match(c, rules, cb.MENTAL_HEALTH_FALLBACK_CLASS)
 
 
-def is_poisoning(code_col: str, include_adverse_effects: bool = False) -> Column:
+def is_poisoning(clean_col: str, include_adverse_effects: bool = False) -> Column:
     """Drug poisoning: ICD-10 T36-T50 or ICD-9 960-979.
 
     Unless ``include_adverse_effects``, an ICD-10 code of 6 or more characters whose character after the
     first X is 5 (adverse effect) or 6 (underdosing) is not a case.
     """
-    return F.expr(_poisoning(clean_sql(code_col), include_adverse_effects))
+    return F.expr(_poisoning(ident(clean_col), include_adverse_effects))
 
 
-def intent(code_col: str) -> Column:
+def intent(clean_col: str) -> Column:
     """ICD-10 intent from the character after the first X; null when that character has no meaning."""
-    return F.expr(_intent(clean_sql(code_col)))
+    return F.expr(_intent(ident(clean_col)))
 
 
-def basic_labels(code_col: str) -> dict[str, Column]:
+def basic_labels(clean_col: str) -> dict[str, Column]:
     """Basic poisoning labels of a diagnosis code: flag, coding system, class and intent."""
-    c = clean_sql(code_col)
+    c = ident(clean_col)
     is_case = _poisoning(c, include_adverse_effects=False)
     return {
         "is_intoxication": F.expr(is_case),
@@ -92,9 +100,9 @@ def basic_labels(code_col: str) -> dict[str, Column]:
     }
 
 
-def detailed_labels(code_col: str) -> dict[str, Column]:
+def detailed_labels(clean_col: str) -> dict[str, Column]:
     """Detailed poisoning labels of a diagnosis code; adverse effects and underdosing count."""
-    c = clean_sql(code_col)
+    c = ident(clean_col)
     is_case = _poisoning(c, include_adverse_effects=True)
     return {
         "is_intoxication": F.expr(is_case),
@@ -103,9 +111,9 @@ def detailed_labels(code_col: str) -> dict[str, Column]:
     }
 
 
-def mental_health_labels(code_col: str) -> dict[str, Column]:
+def mental_health_labels(clean_col: str) -> dict[str, Column]:
     """Mental-health flag (F..., R45851, ICD-9 290-319), coding system and class of a diagnosis code."""
-    c = clean_sql(code_col)
+    c = ident(clean_col)
     gate = _mental_gate(c)
     system = f"CASE WHEN startswith({c}, 'F') OR startswith({c}, 'R45851') THEN 'ICD-10' ELSE 'ICD-9' END"
     return {
@@ -115,7 +123,6 @@ def mental_health_labels(code_col: str) -> dict[str, Column]:
     }
 
 
-def prefix_filter(code_col: str, prefixes: list[str]) -> Column:
+def prefix_filter(clean_col: str, prefixes: list[str]) -> Column:
     """True when the cleaned code starts with one of the prefixes."""
-    from toxsurv.functions.sqltext import starts_with_any
-    return F.expr(starts_with_any(clean_sql(code_col), prefixes))
+    return F.expr(starts_with_any(ident(clean_col), prefixes))

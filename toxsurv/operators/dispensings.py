@@ -6,19 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxsurv.functions import atc
-from toxsurv.functions.cleaning import elapsed_days, parse_decimal, parse_timestamp
+from toxsurv.functions.cleaning import elapsed_days, parse_decimal, parse_timestamp, strip
 
 DATE_COLUMNS = ["prescription_date", "dispensing_date"]
 
 
+CLEAN_ATC = "_clean_atc"
+
+
 def parse_dispensings(dispensings: DataFrame) -> DataFrame:
-    """Dates to ``timestamp_ntz`` and DDD to double; unreadable values become null, odd values stay."""
-    cols = {c: parse_timestamp(c) for c in DATE_COLUMNS if c in dispensings.columns}
-    if "ddd" in dispensings.columns:
-        cols["ddd"] = parse_decimal("ddd")
-    else:
-        cols["ddd"] = F.lit(None).cast("double")
-    return dispensings.withColumns(cols)
+    """Dates to ``timestamp_ntz`` and DDD to double; unreadable values become null, odd values stay.
+
+    Text is trimmed once in a first projection and the parsers read the trimmed text.
+    """
+    present = [c for c in DATE_COLUMNS if c in dispensings.columns]
+    trimmed = dispensings.withColumns({f"_{c}_text": strip(c) for c in present})
+    cols = {c: parse_timestamp(F.col(f"_{c}_text"), trimmed=True) for c in present}
+    cols["ddd"] = parse_decimal("ddd") if "ddd" in dispensings.columns else F.lit(None).cast("double")
+    return trimmed.withColumns(cols).drop(*[f"_{c}_text" for c in present])
 
 
 def _month_parts(date_col: str = "dispensing_date") -> dict[str, F.Column]:
@@ -26,13 +31,17 @@ def _month_parts(date_col: str = "dispensing_date") -> dict[str, F.Column]:
     return {"year_month": F.date_format(d, "yyyyMM"), "year": F.year(d), "month": F.month(d)}
 
 
+def _with_clean(dispensings: DataFrame, code_col: str) -> DataFrame:
+    return dispensings.withColumn(CLEAN_ATC, atc.clean_code(code_col))
+
+
 def label_atc(dispensings: DataFrame, code_col: str = "atc_code") -> DataFrame:
     """Cleaned-code labels: psychotropic flag, drug class and pharmacological group."""
-    return dispensings.withColumns(atc.label(code_col))
+    return _with_clean(dispensings, code_col).withColumns(atc.label(CLEAN_ATC)).drop(CLEAN_ATC)
 
 
 def label_atc_by_prefix(dispensings: DataFrame, code_col: str = "atc_code") -> DataFrame:
-    return dispensings.withColumn("drug_class", atc.prefix_class(code_col))
+    return _with_clean(dispensings, code_col).withColumn("drug_class", atc.prefix_class(CLEAN_ATC)).drop(CLEAN_ATC)
 
 
 def enrich_dispensings(dispensings: DataFrame, code_col: str = "atc_code", parsed: bool = False) -> DataFrame:
@@ -49,22 +58,20 @@ def enrich_dispensings(dispensings: DataFrame, code_col: str = "atc_code", parse
 
 def prepare_dispensings(dispensings: DataFrame, code_col: str = "atc_code", parsed: bool = False) -> DataFrame:
     """Small-extract route: cleaned-code class with flags derived from it, parsed dates and doses."""
-    df = dispensings if parsed else parse_dispensings(dispensings)
-    lab = atc.label(code_col)
-    cls = lab["drug_class"]
+    df = label_atc(dispensings if parsed else parse_dispensings(dispensings), code_col).drop("group_name")
+    cls = F.col("drug_class")
     d = F.col("dispensing_date")
     return df.withColumns({
-        "drug_class": cls,
         "is_benzodiazepine": cls == "benzodiazepine",
         "is_z_drug": cls == "z_drug",
         "is_opioid": cls == "opioid",
-        "is_psychotropic": lab["is_psychotropic"],
         "year": F.year(d),
         "year_month": F.date_format(d, "yyyyMM"),
     })
 
 
-def linkage_class(code_col: str = "atc_code") -> F.Column:
+def with_linkage_class(dispensings: DataFrame, code_col: str = "atc_code", out_col: str = "rx_class") -> DataFrame:
     """Cleaned-code class for linkage, where a null or empty code counts as ``other``."""
-    cls = atc.label(code_col)["drug_class"]
-    return F.when(cls == "unknown", F.lit("other")).otherwise(cls)
+    df = _with_clean(dispensings, code_col)
+    cls = atc.label(CLEAN_ATC)["drug_class"]
+    return df.withColumn(out_col, F.when(cls == "unknown", F.lit("other")).otherwise(cls)).drop(CLEAN_ATC)

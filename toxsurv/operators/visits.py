@@ -12,11 +12,9 @@ from toxsurv.functions import icd
 from toxsurv.functions.cleaning import (
     age_group as age_group_expr,
     is_missing,
-    mid_month_date,
-    month_number,
-    month_year,
     null_if_missing,
     strip,
+    valid_month,
 )
 from toxsurv.functions.codebooks import ADMISSION_CODES
 from toxsurv.sources.lookup import BROADCAST_MAX_KEYS, municipality_key
@@ -30,13 +28,24 @@ def null_missing_markers(df: DataFrame, columns: list[str] | None = None) -> Dat
     return df.withColumns({c: null_if_missing(c) for c in cols})
 
 
+CLEAN_PRIMARY = "_clean_primary"
+CLEAN_SECONDARY = "_clean_secondary"
+MONTH_TEXT = "_month_text"
+
+
+def _with_clean(visits: DataFrame, code_col: str, name: str = CLEAN_PRIMARY) -> DataFrame:
+    """Add the cleaned code once, so that every rule reads it instead of cleaning again."""
+    return visits.withColumn(name, icd.clean_code(code_col))
+
+
 def flag_poisoning(visits: DataFrame, code_col: str = "diagnosis_code_primary",
                    include_adverse_effects: bool = False) -> DataFrame:
-    return visits.withColumn("is_poisoning", icd.is_poisoning(code_col, include_adverse_effects))
+    df = _with_clean(visits, code_col)
+    return df.withColumn("is_poisoning", icd.is_poisoning(CLEAN_PRIMARY, include_adverse_effects)).drop(CLEAN_PRIMARY)
 
 
 def label_intent(visits: DataFrame, code_col: str = "diagnosis_code_primary") -> DataFrame:
-    return visits.withColumn("intent", icd.intent(code_col))
+    return _with_clean(visits, code_col).withColumn("intent", icd.intent(CLEAN_PRIMARY)).drop(CLEAN_PRIMARY)
 
 
 def label_poisoning_basic(visits: DataFrame, code_col: str = "diagnosis_code_primary") -> DataFrame:
@@ -45,19 +54,26 @@ def label_poisoning_basic(visits: DataFrame, code_col: str = "diagnosis_code_pri
     This definition calls cocaine and cannabis (T405, T407) opioids, as all of T40 is opioid, and an adverse
     effect written without an X (such as T43625A) is a case with null intent.
     """
-    return visits.withColumns(icd.basic_labels(code_col))
+    return _with_clean(visits, code_col).withColumns(icd.basic_labels(CLEAN_PRIMARY)).drop(CLEAN_PRIMARY)
 
 
 def label_poisoning_detailed(visits: DataFrame, code_col: str = "diagnosis_code_primary") -> DataFrame:
-    return visits.withColumns(icd.detailed_labels(code_col))
+    return _with_clean(visits, code_col).withColumns(icd.detailed_labels(CLEAN_PRIMARY)).drop(CLEAN_PRIMARY)
 
 
 def label_mental_health(visits: DataFrame, code_col: str = "diagnosis_code_primary") -> DataFrame:
-    return visits.withColumns(icd.mental_health_labels(code_col))
+    return _with_clean(visits, code_col).withColumns(icd.mental_health_labels(CLEAN_PRIMARY)).drop(CLEAN_PRIMARY)
+
+
+def _month_parts_from(text_col: str) -> dict[str, F.Column]:
+    t = F.col(text_col)
+    return {"year": F.substring(t, 1, 4).cast("int"), "month": F.substring(t, 5, 2).cast("int")}
 
 
 def add_month_parts(visits: DataFrame, month_col: str = "year_month") -> DataFrame:
-    return visits.withColumns({"year": month_year(month_col), "month": month_number(month_col)})
+    """Year and month of a valid ``yyyyMM`` month (six digits, month 01-12), else null."""
+    df = visits.withColumn(MONTH_TEXT, valid_month(month_col))
+    return df.withColumns(_month_parts_from(MONTH_TEXT)).drop(MONTH_TEXT)
 
 
 def is_admitted(disposition_col: str = "disposition_code", admission_codes: list[str] | None = None) -> F.Column:
@@ -73,19 +89,22 @@ def enrich_visits(visits: DataFrame, primary_col: str = "diagnosis_code_primary"
     Each class comes from the primary diagnosis, or from the secondary one when the primary is not a case,
     so one visit can be both a poisoning case and a mental-health visit.
     """
-    p = icd.detailed_labels(primary_col)
-    s = icd.detailed_labels(secondary_col)
-    pm = icd.mental_health_labels(primary_col)
-    sm = icd.mental_health_labels(secondary_col)
-    return visits.withColumns({
-        "year": month_year(month_col),
-        "month": month_number(month_col),
+    df = visits.withColumns({
+        CLEAN_PRIMARY: icd.clean_code(primary_col), CLEAN_SECONDARY: icd.clean_code(secondary_col),
+        MONTH_TEXT: valid_month(month_col),
+    })
+    p = icd.detailed_labels(CLEAN_PRIMARY)
+    s = icd.detailed_labels(CLEAN_SECONDARY)
+    pm = icd.mental_health_labels(CLEAN_PRIMARY)
+    sm = icd.mental_health_labels(CLEAN_SECONDARY)
+    return df.withColumns({
+        **_month_parts_from(MONTH_TEXT),
         "is_admitted": is_admitted(disposition_col, admission_codes),
         "drug_class": F.when(p["is_intoxication"], p["drug_class"]).otherwise(s["drug_class"]),
         "is_intoxication": p["is_intoxication"] | s["is_intoxication"],
         "mental_health_class": F.when(pm["is_mental_health"], pm["diagnosis_class"]).otherwise(sm["diagnosis_class"]),
         "is_mental_health": pm["is_mental_health"] | sm["is_mental_health"],
-    })
+    }).drop(CLEAN_PRIMARY, CLEAN_SECONDARY, MONTH_TEXT)
 
 
 def add_age_group(visits: DataFrame, age_col: str = "age_years", out_col: str = "age_group") -> DataFrame:
@@ -99,10 +118,15 @@ def case_cohort(visits: DataFrame, code_col: str = "diagnosis_code_primary", mon
     A malformed month keeps the row with null ``year`` and ``presentation_date``. ``code_prefixes`` optionally
     restricts cases to cleaned codes with one of the prefixes (off by default).
     """
-    labelled = label_poisoning_basic(visits, code_col).filter(F.col("is_intoxication"))
+    df = visits.withColumns({CLEAN_PRIMARY: icd.clean_code(code_col), MONTH_TEXT: valid_month(month_col)})
+    labelled = df.withColumns(icd.basic_labels(CLEAN_PRIMARY)).filter(F.col("is_intoxication"))
     if code_prefixes:
-        labelled = labelled.filter(icd.prefix_filter(code_col, code_prefixes))
-    return labelled.withColumns({"year": month_year(month_col), "presentation_date": mid_month_date(month_col)})
+        labelled = labelled.filter(icd.prefix_filter(CLEAN_PRIMARY, code_prefixes))
+    parts = _month_parts_from(MONTH_TEXT)
+    return labelled.withColumns({
+        "year": parts["year"],
+        "presentation_date": F.make_date(parts["year"], parts["month"], F.lit(15)),
+    }).drop(CLEAN_PRIMARY, MONTH_TEXT)
 
 
 def sized_for_broadcast(df: DataFrame, max_rows: int) -> DataFrame:

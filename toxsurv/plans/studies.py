@@ -1,6 +1,6 @@
 """End-to-end studies that write their tables and return the headline table.
 
-Outputs go under ``<output root>/<dataset>/<study>/`` where the output root is ``toxsurv.output.dir`` (or a
+Outputs go under ``<output root>/<dataset>/<study>/`` where the output root is ``spark.toxsurv.output.dir`` (or a
 folder under ``spark.checkpoint.dir``) and ``<dataset>`` is the name of the input folder. Every write
 replaces what it writes, so a rerun after a failure leaves no duplicates; each study then reads back what
 it wrote, which cuts the lineage before the small result tables are derived.
@@ -13,8 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxsurv.functions import icd
-from toxsurv.functions.cleaning import age_group, month_number, month_year, parse_timestamp
+from toxsurv.functions.cleaning import age_group, month_year, parse_timestamp
 from toxsurv.operators import linkage as lk
 from toxsurv.operators import profiles as pf
 from toxsurv.operators import trends as tr
@@ -48,12 +47,8 @@ def processed_visits(visits: DataFrame) -> DataFrame:
     """Visits with missing markers nulled, month parts, basic poisoning labels and age group."""
     string_cols = [f.name for f in visits.schema.fields if f.dataType.simpleString() == "string"]
     cleaned = vs.null_missing_markers(visits, string_cols)
-    basic = icd.basic_labels("diagnosis_code_primary")
-    return cleaned.withColumns({
-        "year": month_year("year_month"), "month": month_number("year_month"),
-        "is_intoxication": basic["is_intoxication"], "drug_class": basic["drug_class"], "intent": basic["intent"],
-        "age_group": age_group("age_years"),
-    }).select(*PROCESSED_VISIT_COLUMNS)
+    labelled = vs.add_month_parts(vs.label_poisoning_basic(cleaned))
+    return labelled.withColumn("age_group", age_group("age_years")).select(*PROCESSED_VISIT_COLUMNS)
 
 
 def visit_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:

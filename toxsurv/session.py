@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_KEY = "toxsurv.output.dir"
+OUTPUT_DIR_KEY = "spark.toxsurv.output.dir"
 
 
 def build_session(master: str | None = None, app_name: str = "toxsurv", shuffle_partitions: int | None = None,
@@ -56,7 +56,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession) -> str:
-    """Where the studies write their tables: ``toxsurv.output.dir``, else a folder under the checkpoint dir."""
+    """Where the studies write their tables: ``spark.toxsurv.output.dir``, else a folder under the checkpoint dir."""
     configured = spark.conf.get(OUTPUT_DIR_KEY, None)
     if configured:
         return configured.rstrip("/")
