@@ -90,22 +90,32 @@ _SLASHED = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
-def parse_timestamp(c: str | Column, trimmed: bool = False) -> Column:
-    """Lenient extract timestamp.
+def timestamp_fields(trimmed: str | Column) -> tuple[Column, Column]:
+    """The numeric fields of trimmed date text and whether the text has a readable form."""
+    t = col_of(trimmed)
+    return F.split(t, "[-/ :]"), t.rlike(_SLASHED) | t.rlike(_ISO)
 
-    Accepts ``Y/M/D`` with or without leading zeros, optionally followed by ``H:M:S``, and ``YYYY-MM-DD``.
-    Impossible dates (such as 30 February or hour 25) and any other text give null. ``trimmed`` says the
-    text has already been trimmed.
-    """
-    s = col_of(c) if trimmed else strip(c)
-    parts = F.split(s, "[-/ :]")
+
+def timestamp_from_fields(fields: str | Column, readable: str | Column) -> Column:
+    """Build the timestamp from split fields; impossible dates and times give null."""
+    arr = col_of(fields)
 
     def part(i: int) -> Column:
-        return F.coalesce(F.try_element_at(parts, F.lit(i)).cast("int"), F.lit(0))
+        return F.coalesce(F.try_element_at(arr, F.lit(i)).cast("int"), F.lit(0))
 
     built = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    readable = (s.rlike(_SLASHED) | s.rlike(_ISO)) & (part(1) >= 1)
-    return F.when(readable, built).cast("timestamp_ntz")
+    return F.when(col_of(readable) & (part(1) >= 1), built).cast("timestamp_ntz")
+
+
+def parse_timestamp(c: str | Column) -> Column:
+    """Lenient extract timestamp.
+
+    Accepts ``Y/M/D`` with or without leading zeros, optionally followed by ``H:M:S``, and ``YYYY-MM-DD``.
+    Impossible dates (such as 30 February or hour 25) and any other text give null. Table jobs use the
+    two-step form (``timestamp_fields`` then ``timestamp_from_fields``) so the text is split once per row.
+    """
+    fields, readable = timestamp_fields(strip(c))
+    return timestamp_from_fields(fields, readable)
 
 
 def parse_decimal(c: str | Column) -> Column:

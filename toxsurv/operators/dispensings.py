@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toxsurv.functions import atc
-from toxsurv.functions.cleaning import elapsed_days, parse_decimal, parse_timestamp, strip
+from toxsurv.functions.cleaning import elapsed_days, parse_decimal, strip, timestamp_fields, timestamp_from_fields
 
 DATE_COLUMNS = ["prescription_date", "dispensing_date"]
 
@@ -17,13 +17,18 @@ CLEAN_ATC = "_clean_atc"
 def parse_dispensings(dispensings: DataFrame) -> DataFrame:
     """Dates to ``timestamp_ntz`` and DDD to double; unreadable values become null, odd values stay.
 
-    Text is trimmed once in a first projection and the parsers read the trimmed text.
+    Date text is trimmed and split once per row in a first projection, and the timestamps are built from
+    the fields in a second.
     """
     present = [c for c in DATE_COLUMNS if c in dispensings.columns]
-    trimmed = dispensings.withColumns({f"_{c}_text": strip(c) for c in present})
-    cols = {c: parse_timestamp(F.col(f"_{c}_text"), trimmed=True) for c in present}
+    split = {}
+    for c in present:
+        fields, readable = timestamp_fields(strip(c))
+        split[f"_{c}_fields"], split[f"_{c}_readable"] = fields, readable
+    df = dispensings.withColumns(split)
+    cols = {c: timestamp_from_fields(f"_{c}_fields", f"_{c}_readable") for c in present}
     cols["ddd"] = parse_decimal("ddd") if "ddd" in dispensings.columns else F.lit(None).cast("double")
-    return trimmed.withColumns(cols).drop(*[f"_{c}_text" for c in present])
+    return df.withColumns(cols).drop(*split)
 
 
 def _month_parts(date_col: str = "dispensing_date") -> dict[str, F.Column]:

@@ -14,6 +14,7 @@ from toxsurv.functions.cleaning import (
     is_missing, is_patient, month_year, null_if_missing, safe_pct, strip, valid_month,
 )
 from toxsurv.functions.codebooks import PLACEHOLDER_PATIENT_ID
+from toxsurv.operators.dispensings import parse_dispensings
 from toxsurv.operators.grids import one_row
 
 
@@ -105,13 +106,16 @@ def _blank(c: str) -> Column:
     return F.col(c).isNull() | (strip(c) == "")
 
 
-def _quality_counts(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+def _quality_counts(df: DataFrame, checks: Mapping[str, Column], prepare=None) -> DataFrame:
     """Rows failing each check, plus repeated rows beyond the first, from one aggregate over identical rows.
 
     Grouping by every column makes each group a set of identical rows, so every check is constant within a
-    group and the repeat count is ``n - 1``; partial aggregation keeps hot groups map-side.
+    group and the repeat count is ``n - 1``; partial aggregation keeps hot groups map-side. ``prepare``
+    (such as parsing) then runs once per distinct row rather than once per row.
     """
     groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    if prepare is not None:
+        groups = prepare(groups)
     agg = groups.agg(
         F.sum("_n").alias("_all"),
         *[F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n"))), F.lit(0)).alias(name)
@@ -141,8 +145,9 @@ def visit_quality_report(visits: DataFrame) -> DataFrame:
     return _quality_counts(visits, visit_checks())
 
 
-def dispensing_checks(parsed_cols: Mapping[str, Column]) -> dict[str, Column]:
-    disp, pres, ddd = parsed_cols["dispensing_date"], parsed_cols["prescription_date"], parsed_cols["ddd"]
+def dispensing_checks() -> dict[str, Column]:
+    """Checks over raw dispensing columns plus their parsed forms ``_disp``, ``_pres`` and ``_ddd``."""
+    disp, pres, ddd = F.col("_disp"), F.col("_pres"), F.col("_ddd")
     file_year = F.regexp_extract(F.col("extract_file"), r"^pharma_([0-9]{4})\.csv$", 1)
     return {
         "bad_dispensing_date": disp.isNull(),
@@ -157,11 +162,16 @@ def dispensing_checks(parsed_cols: Mapping[str, Column]) -> dict[str, Column]:
     }
 
 
+def _with_parsed(groups: DataFrame) -> DataFrame:
+    parsed = parse_dispensings(groups.select(
+        F.col("dispensing_date"), F.col("prescription_date"), F.col("ddd"),
+        F.struct(*groups.columns).alias("_raw")))
+    return parsed.select("_raw.*", F.col("dispensing_date").alias("_disp"), F.col("prescription_date").alias("_pres"),
+                         F.col("ddd").alias("_ddd"))
+
+
 def dispensing_quality_report(dispensings: DataFrame) -> DataFrame:
-    from toxsurv.functions.cleaning import parse_decimal, parse_timestamp
-    parsed = {"dispensing_date": parse_timestamp("dispensing_date"),
-              "prescription_date": parse_timestamp("prescription_date"), "ddd": parse_decimal("ddd")}
-    return _quality_counts(dispensings, dispensing_checks(parsed))
+    return _quality_counts(dispensings, dispensing_checks(), prepare=_with_parsed)
 
 
 def study_headlines(enriched_visits: DataFrame, dispensings: DataFrame, linkage: DataFrame,
