@@ -37,9 +37,9 @@ def test_lookback_is_monotone_on_real_tables(spark, sf001):
 def test_approximate_patients_within_bounds(spark, sf001):
     enriched = inp.enriched_dispensings(spark, sf001)
     exact = ut.monthly_prescription_counts(enriched)
-    approx = ut.approx_monthly_patients(enriched)
+    approx = ut.approx_monthly_patients(enriched).drop("n_prescriptions")
     joined = exact.join(approx, [exact[k].eqNullSafe(approx[k]) for k in ("year_month", "drug_class")])
-    for r in joined.select("n_prescriptions", "n_patients", "approx_patients").collect():
+    for r in joined.select("n_patients", "approx_patients").collect():
         if r["n_patients"] >= 1000:
             assert abs(r["approx_patients"] - r["n_patients"]) <= 0.05 * r["n_patients"]
         elif r["n_patients"] < 100:
