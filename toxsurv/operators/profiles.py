@@ -18,11 +18,11 @@ from toxsurv.operators.dispensings import parse_dispensings
 from toxsurv.operators.grids import one_row
 
 
-def frequency_table(df: DataFrame, columns: Mapping[str, str | Column]) -> DataFrame:
+def frequency_table(df: DataFrame, columns: Mapping[str, str | Column], top_k: int | None = None) -> DataFrame:
     """Count and percent per non-null value of each column, most frequent first (ties by value).
 
     Nulls get no row but stay in the denominator, which is all rows. One pre-aggregate over all the columns
-    feeds every table, so the data is scanned once.
+    feeds every table, so the data is scanned once. ``top_k`` keeps the first k values of each column.
     """
     names = list(columns)
     pre = df.groupBy(*[F.col(c).cast("string").alias(n) if isinstance(c, str) else c.cast("string").alias(n)
@@ -35,6 +35,8 @@ def frequency_table(df: DataFrame, columns: Mapping[str, str | Column]) -> DataF
     with_total = counts.withColumn("_total", F.sum("n").over(per_column)).filter(F.col("value").isNotNull())
     ranked = with_total.withColumn(
         "rank", F.row_number().over(per_column.orderBy(F.desc("n"), F.asc("value"))).cast("int"))
+    if top_k is not None:
+        ranked = ranked.filter(F.col("rank") <= top_k)
     return ranked.select("column_name", "value", F.col("n").cast("long").alias("n"),
                          safe_pct("n", "_total").alias("pct"), "rank")
 

@@ -279,3 +279,20 @@ def interrupted_trend(enriched: DataFrame, break_month: str = BREAK_MONTH, class
         pi.alias("pre_intercept"), ps.alias("pre_slope"), qi.alias("post_intercept"), qs.alias("post_slope"),
         ((qi + qs * t0) - (pi + ps * t0)).alias("level_change"), (qs - ps).alias("slope_change"),
     )
+
+
+NO_INTENT = "Not recorded"
+
+
+def intent_annual_counts(basic_cases: DataFrame) -> DataFrame:
+    """Basic poisoning cases per intent and year, zero-filled, with each intent's share of the year's cases.
+
+    ICD-9 cases and ICD-10 codes without a readable intent count as ``Not recorded``.
+    """
+    kept = basic_cases.filter(F.col("is_intoxication") & F.col("year").isNotNull()).withColumn(
+        "intent", F.coalesce(F.col("intent"), F.lit(NO_INTENT)))
+    counts = kept.groupBy("intent", "year").agg(F.count(F.lit(1)).alias("n_cases"))
+    filled = zero_fill(counts, ["intent"], "year", "n_cases")
+    year_total = F.sum("n_cases").over(Window.partitionBy("year"))
+    return filled.select("intent", F.col("year").cast("int").alias("year"), "n_cases",
+                         F.try_divide(F.col("n_cases") * F.lit(100.0), year_total).alias("pct_of_year"))

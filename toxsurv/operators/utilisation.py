@@ -183,3 +183,14 @@ def top_ddd_classes(enriched: DataFrame, top_n: int = 5) -> DataFrame:
     totals = enriched.groupBy("drug_class").agg(F.sum("ddd").alias("total_ddd"))
     w = Window.partitionBy().orderBy(F.desc_nulls_last("total_ddd"), F.asc("drug_class"))
     return totals.withColumn("rank", F.row_number().over(w).cast("int")).filter(F.col("rank") <= top_n)
+
+
+def prefix_class_ddd_rates(prefix_labelled: DataFrame, population: int = POPULATION) -> DataFrame:
+    """Annual DDD per 1,000 inhabitants per day by configured-prefix class (null classes dropped)."""
+    kept = prefix_labelled.filter(F.col("year").isNotNull() & F.col("drug_class").isNotNull())
+    agg = kept.groupBy("year", "drug_class").agg(
+        F.coalesce(F.sum("ddd"), F.lit(0.0)).alias("total_ddd"),
+        F.count_distinct(patient_or_null("patient_id")).alias("n_patients"),
+    )
+    return agg.select(F.col("year").cast("int").alias("year"), "drug_class", "total_ddd", "n_patients",
+                      ddd_per_1000_per_day(F.col("total_ddd"), DAYS_PER_YEAR, population).alias("ddd_per_1000_day"))

@@ -336,3 +336,19 @@ def study_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_year_month(c: str = "year_month") -> F.Column:
     return valid_month(c)
+
+
+# ---- further analyses -----------------------------------------------------------------------------------
+
+
+def intent_annual_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Self-harm, accidental and other intents among basic poisoning cases, per year."""
+    basic = vs.add_month_parts(vs.label_poisoning_basic(inp.visits(spark, data_dir)))
+    return tr.intent_annual_counts(basic)
+
+
+def atc_prefix_ddd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual DDD rates by configured ATC prefix class, including antipsychotics."""
+    parsed = inp.parsed_dispensings(spark, data_dir)
+    labelled = dp.label_atc_by_prefix(parsed).withColumn("year", F.year("dispensing_date"))
+    return ut.prefix_class_ddd_rates(labelled)

@@ -75,6 +75,15 @@ def standardise_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     return df
 
 
+def with_sex(df: DataFrame) -> DataFrame:
+    """A ``sex`` column: kept if present, else the registry sex, else ``Unknown``."""
+    if "sex" in df.columns:
+        return df
+    if "sex_registry" in df.columns:
+        return df.withColumn("sex", F.col("sex_registry"))
+    return df.withColumn("sex", F.lit("Unknown"))
+
+
 def _int_from_text(c: str):
     # Through double, so "34.0" reads as 34.
     return F.col(c).try_cast("double").cast("long").try_cast("int")

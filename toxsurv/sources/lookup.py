@@ -28,6 +28,16 @@ def is_urban(city) -> F.Column:
     return ~(v.isNull() | v.isin(NO_CITY_VALUES) | (F.lower(v) == "nan"))
 
 
+def detect_lookup_columns(lookup: DataFrame) -> tuple[str, str]:
+    """(municipality column, city column) of a lookup, found by name: ``comune`` or ``municipality``, and
+    ``city``."""
+    muni = [c for c in lookup.columns if "comune" in c.lower() or "municipality" in c.lower()]
+    city = [c for c in lookup.columns if "city" in c.lower()]
+    if not muni or not city:
+        raise ValueError(f"cannot find municipality and city columns among {lookup.columns}")
+    return muni[0], city[0]
+
+
 def read_area_lookup(lookup: DataFrame, municipality_col: str = "comune", city_col: str = "city_2021",
                      order_col: str = "_table_order") -> DataFrame:
     """One row per municipality key with its urban flag; rows without a usable key are ignored."""
