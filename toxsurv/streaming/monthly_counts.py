@@ -36,9 +36,21 @@ def _sink(path: str):
     return write
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def start_monthly_counts(spark: SparkSession, landing_dir: str, out_dir: str, schema: StructType,
                          files_per_batch: int = 1, available_now: bool = True) -> list[StreamingQuery]:
-    """Start both streaming queries; ``available_now`` processes the files present and then stops."""
+    """Start both streaming queries; ``available_now`` processes the files present and then stops.
+
+    The de-duplication state holds one key per (month, class, patient) ever seen, so unless the session
+    names a state store other than Spark's default, the RocksDB store (kept on local disk and checkpointed,
+    not in executor memory) is used.
+    """
+    if not spark.conf.get(STATE_PROVIDER_KEY, None) or spark.conf.get(STATE_PROVIDER_KEY).endswith(
+            "HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
     def source() -> DataFrame:
         return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
