@@ -45,3 +45,15 @@ def test_dispensing_csvs_bind_by_name(spark, scratch_dir):
     assert rows["MB-A"]["ddd"] == "28,5" and rows["MB-A"]["extract_file"] == "pharma_2021.csv"
     assert rows["MB-B"]["atc_code"] == "N05CF01" and rows["MB-B"]["ddd"] is None
     assert rows["MB-B"]["dispensing_date"] == "2022/5/6 00:00:00" and rows["MB-B"]["age_years"] == 40
+
+
+def test_lookup_columns_and_sex_fallback(spark):
+    from toxsurv.sources.extracts import with_sex
+    from toxsurv.sources.lookup import detect_lookup_columns
+    # Made-up lookup header in the layout of the published municipality table.
+    lookup = spark.createDataFrame([("Milano", "Lombardia", "Milano", "FUA_Milano")],
+                                   "Comune string, Provincia string, `City (City/Greater City) 2021` string, FUA string")
+    assert detect_lookup_columns(lookup) == ("Comune", "City (City/Greater City) 2021")
+    visits = spark.createDataFrame([("F",)], "sex_registry string")
+    assert with_sex(visits).collect()[0]["sex"] == "F"
+    assert with_sex(spark.createDataFrame([(1,)], "x int")).collect()[0]["sex"] == "Unknown"

@@ -45,11 +45,6 @@ def clean_code(c: str | Column) -> Column:
     return F.upper(F.translate(col_of(c), ". ", ""))
 
 
-def clean_atc(c: str | Column) -> Column:
-    """ATC code trimmed and upper-cased."""
-    return F.upper(strip(c))
-
-
 def is_patient(c: str | Column) -> Column:
     """True for a usable patient id: not null and not the all-zero placeholder."""
     return col_of(c).isNotNull() & (col_of(c) != F.lit(PLACEHOLDER_PATIENT_ID))
@@ -81,11 +76,6 @@ def valid_month(c: str | Column) -> Column:
     return F.when(_valid_month_text(c), strip(c))
 
 
-def mid_month_date(c: str | Column) -> Column:
-    """The 15th of a valid ``yyyyMM`` month, else null."""
-    return F.when(_valid_month_text(c), F.make_date(month_year(c), month_number(c), F.lit(15)))
-
-
 _SLASHED = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
 _ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toxsurv.functions.cleaning import valid_month
 from toxsurv.operators import dispensings as dp
 from toxsurv.operators import linkage as lk
 from toxsurv.operators import profiles as pf
@@ -334,10 +333,6 @@ def study_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
                               tr.poisoning_trends(ev), tr.annual_counts(ev))
 
 
-def valid_year_month(c: str = "year_month") -> F.Column:
-    return valid_month(c)
-
-
 # ---- further analyses -----------------------------------------------------------------------------------
 
 

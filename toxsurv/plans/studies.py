@@ -24,7 +24,7 @@ from toxsurv.plans import queries as q
 from toxsurv.session import output_dir
 from toxsurv.sources import tables
 from toxsurv.sources.extracts import VISIT_COLUMNS
-from toxsurv.sources.staging import write_partitioned, write_table
+from toxsurv.sources.staging import read_staged, write_partitioned, write_table
 
 
 def study_dir(spark: SparkSession, data_dir: str, study: str, out_root: str | None = None) -> str:
@@ -35,7 +35,7 @@ def study_dir(spark: SparkSession, data_dir: str, study: str, out_root: str | No
 
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
-    return spark.read.parquet(path)
+    return read_staged(spark, path)
 
 
 # ---- loads ----------------------------------------------------------------------------------------------
@@ -73,7 +73,7 @@ def dispensing_load(spark: SparkSession, data_dir: str, out_root: str | None = N
     base = study_dir(spark, data_dir, "dispensing_load", out_root)
     enriched = inp.enriched_dispensings(spark, data_dir).select(*STAGED_DISPENSING_COLUMNS)
     write_partitioned(enriched, f"{base}/dispensings_by_year", ["year"])
-    staged = spark.read.parquet(f"{base}/dispensings_by_year").select(
+    staged = read_staged(spark, f"{base}/dispensings_by_year").select(
         *[F.col(c).cast("int").alias(c) if c == "year" else F.col(c) for c in STAGED_DISPENSING_COLUMNS])
     write_table(ut.monthly_prescription_counts(staged), f"{base}/monthly_prescription_counts")
     return staged
