@@ -114,9 +114,12 @@ def mental_health_trends(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEAR
     return trend_summary(mental_health_trend_metrics(enriched, n_years), "mental_health_class", ["scope"])
 
 
-def class_year_matrix(annual: DataFrame, class_col: str, group_cols: Sequence[str] = ()) -> DataFrame:
-    """Wide form of an annual table: one row per class, one column per year."""
-    return annual.groupBy(*group_cols, class_col).pivot("year").agg(F.first("n_cases")).orderBy(*group_cols, class_col)
+def class_year_matrix(annual: DataFrame, class_col: str, group_cols: Sequence[str] = (),
+                      years: Sequence[int] | None = None) -> DataFrame:
+    """Wide form of an annual table: one row per class, one column per year (``years`` when known)."""
+    grouped = annual.groupBy(*group_cols, class_col)
+    wide = grouped.pivot("year", list(years)) if years is not None else grouped.pivot("year")
+    return wide.agg(F.first("n_cases")).orderBy(*group_cols, class_col)
 
 
 # ---- strata ---------------------------------------------------------------------------------------------

@@ -33,6 +33,12 @@ def study_dir(spark: SparkSession, data_dir: str, study: str, out_root: str | No
     return f"{root}/{dataset}/{study}"
 
 
+def _years_by_group(annual: DataFrame, group_cols: list[str]) -> dict[tuple, list[int]]:
+    """The years of each group of a written annual table (a handful of groups, each bounded by the calendar)."""
+    rows = annual.groupBy(*group_cols).agg(F.array_sort(F.collect_set("year")).alias("years")).collect()
+    return {tuple(r[c] for c in group_cols): list(r["years"]) for r in rows}
+
+
 def _write_and_read(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     write_table(df, path)
     return read_staged(spark, path)
@@ -99,9 +105,11 @@ def trend_study(spark: SparkSession, data_dir: str, out_root: str | None = None,
     annual = _write_and_read(spark, poisoning.unionByName(mental), f"{base}/annual_counts")
     metrics = tr.trend_metrics(annual, "class", n_years, group_cols=["analysis", "scope"])
     summary = _write_and_read(spark, tr.trend_summary(metrics, "class", ["analysis", "scope"]), f"{base}/summary")
+    years = _years_by_group(annual, ["analysis", "scope"])
     for analysis, scope in (("poisoning", "all"), ("poisoning", "admitted"), ("mental_health", "all")):
         part = annual.filter((F.col("analysis") == analysis) & (F.col("scope") == scope))
-        write_table(tr.class_year_matrix(part, "class"), f"{base}/matrix_{analysis}_{scope}")
+        write_table(tr.class_year_matrix(part, "class", years=years.get((analysis, scope), [])),
+                    f"{base}/matrix_{analysis}_{scope}")
         write_table(summary.filter((F.col("analysis") == analysis) & (F.col("scope") == scope)),
                     f"{base}/summary_{analysis}_{scope}")
     return summary.select(*TREND_STUDY_COLUMNS)
@@ -169,9 +177,10 @@ def poisoning_trends(spark: SparkSession, data_dir: str, out_root: str | None =
     base = study_dir(spark, data_dir, "poisoning_trends", out_root)
     annual = _write_and_read(spark, tr.scoped_annual_counts(inp.enriched_visits(spark, data_dir)),
                              f"{base}/annual_counts")
+    years = _years_by_group(annual, ["scope"])
     for scope in ("all", "admitted"):
-        write_table(tr.class_year_matrix(annual.filter(F.col("scope") == scope), "drug_class"),
-                    f"{base}/matrix_{scope}")
+        write_table(tr.class_year_matrix(annual.filter(F.col("scope") == scope), "drug_class",
+                                         years=years.get((scope,), [])), f"{base}/matrix_{scope}")
     metrics = tr.trend_metrics(annual, "drug_class", n_years, group_cols=["scope"])
     return tr.trend_summary(metrics, "drug_class", ["scope"])
 
