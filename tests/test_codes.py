@@ -141,6 +141,10 @@ DATE_VECTORS = [
     ("2021/02/30 00:00:00", None),
     ("31/12/2019", None),
     ("2021/03/07 25:00:00", None),
+    ("2021/03/07 24:00:00", None), ("2021/03/07 10:10:60", None), ("2021/03/07 10:60:00", None),
+    ("2020/02/29 23:59:59", dt.datetime(2020, 2, 29, 23, 59, 59)), ("2021/3/7 1:2:3", dt.datetime(2021, 3, 7, 1, 2, 3)),
+    ("0000/01/01", None), ("0001/01/01", dt.datetime(1, 1, 1)), ("2021-3-07", None), ("2021/003/07", None),
+    ("2021/03/07 00:00", None), ("2021/03/07 00:00:00.5", None), ("\t2021/03/07\u3000", dt.datetime(2021, 3, 7)),
     ("_", None), ("NA", None), ("", None), (None, None),
 ]
 

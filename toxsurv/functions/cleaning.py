@@ -76,36 +76,26 @@ def valid_month(c: str | Column) -> Column:
     return F.when(_valid_month_text(c), strip(c))
 
 
-_SLASHED = r"^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?$"
-_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-
-
-def timestamp_fields(trimmed: str | Column) -> tuple[Column, Column]:
-    """The numeric fields of trimmed date text and whether the text has a readable form."""
-    t = col_of(trimmed)
-    return F.split(t, "[-/ :]"), t.rlike(_SLASHED) | t.rlike(_ISO)
-
-
-def timestamp_from_fields(fields: str | Column, readable: str | Column) -> Column:
-    """Build the timestamp from split fields; impossible dates and times give null."""
-    arr = col_of(fields)
-
-    def part(i: int) -> Column:
-        return F.coalesce(F.try_element_at(arr, F.lit(i)).cast("int"), F.lit(0))
-
-    built = F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6))
-    return F.when(col_of(readable) & (part(1) >= 1), built).cast("timestamp_ntz")
+# Accepted date layouts, checked before parsing: Y/M/D (one or two digits for month and day) with an
+# optional H:M:S, or YYYY-MM-DD.
+_DATE_LAYOUT = r"^[0-9]{4}(/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?|-[0-9]{2}-[0-9]{2})$"
+# Spark datetime patterns for the same layouts, tried in this order.
+_DATE_FORMATS = ["yyyy/M/d H:m:s", "yyyy/M/d", "yyyy-MM-dd"]
 
 
 def parse_timestamp(c: str | Column) -> Column:
     """Lenient extract timestamp.
 
     Accepts ``Y/M/D`` with or without leading zeros, optionally followed by ``H:M:S``, and ``YYYY-MM-DD``.
-    Impossible dates (such as 30 February or hour 25) and any other text give null. Table jobs use the
-    two-step form (``timestamp_fields`` then ``timestamp_from_fields``) so the text is split once per row.
+    Impossible dates and times (30 February, hour 24, second 60, year 0) and any other text give null.
+    The layout check runs first, so the parser only ever sees text of an accepted shape; the expression
+    stays small when the optimizer copies it into a filter. Text is read as wall-clock time in the
+    session time zone, which the job sessions set to UTC.
     """
-    fields, readable = timestamp_fields(strip(c))
-    return timestamp_from_fields(fields, readable)
+    t = strip(c)
+    readable = t.rlike(_DATE_LAYOUT) & ~t.startswith("0000")
+    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in _DATE_FORMATS])
+    return F.when(readable, parsed).cast("timestamp_ntz")
 
 
 def parse_decimal(c: str | Column) -> Column:
