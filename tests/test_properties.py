@@ -26,6 +26,19 @@ def test_admitted_counts_never_exceed_all(spark, sf001):
     assert wide.filter(F.coalesce(F.col("admitted"), F.lit(0)) > F.col("all")).count() == 0
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_one_pass_visit_trends_equal_separate_analyses(spark, data_root, dataset):
+    ev = inp.enriched_visits(spark, f"{data_root}/{dataset}")
+    poisoning = tr.scoped_annual_counts(ev).select(
+        F.lit("poisoning").alias("analysis"), "scope", F.col("drug_class").alias("class"), "year", "n_cases")
+    mental = tr.annual_counts(ev, "mental_health_class", "is_mental_health").select(
+        F.lit("mental_health").alias("analysis"), F.lit("all").alias("scope"),
+        F.col("mental_health_class").alias("class"), "year", "n_cases")
+    separate = sorted(tuple(r) for r in poisoning.unionByName(mental).collect())
+    assert sorted(tuple(r) for r in tr.visit_trend_annual(ev).collect()) == separate
+    assert len(separate) > 0
+
+
 def test_lookback_is_monotone_on_real_tables(spark, sf001):
     cases = inp.cases(spark, sf001)
     rx = inp.parsed_dispensings(spark, sf001)

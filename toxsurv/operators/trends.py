@@ -22,6 +22,20 @@ def _case_rows(enriched: DataFrame, class_col: str, flag_col: str) -> DataFrame:
     return enriched.filter(F.col(flag_col) & F.col("year").isNotNull() & F.col(class_col).isNotNull())
 
 
+def visit_class_year_counts(enriched: DataFrame) -> DataFrame:
+    """One aggregate of the visits shared by the poisoning and the mental-health analyses.
+
+    Per (year, drug class, mental-health class): poisoning cases, admitted poisoning cases and mental-health
+    visits. Its size is bounded by the class lists and the calendar; ``visit_trend_annual`` turns it into
+    the annual tables of all three analyses in one pass over the visits.
+    """
+    cases, mh = F.col("is_intoxication"), F.col("is_mental_health")
+    kept = enriched.filter(F.col("year").isNotNull() & (cases | mh))
+    return kept.groupBy("year", "drug_class", "mental_health_class").agg(
+        F.count_if(cases).alias("_cases"), F.count_if(cases & F.col("is_admitted")).alias("_admitted"),
+        F.count_if(mh).alias("_mh"))
+
+
 def annual_counts(enriched: DataFrame, class_col: str = "drug_class", flag_col: str = "is_intoxication",
                   admitted_only: bool = False) -> DataFrame:
     """Cases per class and year, zero-filled over the classes and years that have any case."""
@@ -32,6 +46,35 @@ def annual_counts(enriched: DataFrame, class_col: str = "drug_class", flag_col:
     return zero_fill(counts, [class_col], "year", "n_cases")
 
 
+# The visit trend analyses: (analysis, scope, class column, its count in ``visit_class_year_counts``).
+VISIT_TRENDS = [
+    ("poisoning", "all", "drug_class", "_cases"),
+    ("poisoning", "admitted", "drug_class", "_admitted"),
+    ("mental_health", "all", "mental_health_class", "_mh"),
+]
+
+
+def visit_trend_annual(enriched: DataFrame) -> DataFrame:
+    """Annual counts of every visit trend analysis from one read of the visits.
+
+    Columns analysis, scope, class, year, n_cases. Each (analysis, scope) is zero-filled over its own
+    classes and years, as if computed separately.
+    """
+    counts = visit_class_year_counts(enriched)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(a).alias("analysis"), F.lit(sc).alias("scope"), F.col(c).alias("class"), F.col(n).alias("n"))
+        for a, sc, c, n in VISIT_TRENDS]))
+    long = counts.select("year", rows.alias("_r")).select("_r.*", "year")
+    summed = long.groupBy("analysis", "scope", "class", "year").agg(
+        F.sum(F.when(F.col("class").isNotNull(), F.col("n"))).alias("n_cases")).filter(F.col("n_cases") > 0)
+    return zero_fill(summed, ["analysis", "scope", "class"], "year", "n_cases", within=["analysis", "scope"])
+
+
+def visit_trend_metrics(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS) -> DataFrame:
+    """Unrounded trend metrics of every visit analysis, keyed by (analysis, scope, class)."""
+    return trend_metrics(visit_trend_annual(enriched), "class", n_years, group_cols=["analysis", "scope"])
+
+
 def scoped_annual_counts(enriched: DataFrame, class_col: str = "drug_class",
                          flag_col: str = "is_intoxication") -> DataFrame:
     """Annual counts for scope ``all`` and scope ``admitted`` from a single aggregate.
@@ -198,11 +241,19 @@ def facility_heterogeneity(facility_trends: DataFrame, threshold: float = 10.0)
 
 # ---- rankings -------------------------------------------------------------------------------------------
 
-def growth_drivers(metrics: DataFrame, analysis: str, class_col: str, threshold: float) -> DataFrame:
-    """High growth (above the threshold) or high volume (above the 75th percentile of total cases)."""
-    w = Window.partitionBy()
+# Growth in percent above which a class counts as a growth driver, per analysis.
+GROWTH_THRESHOLDS = {"poisoning": 10.0, "mental_health": 5.0}
+
+
+def growth_drivers(metrics: DataFrame, thresholds: Mapping[str, float] = GROWTH_THRESHOLDS) -> DataFrame:
+    """Per analysis: high growth (above its threshold) or high volume (above its 75th percentile of total cases).
+
+    ``metrics`` has analysis, class, total_cases and mean_yoy_growth, one row per class of each analysis.
+    """
+    w = Window.partitionBy("analysis")
+    threshold = F.try_element_at(F.create_map(*[F.lit(x) for kv in thresholds.items() for x in kv]), F.col("analysis"))
     return metrics.select(
-        F.lit(analysis).alias("analysis"), F.col(class_col).alias("class"), "total_cases", "mean_yoy_growth",
+        "analysis", "class", "total_cases", "mean_yoy_growth",
         F.coalesce(F.col("mean_yoy_growth") > threshold, F.lit(False)).alias("is_high_growth"),
         (F.col("total_cases") > F.percentile("total_cases", 0.75).over(w)).alias("is_high_volume"),
         F.percentile("total_cases", 0.5).over(w).alias("median_volume"),

@@ -137,11 +137,8 @@ def growth_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = inp.enriched_visits(spark, data_dir)
-    poisoning = tr.poisoning_trend_metrics(ev).filter(F.col("scope") == "all")
-    mental = tr.mental_health_trend_metrics(ev)
-    return tr.growth_drivers(poisoning, "poisoning", "drug_class", 10.0).unionByName(
-        tr.growth_drivers(mental, "mental_health", "mental_health_class", 5.0))
+    metrics = tr.visit_trend_metrics(inp.enriched_visits(spark, data_dir))
+    return tr.growth_drivers(metrics.filter(F.col("scope") == "all"))
 
 
 def _stratum_counts(spark: SparkSession, data_dir: str, with_facility: bool = False) -> DataFrame:
@@ -174,15 +171,13 @@ def stratum_annual_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fastest_candidates(ev: DataFrame, strata: DataFrame) -> DataFrame:
-    scoped = tr.poisoning_trend_metrics(ev).select(
-        F.concat(F.lit("poisoning_"), F.col("scope")).alias("analysis"), F.col("drug_class").alias("name"),
-        "mean_yoy_growth", "total_cases")
-    mental = tr.mental_health_trend_metrics(ev).select(
-        F.lit("mental_health").alias("analysis"), F.col("mental_health_class").alias("name"), "mean_yoy_growth",
-        "total_cases")
+    metrics = tr.visit_trend_metrics(ev)
+    name = F.when(F.col("analysis") == "poisoning", F.concat(F.lit("poisoning_"), F.col("scope"))).otherwise(
+        F.col("analysis"))
+    visits = metrics.select(name.alias("analysis"), F.col("class").alias("name"), "mean_yoy_growth", "total_cases")
     strat = strata.select(F.col("dimension").alias("analysis"), F.col("stratum").alias("name"), "mean_yoy_growth",
                           "total_cases")
-    return scoped.unionByName(mental).unionByName(strat)
+    return visits.unionByName(strat)
 
 
 def stratified_rows(counts: DataFrame) -> DataFrame:

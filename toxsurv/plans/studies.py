@@ -97,12 +97,7 @@ def trend_study(spark: SparkSession, data_dir: str, out_root: str | None = None,
     """
     base = study_dir(spark, data_dir, "trend_study", out_root)
     ev = inp.enriched_visits(spark, data_dir)
-    poisoning = tr.scoped_annual_counts(ev).select(
-        F.lit("poisoning").alias("analysis"), "scope", F.col("drug_class").alias("class"), "year", "n_cases")
-    mental = tr.annual_counts(ev, "mental_health_class", "is_mental_health").select(
-        F.lit("mental_health").alias("analysis"), F.lit("all").alias("scope"),
-        F.col("mental_health_class").alias("class"), "year", "n_cases")
-    annual = _write_and_read(spark, poisoning.unionByName(mental), f"{base}/annual_counts")
+    annual = _write_and_read(spark, tr.visit_trend_annual(ev), f"{base}/annual_counts")
     metrics = tr.trend_metrics(annual, "class", n_years, group_cols=["analysis", "scope"])
     summary = _write_and_read(spark, tr.trend_summary(metrics, "class", ["analysis", "scope"]), f"{base}/summary")
     years = _years_by_group(annual, ["analysis", "scope"])
