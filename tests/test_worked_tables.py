@@ -178,3 +178,26 @@ def test_rates(spark):
     assert ut.annual_ddd_summary(df).collect()[0]["ddd_per_1000_day"] == pytest.approx(1.0)
     month = df.withColumn("ddd", F.lit(300_000.0))
     assert ut.monthly_ddd_rates(month).collect()[0]["ddd_per_1000_per_day"] == pytest.approx(1.0)
+
+
+def test_stratified_trends_match_brute_force_on_random_counts(spark):
+    import random
+    rng = random.Random(11)
+    rows = []
+    for dim in ("sex", "facility_id"):
+        for stratum in ("s1", "s2", "s3", "s4", "s5"):
+            for year in [None, *range(2017, 2026)]:
+                if rng.random() < 0.6:
+                    rows.append((dim, stratum, year, rng.choice([0, 0, 1, 2, 5, 9])))
+    counts = spark.createDataFrame(rows, "dimension string, stratum string, year int, n_cases long")
+    got = {(r["dimension"], r["stratum"]): r for r in tr.stratified_trends(counts).collect()}
+    assert len(got) == len({(d, s) for d, s, _, _ in rows})
+    for (dim, stratum), r in got.items():
+        years = sorted((y, n) for d, s, y, n in rows if (d, s) == (dim, stratum) and y is not None and n > 0)[-3:]
+        assert r["n_years"] == len(years)
+        assert r["total_cases"] == sum(n for _, n in years)
+        assert r["mean_cases"] == (pytest.approx(sum(n for _, n in years) / len(years)) if years else None)
+        yoys = [(b[1] - a[1]) / a[1] * 100 for a, b in zip(years, years[1:])]
+        assert r["mean_yoy_growth"] == pytest.approx(sum(yoys) / len(yoys) if len(years) > 1 else 0.0)
+    with_cases = tr.stratified_trends(counts, only_with_cases=True).collect()
+    assert {(r["dimension"], r["stratum"]) for r in with_cases} == {k for k, r in got.items() if r["n_years"] > 0}

@@ -190,30 +190,26 @@ def stratified_trends(stratum_counts: DataFrame, n_years: int = DEFAULT_LAST_N_Y
     """Per stratum over its own last ``n_years`` years with cases (gaps allowed, no zero-filling).
 
     A stratum without cases has 0 years and cases, null mean and growth 0, unless ``only_with_cases``.
+    One pass over the counts: case years are ranked within the stratum among all its rows, the growth
+    is taken between consecutive kept years, and strata without cases come out of the same aggregate.
     """
     part = ["dimension", "stratum"]
-    case_years = stratum_counts.filter(F.col("year").isNotNull() & (F.col("n_cases") > 0))
-    newest_first = Window.partitionBy(*part).orderBy(F.desc("year"))
-    oldest_first = Window.partitionBy(*part).orderBy("year")
-    kept = (case_years.withColumn("_r", F.row_number().over(newest_first)).filter(F.col("_r") <= n_years)
-            .withColumn("_prev", F.lag("n_cases").over(oldest_first)))
-    metrics = kept.groupBy(*part).agg(
-        F.count(F.lit(1)).cast("int").alias("n_years"),
-        F.sum("n_cases").cast("long").alias("total_cases"),
-        F.avg(growth(F.col("n_cases"), F.col("_prev"))).alias("_mean_yoy"),
-    ).select(
-        *part, "n_years", "total_cases", (F.col("total_cases") / F.col("n_years")).alias("mean_cases"),
-        F.when(F.col("n_years") == 1, F.lit(0.0)).otherwise(F.col("_mean_yoy")).alias("mean_yoy_growth"),
+    is_case_year = F.col("year").isNotNull() & (F.col("n_cases") > 0)
+    newest_cases_first = Window.partitionBy(*part).orderBy(is_case_year.desc(), F.desc("year"))
+    rows = stratum_counts.withColumn("_kept", is_case_year & (F.row_number().over(newest_cases_first) <= n_years))
+    rows = rows.withColumn("_prev", F.lag("n_cases").over(Window.partitionBy(*part, "_kept").orderBy("year")))
+    kept = F.col("_kept")
+    metrics = rows.groupBy(*part).agg(
+        F.count_if(kept).cast("int").alias("n_years"),
+        F.coalesce(F.sum(F.when(kept, F.col("n_cases"))), F.lit(0)).cast("long").alias("total_cases"),
+        F.avg(F.when(kept, growth(F.col("n_cases"), F.col("_prev")))).alias("_mean_yoy"),
     )
     if only_with_cases:
-        return metrics
-    strata = stratum_counts.select(*part).distinct()
-    return strata.join(metrics, part, "left").select(
-        *part,
-        F.coalesce("n_years", F.lit(0)).alias("n_years"),
-        F.coalesce("total_cases", F.lit(0).cast("long")).alias("total_cases"),
-        "mean_cases",
-        F.coalesce("mean_yoy_growth", F.lit(0.0)).alias("mean_yoy_growth"),
+        metrics = metrics.filter(F.col("n_years") > 0)
+    return metrics.select(
+        *part, "n_years", "total_cases",
+        F.when(F.col("n_years") > 0, F.col("total_cases") / F.col("n_years")).alias("mean_cases"),
+        F.when(F.col("n_years") <= 1, F.lit(0.0)).otherwise(F.coalesce("_mean_yoy", F.lit(0.0))).alias("mean_yoy_growth"),
     )
 
 

@@ -181,9 +181,9 @@ def _fastest_candidates(ev: DataFrame, strata: DataFrame) -> DataFrame:
 
 
 def stratified_rows(counts: DataFrame) -> DataFrame:
-    """Stratified trends for sex, age group and residence type, plus facility trends."""
-    strata = tr.stratified_trends(counts.filter(F.col("dimension") != "facility_id"))
-    return strata.unionByName(_facility_trends(counts))
+    """Stratified trends for sex, age group and residence type, plus facility trends (facilities with cases)."""
+    rows = tr.stratified_trends(counts)
+    return rows.filter((F.col("dimension") != "facility_id") | (F.col("n_years") > 0))
 
 
 def fastest_growing(spark: SparkSession, data_dir: str) -> DataFrame:
