@@ -257,10 +257,15 @@ def growth_drivers(metrics: DataFrame, thresholds: Mapping[str, float] = GROWTH_
 
 
 def top_volume_series(annual: DataFrame, class_col: str = "drug_class", top_n: int = 8) -> DataFrame:
-    """Annual rows of the ``top_n`` classes with most cases over all years, with the class rank."""
-    totals = annual.groupBy(class_col).agg(F.sum("n_cases").alias("_total"))
-    ranked = rank_within(totals, [], "_total", class_col).filter(F.col("rank") <= top_n)
-    return annual.join(ranked.select(class_col, "rank"), class_col).select(
+    """Annual rows of the ``top_n`` classes with most cases over all years, with the class rank.
+
+    The class totals and their ranking are windows over the annual table itself (classes by years), so
+    the visits are read once.
+    """
+    with_total = annual.withColumn("_total", F.sum("n_cases").over(Window.partitionBy(class_col)))
+    ranked = with_total.withColumn(
+        "rank", F.dense_rank().over(Window.orderBy(F.desc_nulls_last("_total"), F.asc(class_col))))
+    return ranked.filter(F.col("rank") <= top_n).select(
         class_col, F.col("year").cast("int").alias("year"), "n_cases", F.col("rank").cast("int").alias("rank")
     )
 
