@@ -20,8 +20,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> str:
 
 
 def write_partitioned(df: DataFrame, path: str, partition_cols: list[str]) -> str:
-    """Write partitioned Parquet, replacing only the partitions that ``df`` holds."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write partitioned Parquet, replacing only the partitions that ``df`` holds.
+
+    Rows are first rebalanced by the partition columns: adaptive execution cuts a large value (a year
+    holding a third of the rows) into pieces of the advisory partition size and merges small ones, so
+    each file holds one partition value and files stay near that size, instead of every task writing a
+    small file for each value it happens to hold.
+    """
+    (df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*partition_cols).parquet(path))
     return path
 
