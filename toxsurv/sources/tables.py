@@ -14,19 +14,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+# A scan of at most this many splits counts as under-split; larger scans keep their own splits.
+SPREAD_MAX_SPLITS = 8
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+    """Spread a scan that arrives in only a few splits over the cluster's cores.
 
-    A large table arrives in many splits and is left alone. A table stored as a single row group is read
-    by one task, which would then do all of the per-row parsing and labelling on one core; a round-robin
-    repartition of the pruned columns lets every core share that work.
+    A table stored as a single row group is read by one task, which would then do all of the per-row
+    parsing and labelling on one core; a round-robin repartition of the pruned columns lets every core
+    share that work. Only scans of at most ``SPREAD_MAX_SPLITS`` splits are spread, so the extra shuffle
+    is bounded by a few row groups; a large table arrives in many splits and is never reshuffled here.
     """
     try:
         splits = df.rdd.getNumPartitions()
         cores = df.sparkSession.sparkContext.defaultParallelism
     except Exception:
         return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(cores) if splits <= SPREAD_MAX_SPLITS and splits < cores else df
 
 
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:
