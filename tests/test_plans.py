@@ -44,3 +44,11 @@ def test_spread_only_touches_scans_with_few_splits(spark):
     many = SPREAD_MAX_SPLITS + 12
     assert spread(spark.range(1000, numPartitions=many)).rdd.getNumPartitions() == many
     assert spread(spark.range(100, numPartitions=cores)).rdd.getNumPartitions() == cores
+
+
+@pytest.mark.parametrize("name", ["growth_drivers", "stratified_trends", "facility_trends", "top_volume_series",
+                                  "poisoning_trends", "mental_health_trends", "stratum_annual_series"])
+def test_visit_trend_queries_read_the_visits_once(spark, sf001, name):
+    from toxsurv.plans import studies
+    fn = getattr(q, name, None) or getattr(studies, name)
+    assert _plan(fn(spark, sf001)).count("ed_visits.parquet") <= 1
