@@ -177,20 +177,31 @@ def dispensing_quality_report(dispensings: DataFrame) -> DataFrame:
 
 
 def study_headlines(enriched_visits: DataFrame, dispensings: DataFrame, linkage: DataFrame,
-                    trends: DataFrame, annual: DataFrame) -> DataFrame:
-    """One row of report headlines, computed (none hard-coded)."""
-    visits = enriched_visits.agg(
-        F.count(F.lit(1)).alias("n_visits"), F.count_if(F.col("is_intoxication")).alias("n_cases"),
-        F.count_if(F.col("is_admitted")).alias("_n_admitted"),
-    ).select("n_visits", "n_cases", safe_pct("n_cases", "n_visits").alias("pct_cases"),
-             safe_pct("_n_admitted", "n_visits").alias("pct_admitted"))
+                    trends: DataFrame) -> DataFrame:
+    """One row of report headlines, computed (none hard-coded).
+
+    Visit totals and the most common class (most dated poisoning cases, ties by name) come from one
+    aggregate per drug class, so they share a single read of the visits.
+    """
+    cases = F.col("is_intoxication")
+    per_class = enriched_visits.groupBy("drug_class").agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(cases).alias("_cases"),
+        F.count_if(F.col("is_admitted")).alias("_admitted"),
+        F.count_if(cases & F.col("year").isNotNull()).alias("_dated"),
+    )
+    most = F.when(F.col("drug_class").isNotNull() & (F.col("_dated") > 0),
+                  F.struct((-F.col("_dated")).alias("_neg"), F.col("drug_class")))
+    visits = per_class.agg(
+        F.sum("_n").alias("n_visits"), F.sum("_cases").alias("n_cases"), F.sum("_admitted").alias("_n_admitted"),
+        F.min_by("drug_class", most).alias("most_common_class"),
+    ).select(F.col("n_visits").cast("long").alias("n_visits"), F.col("n_cases").cast("long").alias("n_cases"),
+             safe_pct("n_cases", "n_visits").alias("pct_cases"), safe_pct("_n_admitted", "n_visits").alias("pct_admitted"),
+             "most_common_class")
     disp = dispensings.agg(F.count(F.lit(1)).alias("n_dispensings"))
     linked = linkage.select("pct_linked")
     fastest = trends.filter((F.col("scope") == "all") & (F.col("rank") == 1)).agg(
         F.first("drug_class", ignorenulls=True).alias("fastest_growing_class"))
-    totals = annual.groupBy("drug_class").agg(F.sum("n_cases").alias("_t"))
-    common = totals.agg(F.min_by("drug_class", F.struct(-F.col("_t"), F.col("drug_class"))).alias("most_common_class"))
-    parts = one_row(visits, disp, linked, fastest, common)
+    parts = one_row(visits, disp, linked, fastest)
     return parts.select("n_visits", "n_cases", "pct_cases", "n_dispensings", "pct_admitted", "pct_linked",
                         "fastest_growing_class", "most_common_class")
 

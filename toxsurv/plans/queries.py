@@ -325,7 +325,7 @@ def dispensing_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def study_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = inp.enriched_visits(spark, data_dir)
     return pf.study_headlines(ev, inp.dispensings(spark, data_dir), linkage_summary(spark, data_dir),
-                              tr.poisoning_trends(ev), tr.annual_counts(ev))
+                              tr.poisoning_trends(ev))
 
 
 # ---- further analyses -----------------------------------------------------------------------------------
