@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from toxsurv.llm import language_id, toxicity
 from toxsurv.llm.bpe import bpe_decode, bpe_encode, rank_file
+from toxsurv.llm.embedding_dedup import embedding_groups
+from toxsurv.llm.html_text import main_text
 from toxsurv.llm.jaccard_join import jaccard_groups
 from toxsurv.llm.language_id import predict_language, train_language
 from toxsurv.llm.packing import pack_documents
@@ -65,3 +67,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = train_language(language_id.training_rows(docs.where(_fold(4) != 2)))
     found = docs.select("doc_id", (_fold(4) == 2).alias("held_out"), predict_language(docs, model)("text").alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings at a cosine of 0.9."""
+    return embedding_groups(_table(spark, data_dir, "embeddings"))
+
+
+def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", main_text()("html").alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
