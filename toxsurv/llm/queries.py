@@ -13,6 +13,7 @@ from toxsurv.llm.jaccard_join import jaccard_groups
 from toxsurv.llm.language_id import predict_language, train_language
 from toxsurv.llm.packing import pack_documents
 from toxsurv.llm.sharding import shard_documents
+from toxsurv.llm.vector_graph import nearest_by_inner_product
 from toxsurv.llm.toxicity import toxicity_score, train_toxicity
 
 
@@ -78,3 +79,8 @@ def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", main_text()("html").alias("text"))
     return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings, by inner product, of every twentieth one."""
+    return nearest_by_inner_product(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
