@@ -12,6 +12,7 @@ from toxsurv.llm.html_text import main_text
 from toxsurv.llm.jaccard_join import jaccard_groups
 from toxsurv.llm.language_id import predict_language, train_language
 from toxsurv.llm.packing import pack_documents
+from toxsurv.llm.personal_data import KINDS, personal_spans
 from toxsurv.llm.sharding import shard_documents
 from toxsurv.llm.vector_graph import nearest_by_inner_product
 from toxsurv.llm.toxicity import toxicity_score, train_toxicity
@@ -84,3 +85,20 @@ def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings, by inner product, of every twentieth one."""
     return nearest_by_inner_product(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0, count=20)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans of personal data in every document, as counts for each kind and as text."""
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s["kind"] == kind)).cast("long")
+
+    found = personal_spans(_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda s: s["found_by"] == "pattern")
+    each = found.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))))
+    return each.select(
+        F.col("id").alias("doc_id"),
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
