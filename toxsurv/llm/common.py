@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,13 @@ from toxsurv.session import checkpoint_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared checkpoint folder, so a lost executor loses none of it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept as a table in the shared checkpoint folder, so a lost executor loses none of it.
+
+    Unlike a checkpoint, the table tells Spark its true size, which later joins are planned by.
+    """
+    folder = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4_000_000,

@@ -129,8 +129,8 @@ def embedding_groups(embeddings: DataFrame, cosine: float = 0.9, id_col: str = "
     the row that has it. Vectors that are null, all zero or hold a null or non-finite component stay alone. One row per
     input row, repeated rows included, which link with each other; other columns are not read.
     """
-    rows = saved(embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"))) \
-        .withColumn("row", F.monotonically_increasing_id())
+    rows = saved(embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).alias("vector"),
+                                   F.monotonically_increasing_id().alias("row")))
     tables = HashTables.for_rows(rows.count(), cosine)
     hashed = saved(rows.select("row", "vector").mapInArrow(_hashed(tables), "row long, unit binary, keys array<long>"))
     entries = hashed.select("row", "unit", F.posexplode("keys").alias("table", "key"))

@@ -6,7 +6,8 @@ Jaccard distance is a metric, so documents can be compared with a few pivots ins
 2. A class is entered under the first fifth of its shingles in one global order. Two sets with a similarity of 0.8
    must share one of these, so the documents under one shingle are a region that can be joined on its own. The
    order puts shingles that many documents share last, which keeps unrelated documents apart.
-3. In every region a few central classes become pivots, and each other class is compared with them exactly. Around
+3. In every region a few central classes become pivots, and each other class is compared with them: first by short
+   profiles, which show for most unrelated sets how far apart they are at least, then by the whole sets. Around
    each pivot lies a Voronoi cell: the classes nearest to it and linked with it. A class leaves the region once the
    triangle inequality shows that nothing outside its cell can still link with it; the boundary classes stay and
    are joined again with the rest, recursively, until the regions are empty.
@@ -22,13 +23,14 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxsurv.llm.common import connected_components, saved, text_slices
 from toxsurv.llm.shingles import mix, shingle_sets
 
 REACH = 0.2  # largest Jaccard distance of a link: 100 * intersection >= 80 * union
+PROFILE_BITS = 1024
 SLOT_BITS = 22  # shingles that documents share are marked in a bitmap of this fixed size (512 KB)
 
 
@@ -42,6 +44,12 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 
 
+def _profile(shingles: np.ndarray) -> np.ndarray:
+    """Parities of the shingles by their last ten bits; sets differ in at least as many shingles as profiles in bits."""
+    odd = np.bincount((shingles & np.uint64(PROFILE_BITS - 1)).astype(np.int64), minlength=PROFILE_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document its set size and class; also (slot, count) of shingles repeated between documents."""
     for batch in batches:
@@ -52,6 +60,7 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "row_id": part.column("row_id"),
                 "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "class_id": pa.array([_class_id(s) if len(s) else None for s in sets], pa.int64()),
+                "profile": pa.array([_profile(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                 "slot": pa.nulls(len(sets), pa.int64()), "repeats": pa.nulls(len(sets), pa.int64())})
             every = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
             values, counts = np.unique(every, return_counts=True)
@@ -62,7 +71,7 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = np.flatnonzero(sums)
             none = pa.nulls(len(found), pa.int64())
             yield pa.RecordBatch.from_pydict({
-                "row_id": none, "n_shingles": none, "class_id": none,
+                "row_id": none, "n_shingles": none, "class_id": none, "profile": pa.nulls(len(found), pa.list_(pa.int64())),
                 "slot": pa.array(found, pa.int64()), "repeats": pa.array(sums[found].astype(np.int64))})
 
 
@@ -131,43 +140,65 @@ def _regions(texts: DataFrame, shared_bits: np.ndarray) -> DataFrame:
     return saved(small.distinct().unionByName(large.join(several, "region", "left_semi")))
 
 
-def _links(regions: DataFrame, sets: DataFrame) -> DataFrame:
+def _id_slot(row_id: Column) -> Column:
+    """One of about a million slots for a document's id."""
+    return F.pmod(F.xxhash64(row_id), F.lit(1 << 20)).cast("int")
+
+
+def _compared(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each pair (class_id, pivot) whether it is linked, and its distance, or a lower bound if it is not linked."""
+    def side(name: str, other: str) -> DataFrame:
+        return profiles.select(F.col("class_id").alias(name), F.col("n_shingles").alias(f"n{other}"), F.col("profile").alias(f"p{other}"))
+
+    total = F.col("n1") + F.col("n2")
+    apart = F.aggregate(F.zip_with("p1", "p2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    most = F.least(F.floor((total - F.col("apart")) / 2), "n1", "n2")  # shingles that both can hold at most
+    bounded = saved(pairs.join(side("class_id", "1"), "class_id").join(side("pivot", "2"), "pivot").withColumn("apart", apart)
+                    .withColumn("most", most).select("class_id", "pivot", (100 * F.col("most") >= 80 * (total - F.col("most"))).alias("open"),
+                                                     (1 - F.col("most") / (total - F.col("most"))).alias("distance")))
+    close = bounded.where("open").select("class_id", "pivot")
+    wanted = close.select("class_id").union(close.select("pivot")).distinct().join(profiles, "class_id")
+    # The list of slots is bounded, so it can be broadcast at any size of the corpus; a few texts too many do no harm.
+    slots = saved(wanted.select(_id_slot(F.col("first_id")).alias("slot")).distinct())
+    chosen = texts.withColumn("slot", _id_slot(F.col("row_id"))).join(F.broadcast(slots), "slot", "left_semi")
+    sets = saved(chosen.select("text").mapInArrow(_sets, "class_id long, shingles array<long>").dropDuplicates(["class_id"]))
+    other = sets.select(F.col("class_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
+    union = F.size("shingles") + F.size("pivot_shingles") - F.col("both")
+    exact = (close.join(sets, "class_id").join(other, "pivot")
+             .withColumn("both", F.size(F.array_intersect("shingles", "pivot_shingles")))
+             .select("class_id", "pivot", (100 * F.col("both") >= 80 * union).alias("linked"), (1 - F.col("both") / union).alias("distance")))
+    return saved(exact.unionByName(bounded.where("not open").select("class_id", "pivot", F.lit(False).alias("linked"), "distance")))
+
+
+def _links(regions: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact links (a, b) that connect the classes of all regions as all links would."""
-    found, turn = [], 0
-    while not regions.isEmpty():
+    found, pivots = [], 4
+    while True:
         # Classes with few shingles of their own are central: near copies share most of theirs.
-        picks = [F.min(F.struct("own", F.col("class_id").alias("id"))).getField("id")]
-        picks += [F.min(F.struct(F.xxhash64("class_id", F.lit(turn * 8 + k)), F.col("class_id").alias("id"))).getField("id")
-                  for k in range(min(turn, 4))]
-        pivots = saved(regions.groupBy("region").agg(F.array_distinct(F.array(*picks)).alias("pivots")))
-        near = saved(regions.join(pivots, "region")
-                     .select("region", "class_id", "own", F.explode("pivots").alias("pivot")))
-        pairs = near.where("class_id <> pivot").select("class_id", "pivot").distinct()
-        other = sets.select(F.col("class_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-        both = F.size(F.array_intersect("shingles", "pivot_shingles"))
-        union = F.size("shingles") + F.size("pivot_shingles") - F.col("both")
-        compared = saved(pairs.join(sets, "class_id").join(other, "pivot").withColumn("both", both)
-                         .select("class_id", "pivot", (100 * F.col("both") >= 80 * union).alias("linked"),
-                                 (1 - F.col("both") / union).alias("distance")))
+        sizes = saved(regions.groupBy("region").agg(
+            F.count("*").alias("size"), F.min(F.struct("own", "class_id")).getField("class_id").alias("centre")).where("size > 1"))
+        if sizes.isEmpty():
+            break
+        # More pivots are the classes of the lowest hash, so that overlapping regions share them. Their number doubles
+        # for regions that last longer; at first only small regions get more than their centre.
+        even = F.pmod(F.xxhash64("class_id", F.lit(pivots)), F.lit(1 << 30)) / (1 << 30)
+        drawn = (even * F.col("size") < pivots - 1) & ((F.col("size") <= pivots) | F.lit(len(found) > 0))
+        rows = saved(regions.join(sizes, "region").select("region", "class_id", "own", (drawn | (F.col("class_id") == F.col("centre"))).alias("is_pivot")))
+        near = saved(rows.join(rows.where("is_pivot").select("region", F.col("class_id").alias("pivot")), "region"))
+        compared = _compared(near.where("class_id <> pivot").select("class_id", "pivot").distinct(), profiles, texts)
         found.append(compared.where("linked").select(F.col("class_id").alias("a"), F.col("pivot").alias("b")))
         # A pivot has met its whole region. Every other class belongs to the cell of its nearest linked pivot.
-        apart = near.join(compared, ["class_id", "pivot"], "left")
-        cell = F.min(F.when(F.col("linked"), F.struct("distance", F.col("pivot").alias("id"))))
-        member = apart.groupBy("region", "class_id").agg(
-            F.first("own").alias("own"), F.max(F.col("class_id") == F.col("pivot")).alias("is_pivot"), cell.alias("cell"),
-            F.collect_list(F.struct("pivot", F.coalesce("distance", F.lit(0.0)).alias("distance"))).alias("distances"))
-        member = saved(member)
+        cell = F.min(F.when(F.col("linked"), F.struct("distance", F.col("pivot").alias("id")))).alias("cell")
+        member = saved(near.where("not is_pivot").join(compared, ["class_id", "pivot"]).groupBy("region", "class_id").agg(
+            F.first("own").alias("own"), cell, F.collect_list(F.struct("pivot", "distance")).alias("distances")))
         # How near each pivot comes to a class outside its cell.
-        edge = (member.where("not is_pivot").select("region", "cell", F.explode("distances").alias("d"))
-                .where("cell is null or cell.id <> d.pivot")
-                .groupBy("region", F.col("d.pivot").alias("pivot")).agg(F.min("d.distance").alias("edge")))
-        rest = member.where("not is_pivot").withColumn("pivot", F.col("cell.id"))
-        stays = F.col("cell").isNull() | (F.col("cell.distance") + REACH + 1e-9 >= F.col("edge"))
-        regions = saved(rest.join(edge, ["region", "pivot"], "left").where(stays).select("region", "class_id", "own"))
-        single = regions.groupBy("region").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-        regions = saved(regions.join(single.where("low < high").select("region"), "region", "left_semi"))
-        turn += 1
-    none = sets.select(F.col("class_id").alias("a"), F.col("class_id").alias("b")).limit(0)
+        edge = saved(member.select("region", "cell", F.explode("distances").alias("d")).where("cell is null or cell.id <> d.pivot")
+                     .groupBy("region", F.col("d.pivot").alias("pivot")).agg(F.min("d.distance").alias("edge")))
+        inside = (member.where("cell is not null").withColumn("pivot", F.col("cell.id")).join(edge, ["region", "pivot"])
+                  .where(F.col("cell.distance") + REACH + 1e-9 >= F.col("edge")))
+        regions = saved(member.where("cell is null").select("region", "class_id", "own").unionByName(inside.select("region", "class_id", "own")))
+        pivots *= 2
+    none = profiles.select(F.col("class_id").alias("a"), F.col("class_id").alias("b")).limit(0)
     return reduce(DataFrame.unionByName, found, none)
 
 
@@ -179,16 +210,14 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     rows without an id take part, but give no group its name. An empty table gives an empty result.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("row_id"), F.col(text_col).alias("text"))
-    schema = "row_id long, n_shingles long, class_id long, slot long, repeats long"
+    schema = "row_id long, n_shingles long, class_id long, profile array<long>, slot long, repeats long"
     scanned = saved(texts.mapInArrow(_classes, schema))
     rows = scanned.where("slot is null").select("row_id", "n_shingles", "class_id")
     regions = _regions(texts, _shared_slots(scanned.where("slot is not null")))
-    first_id = rows.where("class_id is not null").groupBy("class_id").agg(F.min("row_id").alias("first_id"))
-    needed = saved(first_id.join(regions.select("class_id").distinct(), "class_id", "left_semi").select("first_id"))
-    chosen = texts.join(needed, texts["row_id"].eqNullSafe(needed["first_id"]), "left_semi")
-    sets = saved(chosen.mapInArrow(_sets, "class_id long, shingles array<long>").dropDuplicates(["class_id"]))
-    roots = connected_components(_links(regions, sets)).withColumnRenamed("node", "class_id")
-    named = first_id.join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
+    classes = scanned.where("class_id is not null").groupBy("class_id")
+    first_id = saved(classes.agg(F.min("row_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("profile").alias("profile")))
+    roots = connected_components(_links(regions, first_id, texts)).withColumnRenamed("node", "class_id")
+    named = first_id.select("class_id", "first_id").join(roots, "class_id", "left").withColumn("root", F.coalesce("root", "class_id"))
     names = saved(named.groupBy("root").agg(F.min("first_id").alias("component_id")))
     labels = saved(named.join(names, "root").select("class_id", "component_id"))
     full = rows.where("class_id is not null").join(labels, "class_id").select("row_id", "n_shingles", "component_id")

@@ -35,7 +35,7 @@ def with_slots(records: DataFrame, shard_col: str, slot_col: str = "slot") -> Da
     Two passes: the counts per saved partition and shard give each partition its first slot, then every partition
     numbers its own records. No shard is gathered in one task.
     """
-    kept = saved(records).withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    kept = saved(records.withColumns({"_block": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
     before = Window.partitionBy(shard_col).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (kept.groupBy(shard_col, "_block").agg(F.count("*").alias("_rows"))
               .select(shard_col, "_block", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_first")))
