@@ -30,7 +30,7 @@ from toxsurv.llm.common import connected_components, saved, text_slices
 from toxsurv.llm.shingles import mix, shingle_sets
 
 REACH = 0.2  # largest Jaccard distance of a link: 100 * intersection >= 80 * union
-PROFILE_BITS = 1024
+PROFILE_BITS = 1024  # at least
 SLOT_BITS = 22  # shingles that documents share are marked in a bitmap of this fixed size (512 KB)
 
 
@@ -45,8 +45,12 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
 
 
 def _profile(shingles: np.ndarray) -> np.ndarray:
-    """Parities of the shingles by their last ten bits; sets differ in at least as many shingles as profiles in bits."""
-    odd = np.bincount((shingles & np.uint64(PROFILE_BITS - 1)).astype(np.int64), minlength=PROFILE_BITS) & 1
+    """Parities of the shingles by their last bits; two sets differ in at least as many shingles as profiles in bits.
+
+    Larger sets get longer profiles. Folding a profile in half gives the one of half the length.
+    """
+    bits = max(PROFILE_BITS, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -151,7 +155,14 @@ def _compared(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
         return profiles.select(F.col("class_id").alias(name), F.col("n_shingles").alias(f"n{other}"), F.col("profile").alias(f"p{other}"))
 
     total = F.col("n1") + F.col("n2")
-    apart = F.aggregate(F.zip_with("p1", "p2", lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    short = F.least(F.size("p1"), F.size("p2"))
+
+    def folded(profile: str) -> Column:
+        return F.when(F.size(profile) == short, F.col(profile)).otherwise(
+            F.zip_with(F.slice(profile, 1, short), F.slice(profile, short + 1, short), lambda a, b: a.bitwiseXOR(b)))
+
+    differ = F.aggregate(F.zip_with(folded("p1"), folded("p2"), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
+    apart = F.when(F.greatest(F.size("p1"), F.size("p2")) <= 2 * short, differ).otherwise(0)
     most = F.least(F.floor((total - F.col("apart")) / 2), "n1", "n2")  # shingles that both can hold at most
     bounded = saved(pairs.join(side("class_id", "1"), "class_id").join(side("pivot", "2"), "pivot").withColumn("apart", apart)
                     .withColumn("most", most).select("class_id", "pivot", (100 * F.col("most") >= 80 * (total - F.col("most"))).alias("open"),
