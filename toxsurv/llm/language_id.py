@@ -65,7 +65,7 @@ def training_rows(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> Dat
 def train_language(rows: DataFrame, penalty: float = 1e-3) -> LanguageModel:
     """Fit the classifier on the bounded table ``rows`` (text, lang). Without rows every text is undetermined."""
     sample = rows.limit(ROWS_PER_LANGUAGE * MAX_LANGUAGES).toPandas()
-    sample = sample[[bool(_LETTER.search(text)) for text in sample["text"]]]
+    sample = sample[sample["text"].map(lambda text: bool(_LETTER.search(text))).astype(bool)]
     sample = sample.sort_values(["lang", "text"], kind="stable").reset_index(drop=True)
     languages = sorted(sample["lang"].unique())
     columns = np.full(1 << SLOT_BITS, -1)
