@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from toxsurv.functions.cleaning import parse_timestamp
 from toxsurv.operators import dispensings as dp
 from toxsurv.operators import visits as vs
 from toxsurv.sources.lookup import read_area_lookup
@@ -202,3 +203,15 @@ def test_month_parts_and_presentation_date(spark):
     assert len(rows) == 7
     dates = [r["presentation_date"] for r in rows]
     assert dates.count(dt.date(2023, 6, 15)) == 2 and dates.count(None) == 5
+
+
+def test_dates_do_not_depend_on_the_session_time_zone(spark):
+    """02:30 on 28 March 2021 does not exist in Rome."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+        df = spark.createDataFrame([("2021/03/28 02:30:00",), ("2021/3/7",), ("2021/02/30 00:00:00",)], "t string")
+        assert [r[0] for r in df.select(parse_timestamp("t").cast("string")).collect()] == [
+            "2021-03-28 02:30:00", "2021-03-07 00:00:00", None]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

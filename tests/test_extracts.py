@@ -57,3 +57,15 @@ def test_lookup_columns_and_sex_fallback(spark):
     visits = spark.createDataFrame([("F",)], "sex_registry string")
     assert with_sex(visits).collect()[0]["sex"] == "F"
     assert with_sex(spark.createDataFrame([(1,)], "x int")).collect()[0]["sex"] == "Unknown"
+
+
+def test_quoted_text_and_odd_ages_keep_their_columns(spark, scratch_dir):
+    """Made-up extract with doubled quotes, a line break in quotes and ages that are no whole numbers."""
+    path = f"{scratch_dir}/quoted.csv"
+    with open(path, "w") as file:
+        file.write('patient_id,age_years,diagnosis_desc_primary,disposition_code\n'
+                   'a,34.0,"said ""help"", then slept",2\nb,nan,"two\nlines",3\nc,1e30,plain,4\n')
+    rows = {r["patient_id"]: r for r in read_visit_csv(spark, path).collect()}
+    assert [(rows[k]["age_years"], rows[k]["disposition_code"]) for k in "abc"] == [(34, "2"), (None, "3"), (None, "4")]
+    assert rows["a"]["diagnosis_desc_primary"] == 'said "help", then slept'
+    assert rows["b"]["diagnosis_desc_primary"] == "two\nlines"

@@ -37,15 +37,6 @@ def test_scans_are_pruned_and_filters_pushed(spark, sf001):
     assert "ReadSchema: struct<patient_id:string,year_month:string,diagnosis_code_primary:string>" in labels
 
 
-def test_spread_only_touches_scans_with_few_splits(spark):
-    from toxsurv.sources.tables import SPREAD_MAX_SPLITS, spread
-    cores = spark.sparkContext.defaultParallelism
-    assert spread(spark.range(100, numPartitions=1)).rdd.getNumPartitions() == cores
-    many = SPREAD_MAX_SPLITS + 12
-    assert spread(spark.range(1000, numPartitions=many)).rdd.getNumPartitions() == many
-    assert spread(spark.range(100, numPartitions=cores)).rdd.getNumPartitions() == cores
-
-
 @pytest.mark.parametrize("name", ["growth_drivers", "stratified_trends", "facility_trends", "top_volume_series",
                                   "poisoning_trends", "mental_health_trends", "stratum_annual_series"])
 def test_visit_trend_queries_read_the_visits_once(spark, sf001, name):

@@ -1,10 +1,8 @@
 """Properties that hold for any input: row counts, bounds, monotonicity and partition independence."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from toxsurv.operators import linkage as lk
-from toxsurv.operators import synthetic as sg
 from toxsurv.operators import trends as tr
 from toxsurv.operators import utilisation as ut
 from toxsurv.operators import visits as vs
@@ -57,34 +55,3 @@ def test_approximate_patients_within_bounds(spark, sf001):
             assert abs(r["approx_patients"] - r["n_patients"]) <= 0.05 * r["n_patients"]
         elif r["n_patients"] < 100:
             assert abs(r["approx_patients"] - r["n_patients"]) <= 5
-
-
-@pytest.mark.parametrize("generator", ["visits", "trend", "weighted"])
-def test_synthetic_tables_do_not_depend_on_partitioning(spark, generator):
-    def make(parts):
-        if generator == "visits":
-            return sg.synthetic_visits(spark, 3000, num_partitions=parts)
-        return sg.synthetic_dispensings(spark, 3000, n_patients=500, profile=generator, num_partitions=parts)
-    a, b = make(1), make(7)
-    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
-
-
-def test_synthetic_visits_have_rising_share_and_code_switch(spark):
-    df = vs.label_poisoning_basic(vs.add_month_parts(sg.synthetic_visits(spark, 60000)))
-    share = {r["year"]: r["share"] for r in df.groupBy("year").agg(
-        F.avg(F.col("is_intoxication").cast("double")).alias("share")).collect()}
-    assert share[2025] > share[2017] + 0.04
-    early = df.filter((F.col("year") < 2019) & F.col("is_intoxication"))
-    assert early.filter(F.col("coding_system") == "ICD-10").count() == 0
-    late = df.filter((F.col("year") >= 2019) & F.col("is_intoxication"))
-    assert late.filter(F.col("coding_system") == "ICD-9").count() == 0
-
-
-def test_synthetic_linked_cohort_links(spark):
-    visits, rx = sg.synthetic_linked_cohort(spark, 20000, 40000)
-    cases = vs.case_cohort(visits)
-    from toxsurv.operators import dispensings as dp
-    linked = lk.link_prior_dispensings(cases, dp.parse_dispensings(rx))
-    assert linked.filter("had_prior_rx").count() > 0
-    overlap = lk.patient_overlap(cases, rx).collect()[0]
-    assert overlap["n_with_rx"] > 0

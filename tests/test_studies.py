@@ -1,6 +1,8 @@
 """Studies write their tables, and reruns replace rather than duplicate."""
 
+import glob
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,25 @@ from toxsurv.plans import studies as st
 from toxsurv.sources.tables import read_dispensings, read_visits
 
 
+def last_run(spark, data_dir, study, out):
+    return max(glob.glob(st.study_dir(spark, data_dir, study, out) + "/run-*"))
+
+
+def test_staged_dispensings_hold_exactly_their_input(spark, sf001, scratch_dir):
+    """Made-up folders of one name: neither another input nor a year that disappears leaves rows behind."""
+    out = os.path.join(scratch_dir, "out_exact")
+    table = read_dispensings(spark, sf001)
+    for name, rows in (("a", table.limit(300)), ("b", table.limit(40))):
+        rows.write.parquet(f"{scratch_dir}/{name}/same/dispensings.parquet")
+    first = st.dispensing_load(spark, f"{scratch_dir}/a/same", out)
+    assert st.dispensing_load(spark, f"{scratch_dir}/b/same", out).count() == 40
+    shutil.copytree(f"{scratch_dir}/b/same", f"{scratch_dir}/c/same")
+    fewer = table.where("extract_file = 'pharma_2019.csv'").limit(25)
+    fewer.write.mode("overwrite").parquet(f"{scratch_dir}/b/same/dispensings.parquet")
+    assert st.dispensing_load(spark, f"{scratch_dir}/b/same", out).count() == 25
+    assert first.count() == 300
+
+
 def test_visit_load_rerun_replaces(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "out_visits")
     first = st.visit_load(spark, sf001, out).count()
@@ -22,7 +43,7 @@ def test_dispensing_load_rerun_leaves_no_duplicates(spark, sf001, scratch_dir):
     assert st.dispensing_load(spark, sf001, out).count() == n
     staged = st.dispensing_load(spark, sf001, out)
     assert staged.count() == n
-    base = st.study_dir(spark, sf001, "dispensing_load", out)
+    base = last_run(spark, sf001, "dispensing_load", out)
     years = {p for p in os.listdir(f"{base}/dispensings_by_year") if p.startswith("year=")}
     assert "year=2017" in years
     monthly = spark.read.parquet(f"{base}/monthly_prescription_counts")
@@ -32,12 +53,12 @@ def test_dispensing_load_rerun_leaves_no_duplicates(spark, sf001, scratch_dir):
 def test_quality_reports_quarantine_rows(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "out_quality")
     report = {r["check"]: r["n_rows"] for r in st.visit_quality_report(spark, sf001, out).collect()}
-    quarantine = spark.read.parquet(st.study_dir(spark, sf001, "visit_quality", out) + "/quarantine_bad_month")
+    quarantine = spark.read.parquet(last_run(spark, sf001, "visit_quality", out) + "/quarantine_bad_month")
     assert quarantine.count() == report["bad_month"]
     assert quarantine.filter(month_year("year_month").isNotNull()).count() == 0
     assert quarantine.columns == read_visits(spark, sf001).columns
     rx_report = {r["check"]: r["n_rows"] for r in st.dispensing_quality_report(spark, sf001, out).collect()}
-    rx_q = spark.read.parquet(st.study_dir(spark, sf001, "dispensing_quality", out) + "/quarantine_bad_dispensing_date")
+    rx_q = spark.read.parquet(last_run(spark, sf001, "dispensing_quality", out) + "/quarantine_bad_dispensing_date")
     assert rx_q.count() == rx_report["bad_dispensing_date"]
     assert rx_q.filter(parse_timestamp("dispensing_date").isNotNull()).count() == 0
 
@@ -57,6 +78,6 @@ def test_study_outputs_are_written(spark, sf001, scratch_dir):
         "poisoning_trends": ["matrix_all", "matrix_admitted"],
     }
     for study, tables in expected.items():
-        base = st.study_dir(spark, sf001, study, out)
+        base = last_run(spark, sf001, study, out)
         for t in tables:
             assert os.path.exists(f"{base}/{t}/_SUCCESS"), f"{study}/{t}"

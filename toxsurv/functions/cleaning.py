@@ -79,9 +79,6 @@ def valid_month(c: str | Column) -> Column:
 # Accepted date layouts, checked before parsing: Y/M/D (one or two digits for month and day) with an
 # optional H:M:S, or YYYY-MM-DD.
 _DATE_LAYOUT = r"^[0-9]{4}(/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?|-[0-9]{2}-[0-9]{2})$"
-# Spark datetime patterns for the same layouts, tried in this order.
-_DATE_FORMATS = ["yyyy/M/d H:m:s", "yyyy/M/d", "yyyy-MM-dd"]
-
 
 def parse_timestamp(c: str | Column) -> Column:
     """Lenient extract timestamp.
@@ -89,13 +86,12 @@ def parse_timestamp(c: str | Column) -> Column:
     Accepts ``Y/M/D`` with or without leading zeros, optionally followed by ``H:M:S``, and ``YYYY-MM-DD``.
     Impossible dates and times (30 February, hour 24, second 60, year 0) and any other text give null.
     The layout check runs first, so the parser only ever sees text of an accepted shape; the expression
-    stays small when the optimizer copies it into a filter. Text is read as wall-clock time in the
-    session time zone, which the job sessions set to UTC.
+    stays small when the optimizer copies it into a filter. The result has no time zone, so the session's
+    zone can't move it.
     """
     t = strip(c)
     readable = t.rlike(_DATE_LAYOUT) & ~t.startswith("0000")
-    parsed = F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in _DATE_FORMATS])
-    return F.when(readable, parsed).cast("timestamp_ntz")
+    return F.when(readable, F.translate(t, "/", "-").try_cast("timestamp_ntz"))
 
 
 def parse_decimal(c: str | Column) -> Column:

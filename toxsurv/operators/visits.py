@@ -17,7 +17,7 @@ from toxsurv.functions.cleaning import (
     valid_month,
 )
 from toxsurv.functions.codebooks import ADMISSION_CODES
-from toxsurv.sources.lookup import BROADCAST_MAX_KEYS, municipality_key
+from toxsurv.sources.lookup import municipality_key
 
 VISIT_KEY_COLUMNS = ["patient_id", "year_month", "diagnosis_code_primary"]
 
@@ -129,19 +129,14 @@ def case_cohort(visits: DataFrame, code_col: str = "diagnosis_code_primary", mon
     }).drop(CLEAN_PRIMARY, MONTH_TEXT)
 
 
-def sized_for_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast only after checking that the table holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def add_residence_type(visits: DataFrame, urban_flags: DataFrame, residence_col: str = "residence",
                        out_col: str = "residence_type", default: str = "Unknown") -> DataFrame:
     """``Urban`` or ``Rural`` by the municipality of residence; null, empty or unknown names get the default.
 
-    A left lookup join on the trimmed, lower-cased name keeps every visit row. The lookup is broadcast when
-    its size is checked to be small; a large one is joined with a shuffle.
+    A left lookup join on the trimmed, lower-cased name keeps every visit row. Spark picks the kind of join by
+    the lookup's size.
     """
-    flags = sized_for_broadcast(urban_flags.select("municipality_key", "is_urban"), BROADCAST_MAX_KEYS)
+    flags = urban_flags.select("municipality_key", "is_urban")
     keyed = visits.withColumn("_mkey", municipality_key(residence_col))
     joined = keyed.join(flags, keyed["_mkey"] == flags["municipality_key"], "left")
     label = F.when(F.col("is_urban"), F.lit("Urban")).when(~F.col("is_urban"), F.lit("Rural")).otherwise(F.lit(default))

@@ -1,14 +1,17 @@
 """End-to-end studies that write their tables and return the headline table.
 
 Outputs go under ``<output root>/<dataset>/<study>/`` where the output root is ``spark.toxsurv.output.dir`` (or a
-folder under ``spark.checkpoint.dir``) and ``<dataset>`` is the name of the input folder. Every write
-replaces what it writes, so a rerun after a failure leaves no duplicates; each study then reads back what
-it wrote, which cuts the lineage before the small result tables are derived.
+folder under ``spark.checkpoint.dir``) and ``<dataset>`` tells input folders apart by their whole path. Every run
+writes to a folder of its own, so earlier results stay readable and never mix with new ones; each study then
+reads back what it wrote, which cuts the lineage before the small result tables are derived.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,10 +32,16 @@ from toxsurv.sources.staging import read_staged, write_partitioned, write_table
 
 def study_dir(spark: SparkSession, data_dir: str, study: str, out_root: str | None = None) -> str:
     root = out_root or output_dir(spark)
-    dataset = os.path.basename(os.path.normpath(data_dir)) or "data"
+    whole = os.path.normpath(data_dir)
+    dataset = f"{os.path.basename(whole) or 'data'}-{hashlib.sha256(whole.encode()).hexdigest()[:12]}"
     return f"{root}/{dataset}/{study}"
 
 
+def run_dir(spark: SparkSession, data_dir: str, study: str, out_root: str | None = None) -> str:
+    """A new folder for one run of a study; the names of a study's runs sort by time."""
+    return f"{study_dir(spark, data_dir, study, out_root)}/run-{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+
+
 def _years_by_group(annual: DataFrame, group_cols: list[str]) -> dict[tuple, list[int]]:
     """The years of each group of a written annual table (a handful of groups, each bounded by the calendar)."""
     rows = annual.groupBy(*group_cols).agg(F.array_sort(F.collect_set("year")).alias("years")).collect()
@@ -58,8 +67,8 @@ def processed_visits(visits: DataFrame) -> DataFrame:
 
 
 def visit_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Load raw visits, label them and write the processed visit table (replaced on every run)."""
-    path = study_dir(spark, data_dir, "visit_load", out_root) + "/ed_visits_processed"
+    """Load raw visits, label them and write the processed visit table."""
+    path = run_dir(spark, data_dir, "visit_load", out_root) + "/ed_visits_processed"
     return _write_and_read(spark, processed_visits(tables.read_visits(spark, data_dir)), path)
 
 
@@ -74,9 +83,9 @@ STAGED_DISPENSING_COLUMNS = [
 def dispensing_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Stack all extracts, parse and label, and stage the table partitioned by dispensing year.
 
-    A rerun replaces only the year partitions it writes. Monthly counts are written from the staged table.
+    Monthly counts are written from the staged table.
     """
-    base = study_dir(spark, data_dir, "dispensing_load", out_root)
+    base = run_dir(spark, data_dir, "dispensing_load", out_root)
     enriched = inp.enriched_dispensings(spark, data_dir).select(*STAGED_DISPENSING_COLUMNS)
     write_partitioned(enriched, f"{base}/dispensings_by_year", ["year"])
     staged = read_staged(spark, f"{base}/dispensings_by_year").select(
@@ -95,7 +104,7 @@ def trend_study(spark: SparkSession, data_dir: str, out_root: str | None = None,
 
     Writes the class-by-year count matrix and the summary table per analysis and scope.
     """
-    base = study_dir(spark, data_dir, "trend_study", out_root)
+    base = run_dir(spark, data_dir, "trend_study", out_root)
     ev = inp.enriched_visits(spark, data_dir)
     annual = _write_and_read(spark, tr.visit_trend_annual(ev), f"{base}/annual_counts")
     metrics = tr.trend_metrics(annual, "class", n_years, group_cols=["analysis", "scope"])
@@ -118,7 +127,7 @@ def stratified_study(spark: SparkSession, data_dir: str, out_root: str | None =
 
     Writes one trend table per dimension, the facility heterogeneity and the fastest-growing rows.
     """
-    base = study_dir(spark, data_dir, "stratified_study", out_root)
+    base = run_dir(spark, data_dir, "stratified_study", out_root)
     counts = tr.stratum_year_counts(
         inp.stratified_visits(spark, data_dir), {**inp.STRATUM_DIMENSIONS, **inp.FACILITY_DIMENSION})
     counts = _write_and_read(spark, counts, f"{base}/stratum_year_counts")
@@ -146,7 +155,7 @@ def linkage_study(spark: SparkSession, data_dir: str, out_root: str | None = Non
 
     Writes the per-case linkage table, the annual DDD summary, user types and their distribution.
     """
-    base = study_dir(spark, data_dir, "linkage_study", out_root)
+    base = run_dir(spark, data_dir, "linkage_study", out_root)
     cases = inp.cases(spark, data_dir)
     linked = lk.link_prior_dispensings(cases, inp.parsed_dispensings(spark, data_dir), lookback_days)
     linked = _write_and_read(spark, linked.select(*q.LINK_COLUMNS), f"{base}/case_linkage")
@@ -169,7 +178,7 @@ def linkage_study(spark: SparkSession, data_dir: str, out_root: str | None = Non
 
 def poisoning_trends(spark: SparkSession, data_dir: str, out_root: str | None = None, n_years: int = 3) -> DataFrame:
     """Ranked poisoning trends by drug class for all and admitted visits; writes the count matrix per scope."""
-    base = study_dir(spark, data_dir, "poisoning_trends", out_root)
+    base = run_dir(spark, data_dir, "poisoning_trends", out_root)
     annual = _write_and_read(spark, tr.scoped_annual_counts(inp.enriched_visits(spark, data_dir)),
                              f"{base}/annual_counts")
     years = _years_by_group(annual, ["scope"])
@@ -182,7 +191,7 @@ def poisoning_trends(spark: SparkSession, data_dir: str, out_root: str | None =
 
 def visit_quality_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Rows failing each visit check; rows whose month cannot be read go, unchanged, to a quarantine table."""
-    base = study_dir(spark, data_dir, "visit_quality", out_root)
+    base = run_dir(spark, data_dir, "visit_quality", out_root)
     visits = tables.read_visits(spark, data_dir)
     write_table(visits.filter(month_year("year_month").isNull()), f"{base}/quarantine_bad_month")
     return pf.visit_quality_report(visits)
@@ -190,7 +199,7 @@ def visit_quality_report(spark: SparkSession, data_dir: str, out_root: str | Non
 
 def dispensing_quality_report(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Rows failing each dispensing check; rows without a readable dispensing date go to quarantine."""
-    base = study_dir(spark, data_dir, "dispensing_quality", out_root)
+    base = run_dir(spark, data_dir, "dispensing_quality", out_root)
     rx = tables.read_dispensings(spark, data_dir)
     write_table(rx.filter(parse_timestamp("dispensing_date").isNull()), f"{base}/quarantine_bad_dispensing_date")
     return pf.dispensing_quality_report(rx)

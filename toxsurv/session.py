@@ -23,7 +23,6 @@ def build_session(master: str | None = None, app_name: str = "toxsurv", shuffle_
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.sql.sources.partitionOverwriteMode": "dynamic",
-        "spark.sql.constraintPropagation.enabled": "false",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

@@ -86,12 +86,21 @@ def with_sex(df: DataFrame) -> DataFrame:
 
 def _int_from_text(c: str):
     # Through double, so "34.0" reads as 34.
-    return F.col(c).try_cast("double").cast("long").try_cast("int")
+    return F.col(c).try_cast("double").try_cast("long").try_cast("int")
+
+
+def _read_csv(spark: SparkSession, path: str | list[str], sep: str, encoding: str) -> DataFrame:
+    """Text columns of CSV files whose quoted values may hold doubled quotes and line breaks.
+
+    Spark can't split such files, so an extract is read once and then kept as a table.
+    """
+    return spark.read.csv(path, header=True, sep=sep, encoding=encoding, inferSchema=False, quote='"', escape='"',
+                          multiLine=True)
 
 
 def read_visit_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """Visit extract: standard names, missing markers as null, integer ages and counts."""
-    raw = spark.read.csv(path, header=True, sep=sep, encoding=encoding, inferSchema=False)
+    raw = _read_csv(spark, path, sep, encoding)
     df = standardise_columns(raw, VISIT_HEADERS)
     cols = []
     for name in VISIT_COLUMNS:
@@ -105,7 +114,7 @@ def read_visit_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str
 
 
 def _dispensing_layout(spark: SparkSession, paths: list[str], sep: str, encoding: str) -> DataFrame:
-    raw = spark.read.csv(paths, header=True, sep=sep, encoding=encoding, inferSchema=False)
+    raw = _read_csv(spark, paths, sep, encoding)
     df = standardise_columns(raw, DISPENSING_HEADERS)
     cols = []
     for name in DISPENSING_HEADERS.values():

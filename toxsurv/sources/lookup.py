@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 from toxsurv.functions.cleaning import strip
 from toxsurv.functions.codebooks import NO_CITY_VALUES
 
-# The lookup is a fixed reference table (a few hundred municipalities). Above this many keys it is joined
-# with a shuffle instead of being broadcast.
-BROADCAST_MAX_KEYS = 1_000_000
-
 
 def municipality_key(c) -> F.Column:
     return F.lower(strip(c))
