@@ -58,15 +58,13 @@ def train_toxicity(rows: DataFrame, steps: int = 300, penalty: float = 1.0) -> T
     if not 0 < toxic.sum() < len(toxic):
         share = toxic.mean() if len(toxic) else 0.0
         return ToxicityModel(weights, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
-    owners, slots = [], []
     texts = sample["text"].tolist()
+    bad, good = np.zeros(1 << SLOT_BITS), np.zeros(1 << SLOT_BITS)
     for start in range(0, len(texts), 500):
         for owner, slot in _present(texts[start:start + 500]):
-            owners.append((owner + start).astype(np.int32))
-            slots.append(slot.astype(np.int32))
-    owner, slot = np.concatenate(owners), np.concatenate(slots)
-    bad = np.bincount(slot[toxic[owner] == 1], minlength=1 << SLOT_BITS)
-    good = np.bincount(slot[toxic[owner] == 0], minlength=1 << SLOT_BITS)
+            is_bad = toxic[owner + start] == 1
+            bad += np.bincount(slot[is_bad], minlength=1 << SLOT_BITS)
+            good += np.bincount(slot[~is_bad], minlength=1 << SLOT_BITS)
     ratio = np.log((bad + 1) / (toxic.sum() + 2)) - np.log((good + 1) / (len(toxic) - toxic.sum() + 2))
     # Keep the n-grams whose ratio stands out most from chance.
     evidence = np.abs(ratio) / np.sqrt(1 / (bad + 1) + 1 / (good + 1))
@@ -75,8 +73,12 @@ def train_toxicity(rows: DataFrame, steps: int = 300, penalty: float = 1.0) -> T
     kept = kept[evidence[kept] > 3]
     place = np.full(1 << SLOT_BITS, -1)
     place[kept] = np.arange(len(kept))
-    used = place[slot] >= 0
-    row, column = owner[used], place[slot[used]]
+    rows_held, columns_held = [np.zeros(0, np.int32)], [np.zeros(0, np.int32)]
+    for start in range(0, len(texts), 500):  # only the kept n-grams of the sample are held in memory
+        for owner, slot in _present(texts[start:start + 500], place >= 0):
+            rows_held.append((owner + start).astype(np.int32))
+            columns_held.append(place[slot].astype(np.int32))
+    row, column = np.concatenate(rows_held), np.concatenate(columns_held)
     value = ratio[kept][column]
     # Logistic regression with a ridge penalty, by gradient steps with momentum (Adam).
     w, bias = np.zeros(len(kept)), float(np.log(toxic.mean() / (1 - toxic.mean())))
