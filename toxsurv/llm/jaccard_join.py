@@ -10,7 +10,7 @@ Jaccard distance is a metric, so documents can be compared with a few pivots ins
    profiles, which show for most unrelated sets how far apart they are at least, then by the whole sets. Around
    each pivot lies a Voronoi cell: the classes nearest to it and linked with it. A class leaves the region once the
    triangle inequality shows that nothing outside its cell can still link with it; the boundary classes stay and
-   are joined again with the rest, recursively, until the regions are empty.
+   are joined again with the rest, recursively, until all classes left in a region are known to be connected.
 
 Links inside a cell need no comparison, because they can't change which documents are connected. The links found
 therefore have the same connected components as all links, without listing all pairs of a large group of copies.
@@ -170,7 +170,7 @@ def _compared(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
     close = bounded.where("open").select("class_id", "pivot")
     wanted = close.select("class_id").union(close.select("pivot")).distinct().join(profiles, "class_id")
     # The list of slots is bounded, so it can be broadcast at any size of the corpus; a few texts too many do no harm.
-    slots = saved(wanted.select(_id_slot(F.col("first_id")).alias("slot")).distinct())
+    slots = wanted.select(_id_slot(F.col("first_id")).alias("slot")).distinct()
     chosen = texts.withColumn("slot", _id_slot(F.col("row_id"))).join(F.broadcast(slots), "slot", "left_semi")
     sets = saved(chosen.select("text").mapInArrow(_sets, "class_id long, shingles array<long>").dropDuplicates(["class_id"]))
     other = sets.select(F.col("class_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
@@ -184,31 +184,40 @@ def _compared(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
 def _links(regions: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact links (a, b) that connect the classes of all regions as all links would."""
     found, pivots = [], 4
+    # Classes of one group are connected by links already found; a class without a group has none yet.
+    regions = regions.withColumn("group", F.lit(None).cast("long"))
     while True:
         # Classes with few shingles of their own are central: near copies share most of theirs.
         sizes = saved(regions.groupBy("region").agg(
-            F.count("*").alias("size"), F.min(F.struct("own", "class_id")).getField("class_id").alias("centre")).where("size > 1"))
+            F.count("*").alias("size"), F.count_if(F.col("group").isNull()).alias("single"), F.min("group").alias("low"), F.max("group").alias("high"),
+            F.min(F.struct("own", "class_id")).getField("class_id").alias("centre")).where("size > 1 and (single > 0 or low < high)")
+            .select("region", "size", "single", "centre"))
         if sizes.isEmpty():
             break
-        # More pivots are the classes of the lowest hash, so that overlapping regions share them. Their number doubles
-        # for regions that last longer; at first only small regions get more than their centre.
+        # More pivots are the classes of the lowest hash, so that overlapping regions share them, those without a group
+        # first. Regions that last longer get four times as many; at first only small regions get more than their centre.
         even = F.pmod(F.xxhash64("class_id", F.lit(pivots)), F.lit(1 << 30)) / (1 << 30)
-        drawn = (even * F.col("size") < pivots - 1) & ((F.col("size") <= pivots) | F.lit(len(found) > 0))
-        rows = saved(regions.join(sizes, "region").select("region", "class_id", "own", (drawn | (F.col("class_id") == F.col("centre"))).alias("is_pivot")))
-        near = saved(rows.join(rows.where("is_pivot").select("region", F.col("class_id").alias("pivot")), "region"))
+        pool = F.when(F.col("single") == 0, F.col("size")).when(F.col("group").isNull(), F.col("single"))
+        drawn = F.coalesce(even * pool < pivots - 1, F.lit(False)) & ((F.col("size") <= pivots) | F.lit(len(found) > 0))
+        rows = saved(regions.join(sizes, "region").select(
+            "region", "class_id", "own", "group", (drawn | (F.col("class_id") == F.col("centre"))).alias("is_pivot")))
+        chosen = rows.where("is_pivot").select("region", F.col("class_id").alias("pivot"), F.coalesce("group", "class_id").alias("pivot_group"))
+        near = saved(rows.join(chosen, "region"))
         compared = _compared(near.where("class_id <> pivot").select("class_id", "pivot").distinct(), profiles, texts)
         found.append(compared.where("linked").select(F.col("class_id").alias("a"), F.col("pivot").alias("b")))
         # A pivot has met its whole region. Every other class belongs to the cell of its nearest linked pivot.
         cell = F.min(F.when(F.col("linked"), F.struct("distance", F.col("pivot").alias("id")))).alias("cell")
+        group = F.least(F.first("group"), F.min(F.when(F.col("linked"), F.col("pivot_group")))).alias("group")
         member = saved(near.where("not is_pivot").join(compared, ["class_id", "pivot"]).groupBy("region", "class_id").agg(
-            F.first("own").alias("own"), cell, F.collect_list(F.struct("pivot", "distance")).alias("distances")))
+            F.first("own").alias("own"), group, cell, F.collect_list(F.struct("pivot", "distance")).alias("distances")))
         # How near each pivot comes to a class outside its cell.
-        edge = saved(member.select("region", "cell", F.explode("distances").alias("d")).where("cell is null or cell.id <> d.pivot")
-                     .groupBy("region", F.col("d.pivot").alias("pivot")).agg(F.min("d.distance").alias("edge")))
+        edge = (member.select("region", "cell", F.explode("distances").alias("d")).where("cell is null or cell.id <> d.pivot")
+                .groupBy("region", F.col("d.pivot").alias("pivot")).agg(F.min("d.distance").alias("edge")))
         inside = (member.where("cell is not null").withColumn("pivot", F.col("cell.id")).join(edge, ["region", "pivot"])
                   .where(F.col("cell.distance") + REACH + 1e-9 >= F.col("edge")))
-        regions = saved(member.where("cell is null").select("region", "class_id", "own").unionByName(inside.select("region", "class_id", "own")))
-        pivots *= 2
+        left = ["region", "class_id", "own", "group"]
+        regions = saved(member.where("cell is null").select(left).unionByName(inside.select(left)))
+        pivots *= 4
     none = profiles.select(F.col("class_id").alias("a"), F.col("class_id").alias("b")).limit(0)
     return reduce(DataFrame.unionByName, found, none)
 
