@@ -47,13 +47,27 @@ def made_up_texts():
     return [*texts, " ".join(rng.choice(vocabulary) for _ in range(30_000))]
 
 
+def wide_group():
+    """Edited copies of one text, many of them too far apart to link directly."""
+    rng = random.Random(6)
+    base = [f"w{rng.randrange(300)}" for _ in range(150)]
+    texts = []
+    for number in range(160):
+        copy = list(base)
+        for place in rng.sample(range(150), 1 + number % 5):
+            copy[place] = f"edit{number}"
+        texts.append(" ".join(copy))
+    return texts
+
+
 def shingles(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_jaccard_groups_equal_brute_force(spark):
-    texts = made_up_texts()
+@pytest.mark.parametrize("made_up", [made_up_texts, wide_group])
+def test_jaccard_groups_equal_brute_force(spark, made_up):
+    texts = made_up()
     sets = [shingles(t) for t in texts]
     links = [(a, b) for b in range(len(sets)) for a in range(b)
              if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
