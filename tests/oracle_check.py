@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ["ed_visits", "dispensings", "area_lookup"]
+TABLES = ["ed_visits", "dispensings", "area_lookup", "hospital_discharges", "outpatient_contacts"]
 
 
 def duck(data_dir: str):

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from toxsurv.functions.codebooks import AGE_BANDS, MISSING_MARKERS, PLACEHOLDER_PATIENT_ID, UNKNOWN_AGE_GROUP
 
-# White space as Python's str.strip() sees it (Java's \s alone misses the Unicode spaces).
-_WS = r"[\s\x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
-
-
-# Leading or trailing white space.
-STRIP_PATTERN = rf"^{_WS}+|{_WS}+$"
-# The same white space as a set of characters, for trimming without a regular expression.
+# White space as Python's str.strip() sees it, as a set of characters for trimming without a regular expression.
 WHITE_SPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
                "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
@@ -40,11 +34,6 @@ def null_if_missing(c: str | Column) -> Column:
     return F.when(~is_missing(c), col_of(c))
 
 
-def clean_code(c: str | Column) -> Column:
-    """Diagnosis or drug code without dots and blanks, upper-cased."""
-    return F.upper(F.translate(col_of(c), ". ", ""))
-
-
 def is_patient(c: str | Column) -> Column:
     """True for a usable patient id: not null and not the all-zero placeholder."""
     return col_of(c).isNotNull() & (col_of(c) != F.lit(PLACEHOLDER_PATIENT_ID))
@@ -65,12 +54,6 @@ def month_year(c: str | Column) -> Column:
     return F.when(_valid_month_text(c), F.substring(s, 1, 4).cast("int"))
 
 
-def month_number(c: str | Column) -> Column:
-    """Month of a ``yyyyMM`` month text, or null when it is malformed."""
-    s = strip(c)
-    return F.when(_valid_month_text(c), F.substring(s, 5, 2).cast("int"))
-
-
 def valid_month(c: str | Column) -> Column:
     """The trimmed ``yyyyMM`` text when it is valid, else null."""
     return F.when(_valid_month_text(c), strip(c))

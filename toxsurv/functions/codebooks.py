@@ -46,6 +46,32 @@ BASIC_ICD9_CLASSES = [
 ]
 BASIC_FALLBACK_CLASS = "other"
 
+# Drug groups of ICD-9 poisoning codes: (group, prefixes) in order; other codes have none.
+ICD9_GROUPS = [
+    ("Analgesics", ["9650", "9651"]),
+    ("CNS stimulants", ["9697"]),
+    ("Antibiotics", ["960"]),
+    ("Other anti-infectives", ["961"]),
+    ("Hormones", ["962"]),
+    ("Systemic agents", ["963"]),
+    ("Blood agents", ["964"]),
+    ("Analgesics (including opioids)", ["965"]),
+    ("Anticonvulsants", ["966"]),
+    ("Sedatives and hypnotics", ["967"]),
+    ("CNS depressants and anesthetics", ["968"]),
+    ("Psychotropic agents", ["969"]),
+    ("CNS stimulants", ["970"]),
+    ("Autonomic drugs", ["971"]),
+    ("Cardiovascular agents", ["972"]),
+    ("GI agents", ["973"]),
+    ("Metabolic drugs", ["974"]),
+    ("Muscle agents", ["975"]),
+    ("Dermatological agents", ["976"]),
+    ("Other drugs", ["977"]),
+    ("Bacterial vaccines", ["978"]),
+    ("Other biologicals", ["979"]),
+]
+
 # Detailed poisoning classes: (class, ICD-10 prefixes, ICD-9 prefixes) in order. Paracetamol is shadowed by
 # the analgesics row and alcohol lies outside the T36-T50 gate; both are kept as the protocol lists them.
 DETAILED_CLASSES = [

@@ -123,6 +123,11 @@ def mental_health_labels(clean_col: str) -> dict[str, Column]:
     }
 
 
+def icd9_group(clean_col: str) -> Column:
+    """Name of the drug group of an ICD-9 poisoning code; null for any other code."""
+    return F.expr(first_prefix_match(ident(clean_col), cb.ICD9_GROUPS, None))
+
+
 def prefix_filter(clean_col: str, prefixes: list[str]) -> Column:
     """True when the cleaned code starts with one of the prefixes."""
     return F.expr(starts_with_any(ident(clean_col), prefixes))

@@ -11,10 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toxsurv.functions.cleaning import (
-    is_missing, is_patient, month_year, null_if_missing, safe_pct, strip, valid_month,
+    is_missing, is_patient, month_year, null_if_missing, parse_decimal, parse_timestamp, safe_pct, strip, valid_month,
 )
 from toxsurv.functions.codebooks import PLACEHOLDER_PATIENT_ID
-from toxsurv.operators.dispensings import parse_dispensings
 from toxsurv.operators.grids import one_row
 
 
@@ -108,20 +107,24 @@ def _blank(c: str) -> Column:
     return F.col(c).isNull() | (strip(c) == "")
 
 
-def _quality_counts(df: DataFrame, checks: Mapping[str, Column], prepare=None) -> DataFrame:
-    """Rows failing each check, plus repeated rows beyond the first, from one aggregate over identical rows.
+ROW_DIGEST = "_row_digest"
 
-    Grouping by every column makes each group a set of identical rows, so every check is constant within a
-    group and the repeat count is ``n - 1``; partial aggregation keeps hot groups map-side. ``prepare``
-    (such as parsing) then runs once per distinct row rather than once per row.
+
+def _with_digest(df: DataFrame) -> DataFrame:
+    """Add a digest of the whole row that tells null from empty text."""
+    return df.withColumn(ROW_DIGEST, F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256))
+
+
+def _quality_counts(digested: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """Rows failing each check, plus repeated rows beyond the first, from one aggregate.
+
+    Rows are grouped by their digest, so the shuffle carries a digest and the outcome of the checks, never whole rows
+    with their free text. Identical rows have the same outcome, and partial aggregation merges them before the shuffle.
     """
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
-    if prepare is not None:
-        groups = prepare(groups)
-    agg = groups.agg(
+    failed = digested.select(ROW_DIGEST, *[F.coalesce(cond, F.lit(False)).alias(name) for name, cond in checks.items()])
+    agg = failed.groupBy(ROW_DIGEST, *checks).agg(F.count(F.lit(1)).alias("_n")).agg(
         F.sum("_n").alias("_all"),
-        *[F.coalesce(F.sum(F.when(F.coalesce(cond, F.lit(False)), F.col("_n"))), F.lit(0)).alias(name)
-          for name, cond in checks.items()],
+        *[F.coalesce(F.sum(F.when(F.col(name), F.col("_n"))), F.lit(0)).alias(name) for name in checks],
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("repeated_row"),
     )
     names = [*checks, "repeated_row"]
@@ -144,7 +147,7 @@ def visit_checks() -> dict[str, Column]:
 
 
 def visit_quality_report(visits: DataFrame) -> DataFrame:
-    return _quality_counts(visits, visit_checks())
+    return _quality_counts(_with_digest(visits), visit_checks())
 
 
 def dispensing_checks() -> dict[str, Column]:
@@ -160,20 +163,15 @@ def dispensing_checks() -> dict[str, Column]:
         "missing_atc": _blank("atc_code"),
         "missing_patient": _blank("patient_id"),
         "placeholder_patient": _is_placeholder("patient_id"),
-        "late_row": (file_year != "") & F.year(disp).isNotNull() & (file_year.cast("int") != F.year(disp)),
+        "late_row": (file_year != "") & F.year(disp).isNotNull() & (file_year.try_cast("int") != F.year(disp)),
     }
 
 
-def _with_parsed(groups: DataFrame) -> DataFrame:
-    parsed = parse_dispensings(groups.select(
-        F.col("dispensing_date"), F.col("prescription_date"), F.col("ddd"),
-        F.struct(*groups.columns).alias("_raw")))
-    return parsed.select("_raw.*", F.col("dispensing_date").alias("_disp"), F.col("prescription_date").alias("_pres"),
-                         F.col("ddd").alias("_ddd"))
-
-
 def dispensing_quality_report(dispensings: DataFrame) -> DataFrame:
-    return _quality_counts(dispensings, dispensing_checks(), prepare=_with_parsed)
+    raw = _with_digest(dispensings)
+    parsed = raw.withColumns({"_disp": parse_timestamp("dispensing_date"), "_pres": parse_timestamp("prescription_date"),
+                              "_ddd": parse_decimal("ddd")})
+    return _quality_counts(parsed, dispensing_checks())
 
 
 def study_headlines(enriched_visits: DataFrame, dispensings: DataFrame, linkage: DataFrame,

@@ -270,6 +270,37 @@ def top_volume_series(annual: DataFrame, class_col: str = "drug_class", top_n: i
     )
 
 
+RANKED_METRICS = ["total_cases", "mean_cases", "mean_yoy_growth", "cagr"]
+
+
+def trend_rankings(metrics: DataFrame, class_col: str = "drug_class") -> DataFrame:
+    """Every class ranked under each trend metric: 1 for the highest value, nulls last, ties by name."""
+    values = metrics.select(class_col, *[F.col(m).cast("double").alias(m) for m in RANKED_METRICS])
+    ranked = rank_within(values.unpivot([class_col], RANKED_METRICS, "metric", "value"), ["metric"], "value", class_col)
+    return ranked.select("metric", class_col, "value", F.col("rank").cast("int").alias("rank"))
+
+
+def facility_alerts(enriched: DataFrame, months: int = 12, deviations: float = 3.0) -> DataFrame:
+    """Facilities and months with more poisoning cases than the preceding ``months`` lead one to expect.
+
+    The limit is the mean of those months plus ``deviations`` times their population standard deviation. The first
+    ``months`` of the whole range have no limit and raise no alert.
+    """
+    kept = enriched.filter(F.col("is_intoxication") & F.col("year").isNotNull() & F.col("month").isNotNull()
+                           & F.col("facility_id").isNotNull())
+    counts = kept.groupBy("facility_id", F.make_date("year", "month", F.lit(1)).alias("_m")).agg(F.count(F.lit(1)).alias("n_cases"))
+    in_order = Window.partitionBy("facility_id").orderBy("_m")
+    before = in_order.rowsBetween(-months, -1)
+    rows = month_fill(counts, ["facility_id"], "_m", "n_cases").withColumns({
+        "_known": F.row_number().over(in_order) > months,
+        "_mean": F.avg("n_cases").over(before), "_sd": F.stddev_pop("n_cases").over(before)})
+    limit = F.when(F.col("_known"), F.col("_mean") + deviations * F.col("_sd"))
+    # A count equal to the limit is no alert, whatever the rounding of the deviation.
+    return rows.select("facility_id", F.date_format("_m", "yyyyMM").alias("year_month"), "n_cases",
+                       F.when(F.col("_known"), F.col("_mean")).alias("expected"), limit.alias("upper_limit"),
+                       F.coalesce(F.col("n_cases") - limit > 0.001, F.lit(False)).alias("is_alert"))
+
+
 def growth_band(c: str = "mean_yoy_growth") -> F.Column:
     g = F.col(c)
     return F.when(g > 10, F.lit("above_10")).when(g < 0, F.lit("below_0")).otherwise(F.lit("between"))

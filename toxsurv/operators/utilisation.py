@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from toxsurv.functions.cleaning import elapsed_days, patient_or_null, round_half_even, safe_pct
+from toxsurv.functions.cleaning import elapsed_days, is_patient, patient_or_null, round_half_even, safe_pct
 from toxsurv.functions.codebooks import PRIMARY_DRUG_CLASSES
 
 POPULATION = 10_000_000
@@ -50,21 +50,30 @@ _FLAG_COUNTS = ["benzodiazepine", "z_drug", "opioid", "antidepressant", "stimula
 
 
 def prescribing_summary(enriched: DataFrame) -> DataFrame:
-    """Per dispensing year (null dates as a null-year group) and overall, weighted by dispensing."""
-    aggs = [
-        F.count(F.lit(1)).alias("n_dispensings"),
-        F.count_distinct(patient_or_null("patient_id")).alias("n_patients"),
-        *[F.count_if(F.col(f"is_{f}")).alias(f"n_{f}") for f in _FLAG_COUNTS],
-        F.avg("age_years").alias("mean_age"),
-        F.median("age_years").cast("double").alias("median_age"),
-        F.try_divide(F.count_if(F.col("sex") == "F"), F.count("sex")).alias("prop_female"),
-    ]
-    rolled = enriched.rollup("year").agg(F.grouping("year").alias("_total"), *aggs)
-    return rolled.select(
-        F.when(F.col("_total") == 1, F.lit("all")).otherwise(F.lit("year")).alias("level"),
-        F.col("year").cast("int").alias("year"),
-        *[c for c in rolled.columns if c not in ("year", "_total")],
+    """Per dispensing year (null dates as a null-year group) and overall, weighted by dispensing.
+
+    Counts, ages and sexes come from one small aggregate per year, age and sex; distinct patients from one row per
+    patient with the years they appear in.
+    """
+    groups = enriched.groupBy("year", "age_years", "sex").agg(
+        F.count(F.lit(1)).alias("_n"), *[F.count_if(F.col(f"is_{f}")).alias(f"n_{f}") for f in _FLAG_COUNTS])
+    n, age = F.col("_n"), F.col("age_years")
+    rolled = groups.rollup("year").agg(
+        F.when(F.grouping("year") == 1, F.lit("all")).otherwise(F.lit("year")).alias("level"),
+        F.sum(n).alias("n_dispensings"), *[F.sum(f"n_{f}").alias(f"n_{f}") for f in _FLAG_COUNTS],
+        F.try_divide(F.sum(age * n), F.sum(F.when(age.isNotNull(), n))).cast("double").alias("mean_age"),
+        F.percentile(age, F.lit(0.5), n).alias("median_age"),
+        F.try_divide(F.coalesce(F.sum(F.when(F.col("sex") == "F", n)), F.lit(0)), F.sum(F.when(F.col("sex").isNotNull(), n))).alias("prop_female"),
     )
+    years = enriched.filter(is_patient("patient_id")).groupBy("patient_id").agg(
+        F.collect_set(F.struct(F.lit("year").alias("level"), "year")).alias("_years"))
+    total = F.struct(F.lit("all").alias("level"), F.lit(None).cast("int").alias("year"))
+    patients = years.select(F.explode(F.array_append("_years", total)).alias("_y")).groupBy("_y").agg(
+        F.count(F.lit(1)).alias("n_patients"))
+    same = (F.col("level") == F.col("_y.level")) & F.col("year").eqNullSafe(F.col("_y.year"))
+    return rolled.join(patients, same, "left").select(
+        "level", F.col("year").cast("int").alias("year"), "n_dispensings", F.coalesce("n_patients", F.lit(0)).alias("n_patients"),
+        *[f"n_{f}" for f in _FLAG_COUNTS], "mean_age", "median_age", "prop_female")
 
 
 def monthly_ddd_rates(prepared: DataFrame, population: int = POPULATION) -> DataFrame:

@@ -65,6 +65,10 @@ def label_mental_health(visits: DataFrame, code_col: str = "diagnosis_code_prima
     return _with_clean(visits, code_col).withColumns(icd.mental_health_labels(CLEAN_PRIMARY)).drop(CLEAN_PRIMARY)
 
 
+def label_icd9_group(visits: DataFrame, code_col: str = "diagnosis_code_primary") -> DataFrame:
+    return _with_clean(visits, code_col).withColumn("group_name", icd.icd9_group(CLEAN_PRIMARY)).drop(CLEAN_PRIMARY)
+
+
 def _month_parts_from(text_col: str) -> dict[str, F.Column]:
     t = F.col(text_col)
     return {"year": F.substring(t, 1, 4).cast("int"), "month": F.substring(t, 5, 2).cast("int")}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxsurv.operators import dispensings as dp
+from toxsurv.operators import follow_up as fu
 from toxsurv.operators import linkage as lk
 from toxsurv.operators import profiles as pf
 from toxsurv.operators import trends as tr
@@ -17,6 +18,7 @@ from toxsurv.operators import utilisation as ut
 from toxsurv.operators import visits as vs
 from toxsurv.operators.visits import VISIT_KEY_COLUMNS
 from toxsurv.plans import inputs as inp
+from toxsurv.sources import tables
 from toxsurv.sources.extracts import DISPENSING_COLUMNS
 
 # ---- visit labels ---------------------------------------------------------------------------------------
@@ -342,3 +344,64 @@ def atc_prefix_ddd_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = inp.parsed_dispensings(spark, data_dir)
     labelled = dp.label_atc_by_prefix(parsed).withColumn("year", F.year("dispensing_date"))
     return ut.prefix_class_ddd_rates(labelled)
+
+
+def label_icd9_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name of the drug group of each visit's ICD-9 poisoning code."""
+    return vs.label_icd9_group(inp.visits(spark, data_dir)).select(*VISIT_KEY_COLUMNS, "group_name")
+
+
+def trend_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drug classes ranked by volume, mean volume, mean growth and compound growth."""
+    return tr.trend_rankings(trend_metrics(spark, data_dir))
+
+
+def facility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly surveillance of facilities for unusually many poisoning cases."""
+    return tr.facility_alerts(inp.enriched_visits(spark, data_dir))
+
+
+def stratified_admitted_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisoning trends per stratum among admitted visits only."""
+    admitted = inp.stratified_visits(spark, data_dir).filter(F.col("is_admitted"))
+    return tr.stratified_trends(tr.stratum_year_counts(admitted, inp.STRATUM_DIMENSIONS))
+
+
+def monthly_counts_by_age_sex(spark: SparkSession, data_dir: str,
+                              drug_classes: tuple[str, ...] = ("benzodiazepine", "z_drug")) -> DataFrame:
+    """Monthly dispensings and patients of the chosen drug classes by age group and sex."""
+    chosen = inp.enriched_dispensings(spark, data_dir).filter(F.col("drug_class").isin(*drug_classes))
+    return ut.monthly_prescription_counts(vs.add_age_group(chosen), by=["age_group", "sex"])
+
+
+# ---- follow-up of patients ------------------------------------------------------------------------------
+
+
+def repeat_poisonings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisoned patients who return with another poisoning within twelve months, by intent and year."""
+    return fu.repeat_poisonings(inp.cases(spark, data_dir))
+
+
+def outpatient_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every poisoning case with the patient's psychiatric contacts in the year before."""
+    contacts = tables.read_table(spark, data_dir, tables.CONTACTS)
+    return fu.outpatient_linkage(inp.cases(spark, data_dir), contacts).select(
+        *VISIT_KEY_COLUMNS, "drug_class", "presentation_date", "had_prior_contact", "n_prior_contacts",
+        "days_since_last_contact", "contact_classes")
+
+
+def hospital_discharge_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of poisoning cases that hospital discharge records confirm."""
+    discharges = tables.read_table(spark, data_dir, tables.DISCHARGES)
+    return fu.hospital_discharge_agreement(inp.cases(spark, data_dir), discharges)
+
+
+def psychiatric_service_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Psychotropic prescribing of patients with and without psychiatric contact."""
+    contacts = tables.read_table(spark, data_dir, tables.CONTACTS)
+    return fu.psychiatric_service_use(inp.prepared_dispensings(spark, data_dir), contacts)
+
+
+def new_user_poisoning_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New users of each psychotropic class and how many are poisoned within a year."""
+    return fu.new_user_poisoning_risk(inp.prepared_dispensings(spark, data_dir), inp.cases(spark, data_dir))

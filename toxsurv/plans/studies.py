@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxsurv.functions.cleaning import age_group, month_year, parse_timestamp
+from toxsurv.operators import follow_up as fu
 from toxsurv.operators import linkage as lk
 from toxsurv.operators import profiles as pf
 from toxsurv.operators import trends as tr
@@ -173,6 +174,13 @@ def linkage_study(spark: SparkSession, data_dir: str, out_root: str | None = Non
     return wide.unpivot([], LINKAGE_METRICS, "metric", "value")
 
 
+def concurrent_treatment(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Patients who take two psychotropic classes at once, per year; writes the treatment episodes."""
+    base = run_dir(spark, data_dir, "concurrent_treatment", out_root)
+    episodes = fu.treatment_episodes(inp.prepared_dispensings(spark, data_dir))
+    return fu.concurrent_treatment(_write_and_read(spark, episodes, f"{base}/treatment_episodes"))
+
+
 # ---- flagship trends and quality reports ----------------------------------------------------------------
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 VISITS = "ed_visits"
 DISPENSINGS = "dispensings"
 AREA_LOOKUP = "area_lookup"
+DISCHARGES = "hospital_discharges"
+CONTACTS = "outpatient_contacts"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
