@@ -1,5 +1,6 @@
 """Properties that hold for any input: row counts, bounds, monotonicity and partition independence."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from toxsurv.operators import linkage as lk
