@@ -72,8 +72,7 @@ ICD9_GROUPS = [
     ("Other biologicals", ["979"]),
 ]
 
-# Detailed poisoning classes: (class, ICD-10 prefixes, ICD-9 prefixes) in order. Paracetamol is shadowed by
-# the analgesics row and alcohol lies outside the T36-T50 gate; both are kept as the protocol lists them.
+# Detailed poisoning classes: (class, ICD-10 prefixes, ICD-9 prefixes) in order.
 DETAILED_CLASSES = [
     ("Benzodiazepines", ["T424"], ["9694"]),
     ("Other sedatives/hypnotics", ["T423", "T426", "T427"], ["967"]),
@@ -86,21 +85,19 @@ DETAILED_CLASSES = [
     ("Hallucinogens", ["T408"], []),
     ("Anticonvulsants", ["T420", "T421", "T422", "T425"], ["966"]),
     ("Analgesics (non-opioid)", ["T390", "T391", "T392", "T393", "T394"], ["965"]),
-    ("Paracetamol", ["T391"], []),
-    ("Alcohol (with drugs)", ["T510", "T511"], []),
     ("Cardiovascular drugs", ["T46"], ["972"]),
     ("Antihistamines", ["T450"], []),
     ("Insulin/antidiabetics", ["T383"], []),
 ]
 DETAILED_FALLBACK_CLASS = "Other/unspecified"
 
-# Mental-health classes: (class, ICD-10 prefixes, ICD-9 prefixes) in order. The ICD-9 bipolar codes are
-# shadowed by 296 (Depression); they are kept as the protocol lists them.
+# Mental-health classes: (class, ICD-10 prefixes, ICD-9 prefixes) in order. All ICD-9 codes under 296 count as
+# depression, bipolar disorder included.
 MENTAL_HEALTH_CLASSES = [
     ("Depression", ["F32", "F33", "F341"], ["296", "3004", "311"]),
     ("Anxiety disorders", ["F40", "F41"], ["3000", "3001", "3002", "3003"]),
     ("Adjustment disorders", ["F43"], ["309"]),
-    ("Bipolar disorder", ["F30", "F31"], ["2960", "2961", "2964", "2965", "2966"]),
+    ("Bipolar disorder", ["F30", "F31"], []),
     ("Schizophrenia spectrum", ["F20", "F21", "F22", "F23", "F24", "F25", "F28", "F29"], ["295", "297", "298"]),
     ("Eating disorders", ["F50"], ["3071", "30750", "30751", "30752", "30753", "30754", "30759"]),
     ("Personality disorders", ["F60", "F61"], ["301"]),
