@@ -28,10 +28,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_unreadable(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Leave out documents in no language: those without text or without letters."""
+    """Leave out documents in no language: those without text or without letters, which are ``und`` with a score.
+
+    No other prediction and no low score rejects a document, since short texts and languages without labels score as low
+    as noise does. In a corpus without any labels all readable documents stay.
+    """
     model = language_id.train_language(language_id.training_rows(docs))
-    found = language_id.predict_language(docs, model)("text").getField("lang")
-    return _where(docs, found != language_id.UNDETERMINED)
+    found = language_id.predict_language(docs, model)("text")
+    return _where(docs, (found["lang"] != language_id.UNDETERMINED) | found["score"].isNull())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -194,6 +194,14 @@ def test_classifiers_without_training_rows(spark):
     assert {r[0] for r in docs.select(language_id.predict_language(docs, model)("text").getField("lang")).collect()} == {"und"}
 
 
+def test_readable_documents_stay_without_language_labels(spark):
+    docs = spark.createDataFrame([(1, "a word", None), (2, "12 !", None), (3, None, None), (4, "слово", None)],
+                                 "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.drop_unreadable(spark, docs, "").collect()} == {1, 4}
+    labelled = docs.withColumn("lang", F.when(F.col("doc_id") == 1, "en"))
+    assert {r["doc_id"] for r in corpus_pipeline.drop_unreadable(spark, labelled, "").collect()} == {1, 4}
+
+
 def test_stages_keep_columns_and_one_copy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
     docs = docs.unionByName(docs.limit(5)).unionByName(docs.limit(5).withColumn("doc_id", F.col("doc_id") + 10_000_000))

@@ -99,7 +99,8 @@ def train_language(rows: DataFrame, penalty: float = 1e-3) -> LanguageModel:
 def predict_language(docs: DataFrame, model: LanguageModel) -> Callable[[Column | str], Column]:
     """A column function from text to a struct of ``lang`` and ``score`` (0 to 1).
 
-    A text that is null or has no letters is ``und`` with score 0.
+    A text that is null or has no letters is ``und`` with score 0. A model without languages can't judge the others:
+    they are ``und`` without a score.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
@@ -109,7 +110,11 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> Callable[[Column
         names, scores = [], []
         for start in range(0, len(rows), 500):
             part = rows[start:start + 500]
-            readable = [bool(fitted.languages) and bool(text) and bool(_LETTER.search(text)) for text in part]
+            readable = [bool(text) and bool(_LETTER.search(text)) for text in part]
+            if not fitted.languages:
+                names += [UNDETERMINED] * len(part)
+                scores += [None if ok else 0.0 for ok in readable]
+                continue
             found = fitted.scores(part) if any(readable) else np.zeros((len(part), 1))
             best = found.argmax(1)
             names += [fitted.languages[b] if ok else UNDETERMINED for b, ok in zip(best, readable, strict=True)]
