@@ -117,6 +117,17 @@ def test_neighbours_find_nearly_all(spark):
     assert len(got) == 1500 and len(true & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(true)
 
 
+def test_neighbours_find_all_equal_vectors(spark):
+    rng = np.random.default_rng(7)
+    vectors = rng.standard_normal((900, 16))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[100:700:2] = vectors[100]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = nearest_by_inner_product(df, F.col("vec_id").isin(100, 698), count=40).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in got if r["query_id"] == 100] == list(range(102, 182, 2))
+    assert [r["vec_id"] for r in got if r["query_id"] == 698] == list(range(100, 180, 2))
+
+
 def test_shards_take_rows_only_into_a_new_one(spark):
     docs = spark.createDataFrame([(i, "é" * (i % 5), "x", 0) for i in range(2000)] + [(None, None, "x", 0)] * 2, DOCS)
     rows = shard_documents(docs, [1.0] * 8).collect()

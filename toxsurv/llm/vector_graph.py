@@ -4,6 +4,8 @@ A graph is built in batches: a greedy search from fixed entry points proposes ne
 distance pruning keeps those that no kept neighbour already covers, so that edges lead in different directions. A
 query walks every shard's graph with a beam of candidates, and the best of all shards are merged. Vectors get one more
 component that makes all of a shard equally long, which turns the largest inner product into the smallest distance.
+Equal vectors are one point of the graph, since pruning would leave no edges to most of them; a search that finds the
+point gives all their ids.
 """
 
 from __future__ import annotations
@@ -133,14 +135,25 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "vector": pa.array([v.tobytes() for v in matrix], pa.binary())})
 
 
+def equal_rows(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers with equal rows side by side, and where each run of equal rows starts."""
+    _, first, group = np.unique(points, axis=0, return_index=True, return_inverse=True)
+    leader = first[group.ravel()]
+    order = np.argsort(leader, kind="stable")
+    return order, np.flatnonzero(np.diff(leader[order], prepend=-1))
+
+
 def _index(group: pa.Table) -> pa.Table:
-    """One row that holds a shard: its ids, vectors, graph and entry points."""
+    """One row that holds a shard: its ids and vectors, where each run of equal vectors starts, graph and entry points."""
     group = group.sort_by("id")
     vectors = np.frombuffer(b"".join(group.column("vector").to_pylist()), np.float64).reshape(group.num_rows, -1)
-    graph, entries = build_graph(level_lengths(vectors).astype(np.float32))
+    points = level_lengths(vectors).astype(np.float32)
+    order, starts = equal_rows(points)
+    graph, entries = build_graph(points[order[starts]])
     return pa.table({"shard": group.column("shard").slice(0, 1).cast(pa.int32()),
-                     "ids": pa.array([group.column("id").to_numpy().astype(np.int64).tobytes()], pa.binary()),
-                     "vectors": pa.array([vectors.tobytes()], pa.binary()),
+                     "ids": pa.array([group.column("id").to_numpy().astype(np.int64)[order].tobytes()], pa.binary()),
+                     "vectors": pa.array([vectors[order].tobytes()], pa.binary()),
+                     "starts": pa.array([starts.astype(np.int32).tobytes()], pa.binary()),
                      "graph": pa.array([graph.astype(np.int32).tobytes()], pa.binary()),
                      "entries": pa.array([entries.astype(np.int32).tobytes()], pa.binary())})
 
@@ -155,6 +168,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "queries": pa.array([b"".join(part.column("vector").to_pylist())], pa.binary())})
 
 
+def _best(vectors: np.ndarray, ids: np.ndarray, asked: np.ndarray, rows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``rows`` (-1 for none) of each query's ``count`` largest inner products, and these products."""
+    score = (vectors[np.maximum(rows, 0)] * asked[:, None, :]).sum(2)
+    score[rows < 0] = -np.inf
+    best = np.lexsort((ids[np.maximum(rows, 0)], -score), axis=1)[:, :count]
+    return best, np.take_along_axis(score, best, 1)
+
+
 def _search(count: int, beam: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -162,20 +183,25 @@ def _search(count: int, beam: int):
                 ids, query_ids = np.frombuffer(row["ids"], np.int64), np.frombuffer(row["query_ids"], np.int64)
                 vectors = np.frombuffer(row["vectors"], np.float64).reshape(len(ids), -1)
                 queries = np.frombuffer(row["queries"], np.float64).reshape(len(query_ids), -1)
-                points = level_lengths(vectors).astype(np.float32)
-                graph = np.frombuffer(row["graph"], np.int32).reshape(len(ids), -1)
+                starts = np.frombuffer(row["starts"], np.int32)
+                sizes = np.diff(starts, append=len(ids))
+                turn = np.arange(min(sizes.max(), count + 1))
+                points = level_lengths(vectors).astype(np.float32)[starts]
+                graph = np.frombuffer(row["graph"], np.int32).reshape(len(points), -1)
                 entries = np.frombuffer(row["entries"], np.int32)
                 for start in range(0, len(queries), _BATCH):
                     asked, own = queries[start:start + _BATCH], query_ids[start:start + _BATCH]
                     target = np.hstack([asked, np.zeros((len(asked), 1))])
                     length = np.linalg.norm(target, axis=1, keepdims=True)
                     found, _ = beam_search(points, graph, entries, (target / length).astype(np.float32) * np.float32(
-                        np.sqrt((points[0] ** 2).sum())), min(beam, len(ids)))
-                    score = (vectors[np.maximum(found, 0)] * asked[:, None, :]).sum(2)
-                    score[(found < 0) | (ids[np.maximum(found, 0)] == own[:, None])] = -np.inf
-                    best = np.lexsort((ids[np.maximum(found, 0)], -score), axis=1)[:, :count]
-                    rows = np.arange(len(asked))[:, None]
-                    score, found = score[rows, best], found[rows, best]
+                        np.sqrt((points[0] ** 2).sum())), min(beam, len(points)))
+                    # One more than asked for, as the query itself may be among them.
+                    best, _ = _best(vectors, ids, asked, np.where(found < 0, -1, starts[found]), count + 1)
+                    found = np.take_along_axis(found, best, 1)[:, :, None]
+                    rows = np.where((found >= 0) & (turn < sizes[found]), starts[found] + turn, -1).reshape(len(asked), -1)
+                    rows[ids[rows] == own[:, None]] = -1
+                    best, score = _best(vectors, ids, asked, rows, count)
+                    found = np.take_along_axis(rows, best, 1)
                     good = np.isfinite(score)
                     yield pa.RecordBatch.from_pydict({
                         "query_id": pa.array(np.broadcast_to(own[:, None], good.shape)[good]), "id": pa.array(ids[found[good]]),
@@ -196,7 +222,7 @@ def nearest_by_inner_product(embeddings: DataFrame, is_query, count: int = 20, b
     usable = saved(rows.mapInArrow(_usable, "id long, query boolean, vector binary").dropDuplicates(["id"]))
     shards = max(1, -(-usable.count() // SHARD_ROWS))
     index = saved(usable.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).select("shard", "id", "vector")
-                  .groupBy("shard").applyInArrow(_index, "shard int, ids binary, vectors binary, graph binary, entries binary"))
+                  .groupBy("shard").applyInArrow(_index, "shard int, ids binary, vectors binary, starts binary, graph binary, entries binary"))
     asked = usable.where("query").coalesce(max(1, shards // 4)).mapInArrow(_blocks, "query_ids binary, queries binary")
     asked = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
     found = asked.join(index, "shard").mapInArrow(_search(count, beam), "query_id long, id long, score double")
