@@ -92,6 +92,15 @@ def test_page_text_keeps_the_article_only():
     assert page_text(None) == page_text("") == page_text("<p") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["layout with-sidebar", "page has-header", "sidebar-left", "no-comments"])
+def test_page_text_keeps_wrapped_articles(wrapper):
+    story = "The cat sat in the garden of the house and it was warm for all of them. " * 4
+    beside = f"<div class=sidebar><p>{story}</p></div><div id=comments>{f'<article><p>{story}</p></article>' * 5}</div>"
+    for tag in ("article", "main", "div"):
+        page = f"<body><div class='{wrapper}'><{tag}><p>{story}</p><p>{story}</p></{tag}>{beside}</div></body>"
+        assert page_text(page) == f"{story.strip()}\n{story.strip()}"
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))

@@ -3,7 +3,8 @@
 The markup is cut into text blocks. The first pass classes each block on its own: many links mean boilerplate, long
 text with many stop words means content, and short blocks stay open. In the second pass open blocks take the class of
 the nearest decided neighbours. Elements that never hold an article's text (menus, forms, scripts and so on) are left
-out beforehand, and an ``article`` or ``main`` element counts as decided ground for the open blocks inside it.
+out beforehand, and so are those named like a part beside the article, unless they wrap it. An ``article`` or ``main``
+element counts as decided ground for the open blocks inside it.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -39,6 +41,10 @@ _ASIDE = re.compile(r"""(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner
     newsletter|subscribe|subscription|comments?|commentlist|respond|replies|disqus|sidebar|side-bar|related|recommended|
     share|sharing|social|nav|navbar|navigation|menu|breadcrumbs?|pagination|pager|footer|header|masthead|toolbar|widget|
     search|login|signup|complementary|contentinfo|disclaimer|hidden)(?:$|[\s_-])""", re.I | re.X)
+# Names that say what an element has or lacks, not what it is.
+_STATES = re.compile(r"(?:^|(?<=[\s_-]))(?:with|has|no)[_-]\S*", re.I)
+# Names of the readers' replies, which can be longer than the article.
+_REPLIES = re.compile(r"(?:^|\s)(?:comments?|comment-?list|respond|replies|disqus\w*)(?:$|\s)", re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|[^<]+|<""", re.S)
@@ -54,6 +60,15 @@ class Block:
     in_main: bool
 
 
+@dataclass
+class Part:
+    """Blocks ``start`` to ``end`` of one element: "main", "replies", or "beside" if its names point beside the article."""
+
+    kind: str
+    start: int
+    end: int | None = None
+
+
 @dataclass(frozen=True)
 class Rules:
     """Limits of the first pass: characters of a short and a long block, and the shares of links and stop words."""
@@ -65,12 +80,35 @@ class Rules:
     stop_high: float = 0.2
 
 
+def _article_blocks(blocks: list[Block], parts: list[Part]) -> list[Block]:
+    """Leave out replies and parts beside the article, but no part that holds the longest main element or most text."""
+
+    def without(gone: list[Part]) -> list[bool]:
+        change = [0] * (len(blocks) + 1)
+        for part in gone:
+            change[part.start] += 1
+            change[part.end] -= 1
+        return [depth == 0 for depth in accumulate(change[:-1])]
+
+    replies = [part for part in parts if part.kind == "replies"]
+    sizes = [0, *accumulate(len(block.text) * stays for block, stays in zip(blocks, without(replies), strict=True))]
+
+    def size(part: Part) -> int:
+        return sizes[part.end] - sizes[part.start]
+
+    article = max((part for part in parts if part.kind == "main" and size(part)), key=size, default=None)
+    beside = [part for part in parts if part.kind == "beside" and 2 * size(part) <= sizes[-1]
+              and not (article and part.start <= article.start and article.end <= part.end)]
+    return [block for block, stays in zip(blocks, without(replies + beside), strict=True) if stays]
+
+
 def text_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, without the parts that never belong to an article."""
     blocks: list[Block] = []
     pieces: list[str] = []
     linked = 0
-    stack: list[tuple[str, bool]] = []  # open elements, and whether each opens a part to leave out
+    parts: list[Part] = []
+    stack: list[tuple[str, bool, Part | None]] = []  # open elements, whether each is left out at once, and its part
     skipped = main = anchors = 0
     opened: Counter[str] = Counter()
     pos, size, last_end = 0, len(page), page.rfind(">")
@@ -118,9 +156,15 @@ def text_blocks(page: str) -> list[Block]:
             while name in _CLOSES and stack and stack[-1][0] in _CLOSES[name]:
                 gone.append(stack.pop())
             names = " ".join(filter(None, (part for match in _NAMES.findall(found[3]) for part in match))) if found[3] else ""
-            aside = name in SKIPPED or name not in ("html", "body", *MAIN) and bool(
-                names and _ASIDE.search(names) or found[3] and _HIDDEN.search(found[3]))
-            stack.append((name, aside))
+            names = _STATES.sub("", names)
+            free = name not in ("html", "body", *MAIN)
+            beside = free and bool(names and _ASIDE.search(names))
+            aside = name in SKIPPED or free and bool(found[3] and _HIDDEN.search(found[3])) or beside and name in INLINE
+            part = None
+            if not skipped and not aside and (beside or name in MAIN):
+                part = Part("main" if name in MAIN else "replies" if _REPLIES.search(names) else "beside", len(blocks))
+                parts.append(part)
+            stack.append((name, aside, part))
             opened[name] += 1
             skipped += aside
             main += name in MAIN
@@ -128,13 +172,20 @@ def text_blocks(page: str) -> list[Block]:
             if name in RAW:
                 end = re.compile(rf"</{name}\s*>", re.I).search(page, pos)
                 pos = end.start() if end else size
-        for old, aside in gone:
+        if any(part for _, _, part in gone):
+            close_block()
+        for old, aside, part in gone:
+            if part:
+                part.end = len(blocks)
             opened[old] -= 1
             skipped -= aside
             main -= old in MAIN
             anchors -= old == "a"
     close_block()
-    return blocks
+    for _, _, part in stack:
+        if part:
+            part.end = len(blocks)
+    return _article_blocks(blocks, parts)
 
 
 def first_class(block: Block, rules: Rules) -> str:
