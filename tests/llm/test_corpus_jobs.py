@@ -101,6 +101,12 @@ def test_page_text_keeps_wrapped_articles(wrapper):
         assert page_text(page) == f"{story.strip()}\n{story.strip()}"
 
 
+def test_page_text_keeps_short_paragraphs_with_a_link():
+    story = "The cat sat in the garden of the house and it was warm for all of them. " * 4
+    page = f"<article><p>{story}</p><p>See <a href=/r>the report</a> for details.</p><p><a href=/n>Next page</a></p></article>"
+    assert page_text(page) == f"{story.strip()}\nSee the report for details."
+
+
 def test_embedding_groups_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((40, 16))

@@ -194,7 +194,7 @@ def first_class(block: Block, rules: Rules) -> str:
     if block.link_chars > rules.max_links * len(text):
         return "bad"
     if len(text) < rules.short:
-        return "bad" if block.link_chars else "short"
+        return "short"
     words = text.lower().split()
     stops = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
     if stops >= rules.stop_high:
