@@ -195,6 +195,14 @@ def test_personal_data_spans_and_redaction(spark):
         "😀 <email><email> <ip>.5 300.1.1.1 <phone> or <card>, 4111111111111112")
 
 
+def test_known_values_are_marked_where_patterns_miss_them(spark):
+    """Made-up texts with test card numbers; another number behind a card number hides it from the fixed pattern."""
+    texts = ["pay 4111111111111111 now", "pay 4111111111111111 2031 now", "12 4111 1111 1111 1111 2031", "pay 5500000000000004 2031"]
+    clean = redact(spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], DOCS))
+    assert [r["text"] for r in clean.orderBy("doc_id").collect()] == [
+        "pay <card> now", "pay <card> 2031 now", "12 <card> 2031", "pay 5500000000000004 2031"]
+
+
 def test_repeated_context_reveals_new_identifiers(spark):
     """Made-up texts: after "mail" stand addresses, and once a value of the same form that no fixed pattern takes."""
     cards = ["4111111111111111", "5500000000000004", "4012888888881881", "5105105105105100", "4222222222222220", "6011111111111117"]

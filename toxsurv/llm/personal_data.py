@@ -4,6 +4,7 @@ Fixed patterns find email addresses, IP addresses, card numbers and phone number
 bootstrap: the words around them, together with the form of the value, become lexical patterns. Values and patterns
 form a graph, on which confidence passes back and forth: a pattern is trusted if most of its values are, and a value
 if trusted patterns surround it. Values of identifier-like form that end up with a high confidence are new findings.
+Known values are also found where a fixed pattern misses them, such as a card number with another number behind it.
 """
 
 from __future__ import annotations
@@ -58,6 +59,23 @@ def _valid(kind: Column, value: Column) -> Column:
             .when(kind == "phone", F.length(digits).between(8, 15)).otherwise(False))
 
 
+def _inner_cards(runs: DataFrame) -> DataFrame:
+    """Card numbers written with spaces inside longer runs of numbers, as candidates. ``runs`` holds located matches."""
+    ahead = F.transform(F.sequence(F.lit(1), F.length("value") - 15), lambda at: F.struct(
+        at.alias("at"), F.col("value").substr(at, F.lit(38)).alias("text"),
+        F.when(at > 1, F.col("value").substr(at - 1, F.lit(1))).otherwise(" ").alias("last")))
+    ahead = F.filter(ahead, lambda x: x["last"].isin(" ", "-") & x["text"].rlike("^[0-9]"))
+    cut = F.array(*(F.regexp_extract("ahead.text", rf"^[0-9](?:[\x20-]?[0-9]){{{size - 1}}}(?![0-9])", 0) for size in range(16, 20)))
+    return (runs.where(F.length("value") > 16).withColumn("ahead", F.explode(ahead)).withColumn("value", F.explode(cut))
+            .where(F.col("value").contains(" ")).where(_valid(F.lit("card"), F.col("value")))
+            .withColumn("start", F.col("start") + F.col("ahead.at") - 1).withColumn("end", F.col("start") + F.length("value")).drop("ahead"))
+
+
+def _plain(value: Column) -> Column:
+    """A number without spaces and hyphens; other values as they are."""
+    return F.when(value.rlike(r"^[0-9\x20-]+$"), F.regexp_replace(value, "[^0-9]", "")).otherwise(value)
+
+
 def _located(found: DataFrame) -> DataFrame:
     """Add where each match starts and ends, in characters."""
     so_far = Window.partitionBy(*_KEY, "kind").orderBy("place")
@@ -96,8 +114,9 @@ def _discovered(spans: DataFrame) -> DataFrame:
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Personal data of every document: its key (id, text_hash, text_chars), ``copies`` and ``spans``.
 
-    ``spans`` lists kind, start, end (in characters, end exclusive) and ``found_by`` ("pattern" or "context") in the
-    order of the kinds and of the text. A discovered span never overlaps one that a fixed pattern found. Null texts are
+    ``spans`` lists kind, start, end (in characters, end exclusive) and ``found_by`` in the order of the kinds and of the
+    text: "pattern", "known" for a value that a pattern found elsewhere, or "context" for a discovered one. Only spans
+    found by a pattern may overlap each other; the other two never overlap these. Null texts are
     empty. Equal rows share one result row, which counts them in ``copies``; other columns are not read.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
@@ -108,18 +127,24 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     counts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("text_hash"), F.length(text).alias("text_chars")) \
         .groupBy(*_KEY).agg(F.count("*").alias("copies"))
     located = _located(scanned.where("kind is not null").dropDuplicates([*_KEY, "kind", "place"]))
-    spans = saved(located.withColumn("seed", _valid(F.col("kind"), F.col("value"))).where("seed or kind = 'candidate'"))
-    new = (spans.where("not seed").join(_discovered(spans), "value").withColumn("kind", F.col("new_kind")).drop("new_kind"))
-    both = spans.where("seed").unionByName(new)
-    # A new span must lie between the seeds before and after it.
-    before = Window.partitionBy(*_KEY).orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    judged = saved(located.withColumn("seed", _valid(F.col("kind"), F.col("value"))).where("seed or kind in ('candidate', 'card')"))
+    spans = judged.where("seed or kind = 'candidate'")
+    known = spans.where("seed").groupBy(_plain(F.col("value")).alias("plain")).agg(F.min("kind").alias("new_kind"))
+    others = judged.where("kind = 'candidate'").unionByName(_inner_cards(judged.where("not seed and kind = 'card'")))
+    again = others.withColumn("plain", _plain(F.col("value"))).join(known, "plain").drop("plain").withColumn("found_by", F.lit("known"))
+    fresh = _discovered(spans).join(known.select("plain"), _plain(F.col("value")) == F.col("plain"), "left_anti")
+    new = spans.where("not seed").join(fresh, "value").withColumn("found_by", F.lit("context"))
+    new = again.unionByName(new).withColumn("kind", F.col("new_kind")).drop("new_kind")
+    both = spans.where("seed").withColumn("found_by", F.lit("pattern")).unionByName(new)
+    # A new span must lie between the seeds before and after it; a seed comes before a new span at the same place.
+    before = Window.partitionBy(*_KEY).orderBy("start", "end", F.desc("seed")).rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy(*_KEY).orderBy(F.desc("start"), F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
     both = (both.withColumn("last_end", F.max(F.when(F.col("seed"), F.col("end"))).over(before))
             .withColumn("next_start", F.min(F.when(F.col("seed"), F.col("start"))).over(after))
             .where("seed or (coalesce(last_end, 0) <= start and coalesce(next_start, end) >= end)"))
     order = reduce(lambda c, k: c.when(F.col("kind") == k, KINDS.index(k)), KINDS[1:], F.when(F.col("kind") == KINDS[0], 0))
     listed = both.groupBy(*_KEY).agg(F.sort_array(F.collect_list(F.struct(
-        order.alias("kind_no"), "start", "end", "kind", F.when(F.col("seed"), "pattern").otherwise("context").alias("found_by"))))
+        order.alias("kind_no"), "start", "end", "kind", "found_by")))
         .alias("spans"))
     same = reduce(lambda a, b: a & b, (F.col(f"d.{c}").eqNullSafe(F.col(f"s.{c}")) for c in _KEY))
     empty = F.expr("cast(array() as array<struct<kind_no:int,start:bigint,end:bigint,kind:string,found_by:string>>)")
