@@ -204,11 +204,15 @@ def test_known_values_are_marked_where_patterns_miss_them(spark):
 
 
 def test_repeated_context_reveals_new_identifiers(spark):
-    """Made-up texts: after "mail" stand addresses, and once a value of the same form that no fixed pattern takes."""
+    """Made-up texts: between the words of known values stand one of the same form and one of a new form."""
     cards = ["4111111111111111", "5500000000000004", "4012888888881881", "5105105105105100", "4222222222222220", "6011111111111117"]
     rows = [(i, f"card {c} ok", "x", 0) for i, c in enumerate(cards * 4)] + [(99, "card 4111111111111112 ok", "x", 0)]
-    found = personal_spans(spark.createDataFrame(rows, DOCS)).where("id = 99").first()["spans"]
-    assert [(s["kind"], s["start"], s["end"], s["found_by"]) for s in found] in ([("card", 5, 21, "context")], [])
+    rows += [(100 + i, f"call +1 555 010 {1000 + i} today", "x", 0) for i in range(12)]
+    rows += [(200, "call 0555-010-2000 today", "x", 0), (201, "order 0555-010-2001 shipped", "x", 0)]
+    found = {r["id"]: [(s["kind"], s["start"], s["end"], s["found_by"]) for s in r["spans"]]
+             for r in personal_spans(spark.createDataFrame(rows, DOCS)).collect()}
+    assert found[99] == [("card", 5, 21, "context")]
+    assert found[200] == [("phone", 5, 18, "context")] and found[201] == []
 
 
 def test_classifiers_on_held_out_documents(spark, sf001):

@@ -1,9 +1,9 @@
 """Personal data in texts, with Spark's built-in functions only.
 
 Fixed patterns find email addresses, IP addresses, card numbers and phone numbers. These entities are the seeds of a
-bootstrap: the words around them, together with the form of the value, become lexical patterns. Values and patterns
-form a graph, on which confidence passes back and forth: a pattern is trusted if most of its values are, and a value
-if trusted patterns surround it. Values of identifier-like form that end up with a high confidence are new findings.
+bootstrap: the words around them, alone and together with the form of the value, become lexical patterns. Values and
+patterns form a graph, on which confidence passes back and forth: a pattern is trusted if most of its values are, and a
+value if trusted patterns surround it. Values of identifier-like form that end up with a high confidence are new findings.
 Known values are also found where a fixed pattern misses them, such as a card number with another number behind it.
 """
 
@@ -92,8 +92,10 @@ def _discovered(spans: DataFrame) -> DataFrame:
     form = F.regexp_replace(F.regexp_replace("value", "[0-9]", "9"), "[A-Za-z]+", "a")
     context = F.explode(F.array(F.concat(F.lit("< "), _word(F.col("left"), r"([^\s]+)\s*$")),
                                 F.concat(F.lit("> "), _word(F.col("right"), r"^\s*([^\s]+)"))))
-    edges = saved(spans.select("value", context.alias("words"), F.sha2(form, 256).alias("form"))
-                  .where("length(words) > 2").select("value", F.concat_ws(" ", "words", "form").alias("pattern")).distinct())
+    # The words alone carry confidence to values of other forms; punctuation alone says too little for that.
+    patterns = F.array(F.concat_ws(" ", "words", "form"), F.when(F.col("words").rlike(r"\p{L}"), F.col("words")))
+    edges = saved(spans.select("value", context.alias("words"), F.sha2(form, 256).alias("form")).where("length(words) > 2")
+                  .select("value", "words", F.explode(patterns).alias("pattern")).where("pattern is not null").distinct())
     seeds = saved(spans.where("seed").select("value", "kind").distinct().withColumn("trust", F.lit(1.0)))
     sizes = saved(edges.groupBy("pattern").agg(F.count("*").alias("values")).where(F.col("values") > MIN_SUPPORT))
     useful = saved(edges.join(sizes, "pattern"))
@@ -103,7 +105,10 @@ def _discovered(spans: DataFrame) -> DataFrame:
             (F.sum("trust") / F.first("values")).alias("confidence"), F.count("*").alias("support"))
             .where(F.col("support") >= MIN_SUPPORT).select("pattern", "kind", "confidence"))
         doubt = F.exp(F.sum(F.log(1.0001 - F.col("confidence"))))
-        reached = useful.select("value", "pattern").join(patterns, "pattern").groupBy("value", "kind").agg(
+        # Both patterns of the same words are one piece of evidence.
+        sides = useful.select("value", "words", "pattern").join(patterns, "pattern").groupBy("value", "kind", "words").agg(
+            F.max("confidence").alias("confidence"))
+        reached = sides.groupBy("value", "kind").agg(
             F.greatest(F.lit(0.0), 1 - doubt).alias("trust"))
         trusted = saved(reached.join(seeds.select("value").distinct(), "value", "left_anti").unionByName(
             seeds.select("value", "kind", "trust")))
