@@ -203,6 +203,13 @@ def test_known_values_are_marked_where_patterns_miss_them(spark):
         "pay <card> now", "pay <card> 2031 now", "12 <card> 2031", "pay 5500000000000004 2031"]
 
 
+def test_identifiers_end_before_a_full_stop(spark):
+    """Made-up texts with a test card number."""
+    texts = ["pay 4111111111111111 now", "1 4111111111111111.", "1 4111111111111111-- or"]
+    clean = redact(spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], DOCS))
+    assert [r["text"] for r in clean.orderBy("doc_id").collect()] == ["pay <card> now", "1 <card>.", "1 <card>-- or"]
+
+
 def test_repeated_context_reveals_new_identifiers(spark):
     """Made-up texts: between the words of known values stand one of the same form and one of a new form."""
     cards = ["4111111111111111", "5500000000000004", "4012888888881881", "5105105105105100", "4222222222222220", "6011111111111117"]

@@ -24,9 +24,10 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 KINDS = tuple(PATTERNS)
-# Anything else that looks like an identifier: a run of letters, digits and joining signs with at least five digits.
+# Anything else that looks like an identifier: a run of letters, digits and joining signs with at least five digits. It ends
+# at its last letter or digit, so a full stop behind it is no part of it.
 _SIGNS = r"A-Za-z@._%+/-"
-CANDIDATE = rf"(?<![0-9{_SIGNS}])(?=(?:[{_SIGNS}]*+[0-9]){{5}})[0-9{_SIGNS}]*+(?<=[0-9A-Za-z])"
+CANDIDATE = rf"(?<![0-9{_SIGNS}])(?=(?:[{_SIGNS}]*+[0-9]){{5}})[0-9{_SIGNS}]*(?<=[0-9A-Za-z])"
 ROUNDS = 3
 MIN_SUPPORT = 3  # different seed values that a pattern needs
 MIN_CONFIDENCE = 0.9
