@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from toxsurv.llm import language_id, toxicity
 from toxsurv.llm.bpe import rank_file
+from toxsurv.llm.common import saved
 from toxsurv.llm.jaccard_join import jaccard_groups
 from toxsurv.llm.packing import pack_documents
 from toxsurv.llm.personal_data import redact
@@ -39,14 +40,17 @@ def drop_unreadable(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates: the one with the smallest id, once.
+    """Keep one document of each group of near duplicates: the one with the smallest id.
 
-    Documents without an id can't be named. They stay, unless each of them repeats a document with an id.
+    A document without an id stays only if no other of its group has one. Of several rows that qualify, one stays. Rows
+    that share an id but not their text are different documents.
     """
-    kept = jaccard_groups(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept"))
-    first = docs.join(kept.where("kept is not null"), F.col("doc_id") == F.col("kept"), "left_semi").dropDuplicates(["doc_id"])
-    unnamed = docs.where("doc_id is null").join(kept.where("kept is null").limit(1), F.col("kept").isNull(), "left_semi")
-    return first.unionByName(unnamed)
+    key = f"_{uuid.uuid4().hex}"
+    keyed = saved(docs.withColumn(key, F.monotonically_increasing_id()))
+    groups = jaccard_groups(keyed, id_col=key).join(keyed.select(key, "doc_id"), key)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).getField(key)
+    kept = groups.groupBy("component_id").agg(first.alias(key)).select(key)
+    return keyed.join(kept, key, "left_semi").drop(key)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

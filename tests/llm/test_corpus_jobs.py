@@ -247,6 +247,15 @@ def test_readable_documents_stay_without_language_labels(spark):
     assert {r["doc_id"] for r in corpus_pipeline.drop_unreadable(spark, labelled, "").collect()} == {1, 4}
 
 
+def test_near_duplicates_with_repeated_and_missing_ids(spark):
+    rows = [(1, "first text"), (1, "second text"), (2, "first text"), (None, "third text"), (None, "third text"),
+            (None, "second text"), (None, "fourth text"), (3, "fifth text"), (3, "fifth text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, "first text"), (1, "second text"), (None, "third text"), (None, "fourth text"),
+                                            (3, "fifth text")], key=str)
+
+
 def test_stages_keep_columns_and_one_copy(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet").limit(60)
     docs = docs.unionByName(docs.limit(5)).unionByName(docs.limit(5).withColumn("doc_id", F.col("doc_id") + 10_000_000))
