@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,13 @@ from toxsurv.llm.jaccard_join import jaccard_groups
 from toxsurv.llm.language_id import predict_language, train_language
 from toxsurv.llm.packing import pack_documents
 from toxsurv.llm.personal_data import KINDS, personal_spans
+from toxsurv.llm.phrases import collocations
 from toxsurv.llm.sharding import shard_documents
-from toxsurv.llm.vector_graph import nearest_by_inner_product
+from toxsurv.llm.token_files import read_token_files, word_tokenizer, write_token_files
 from toxsurv.llm.toxicity import toxicity_score, train_toxicity
+from toxsurv.llm.vector_graph import nearest_by_inner_product
+from toxsurv.llm.whitening import whitened_vectors
+from toxsurv.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +108,20 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("id").alias("doc_id"),
         *(count(kind).alias(f"n_{kind}") for kind in KINDS),
         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of two to four words in each language that hold together best."""
+    return collocations(_table(spark, data_dir, "documents"))
+
+
+def token_file_contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents encoded into token files and read back, with a checksum of each one's ids."""
+    folder = f"{checkpoint_dir(spark)}/token-files/{uuid.uuid4().hex}"
+    index = write_token_files(_table(spark, data_dir, "documents"), word_tokenizer(), folder)
+    return read_token_files(index, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings whitened along the eight directions in which they vary most."""
+    return whitened_vectors(_table(spark, data_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -43,15 +43,28 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and start of every word of ``data``; a word also ends at each position in ``edges`` (sorted)."""
-    hashes, begins = [], []
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts in a row, nulls as empty texts, and the offsets where each begins and ends."""
+    texts = pa.array(texts.cast(pa.large_string()).fill_null(""))
+    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
+    body = texts.buffers()[2]
+    data = np.frombuffer(body, dtype=np.uint8)[offsets[0]:offsets[-1]] if body else np.zeros(0, np.uint8)
+    return data, offsets - offsets[0]
+
+
+def word_hashes(data: np.ndarray, edges: np.ndarray,
+                separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, start and end of every word of ``data``; a word also ends at each position in ``edges`` (sorted).
+
+    ``separator`` marks the bytes that are in no word.
+    """
+    hashes, begins, ends = [], [], []
     pos, n = 0, len(data)
     while pos < n:
         size = _CHUNK
         end = min(pos + size, n)
         while end < n:  # end after white space, so that no word is cut
-            last = np.flatnonzero(_SEPARATOR[data[pos:end]])
+            last = np.flatnonzero(separator[data[pos:end]])
             if len(last):
                 end = pos + int(last[-1]) + 1
                 break
@@ -59,7 +72,7 @@ def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
             end = min(pos + size, n)
         part = data[pos:end]
         up, down = _powers(max(_CHUNK, 1 << (len(part) - 1).bit_length()))
-        gap = _SEPARATOR[part]
+        gap = separator[part]
         inner = edges[np.searchsorted(edges, pos, "right"):np.searchsorted(edges, end, "left")] - pos
         opens, closes = np.empty_like(gap), np.empty_like(gap)
         opens[0], opens[1:] = True, gap[:-1]
@@ -69,20 +82,17 @@ def _word_hashes(data: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.nd
         summed = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE[part] * up[:len(part)], dtype=np.uint64)])
         hashes.append(mix((summed[last + 1] - summed[first]) * down[first]))
         begins.append(first + pos)
+        ends.append(last + 1 + pos)
         pos = end
     if not hashes:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(hashes), np.concatenate(begins)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return np.concatenate(hashes), np.concatenate(begins), np.concatenate(ends)
 
 
 def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of each text; nulls and texts without words give empty sets."""
-    texts = pa.array(texts.cast(pa.large_string()).fill_null(""))
-    offsets = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    body = texts.buffers()[2]
-    data = np.frombuffer(body, dtype=np.uint8)[offsets[0]:offsets[-1]] if body else np.zeros(0, np.uint8)
-    offsets = offsets - offsets[0]
-    words, begins = _word_hashes(data, np.unique(offsets))
+    data, offsets = text_bytes(texts)
+    words, begins, _ = word_hashes(data, np.unique(offsets))
     bounds = np.searchsorted(begins, offsets)
     runs = max(0, len(words) - WORDS + 1)
     joined = np.zeros(runs, np.uint64)
