@@ -26,7 +26,7 @@ from toxsurv.llm.shingles import mix, text_bytes, word_hashes
 
 MAX_WORDS = 4
 SLOT_BITS = 26  # bitmaps of 8 MB
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 2_000_000
 RANK_GROUPS = 256
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\v\f\r"]] = True
@@ -49,7 +49,7 @@ def _phrases(part: pa.RecordBatch):
     data, offsets = text_bytes(part.column("text"))
     words, begins, ends = word_hashes(data, np.unique(offsets), _GAP)
     owner = np.searchsorted(offsets, begins, side="right") - 1
-    piece = np.cumsum(_BREAK[data], dtype=np.int64)[begins] + owner if len(words) else owner
+    piece = np.searchsorted(np.flatnonzero(_BREAK[data]), begins) + owner
     language = np.array([_language_hash(x) for x in part.column("lang").to_pylist()], np.uint64)[owner]
     keys, whole, total = [], [], language
     for size in range(1, MAX_WORDS + 1):
