@@ -7,7 +7,8 @@ out frequent, nothing longer was missed. Otherwise the frequent ones join the pr
 they let in, until a pass finds nothing new.
 
 Sets of phrases travel to the tasks as bitmaps of a fixed size. A phrase that shares its place with another is counted
-without need, which costs time but changes no result. A last pass counts the frequent phrases by their text.
+without need, which costs time but changes no result. The text of the frequent
+phrases is read last.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from toxsurv.llm.shingles import mix, text_bytes, word_hashes
 MAX_WORDS = 4
 SLOT_BITS = 26  # bitmaps of 8 MB
 SLICE_BYTES = 2_000_000
+MAX_SEEN = 2_000_000
 RANK_GROUPS = 256
 _BREAK = np.zeros(256, dtype=bool)
 _BREAK[[*b".,;:!?\n\v\f\r"]] = True
@@ -92,25 +94,29 @@ def _count(proposed, before):
 
 
 def _texts(frequent):
-    """Text and number of occurrences of the ``frequent`` phrases; the number of all words goes under a null phrase."""
+    """Text of the ``frequent`` phrases, about once for each task, and the number of words of each language."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, np.uint64)
         for batch in batches:
             for part in text_slices(batch, max_bytes=SLICE_BYTES):
                 data, begins, ends, owner, keys, whole = _phrases(part)
                 lower = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8).tobytes()
                 langs = part.column("lang").to_pylist()
-                per_text = np.bincount(owner, minlength=len(langs))
-                lang, phrase, words, n = list(langs), [None] * len(langs), [0] * len(langs), per_text.tolist()
+                yield pa.RecordBatch.from_pydict({
+                    "key": pa.nulls(len(langs), pa.int64()), "lang": pa.array(langs, pa.string()), "phrase": pa.nulls(len(langs), pa.string()),
+                    "n": pa.array(np.bincount(owner, minlength=len(langs)))})
+                new = []
                 for size, (own, use) in enumerate(zip(keys, whole, strict=True), 1):
                     at = np.flatnonzero(use & _marked(frequent.value, own))
-                    _, first, times = np.unique(own[at], return_index=True, return_counts=True)
-                    at = at[first]
-                    lang += [langs[i] for i in owner[at]]
-                    phrase += [b" ".join(lower[a:b].split()) for a, b in zip(begins[at].tolist(), ends[at + size - 1].tolist(), strict=True)]
-                    words += [size] * len(at)
-                    n += times.tolist()
-                yield pa.RecordBatch.from_pydict({"lang": pa.array(lang, pa.string()), "phrase": pa.array(phrase, pa.binary()).cast(pa.string()),
-                                                  "words": pa.array(words, pa.int32()), "n": pa.array(n, pa.int64())})
+                    key, first = np.unique(own[at], return_index=True)
+                    unseen = ~np.isin(key, seen, assume_unique=True)
+                    key, at = key[unseen], at[first[unseen]]
+                    new.append(key)
+                    text = [b" ".join(lower[a:b].split()) for a, b in zip(begins[at].tolist(), ends[at + size - 1].tolist(), strict=True)]
+                    yield pa.RecordBatch.from_pydict({
+                        "key": pa.array(key.view(np.int64)), "lang": pa.array([langs[i] for i in owner[at]], pa.string()),
+                        "phrase": pa.array(text, pa.binary()).cast(pa.string()), "n": pa.nulls(len(at), pa.int64())})
+                seen = np.concatenate([seen if len(seen) < MAX_SEEN else seen[:0], *new])
     return run
 
 
@@ -139,11 +145,10 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, sample_share: float = 0.
 
     def counted(rows: DataFrame, least: int, proposed=None, before=None) -> DataFrame:
         found = rows.mapInArrow(_count(proposed, before), schema).groupBy("key", "words").agg(F.sum("n").alias("n"))
-        return saved(found.where(F.col("n") >= least).select("key", "words"))
+        return saved(found.where(F.col("n") >= least))
 
     even = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 20)) < int(sample_share * (1 << 20))
-    # Rare phrases may miss the sample; the lower limit there keeps border failures few.
-    known = _bitmap(counted(texts.where(even), max(2, int(0.6 * min_count * sample_share))).where(F.col("words") < MAX_WORDS))
+    known = _bitmap(counted(texts.where(even), max(2, int(min_count * sample_share))).where(F.col("words") < MAX_WORDS))
     before, found = None, []
     while True:
         shared = sc.broadcast(known)
@@ -156,11 +161,22 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, sample_share: float = 0.
             break
         known = grown
     before.destroy()
-    frequent = sc.broadcast(_bitmap(reduce(DataFrame.unionByName, found)))
-    rows = texts.mapInArrow(_texts(frequent), "lang string, phrase string, words int, n long")
-    exact = saved(rows.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= min_count) | (F.col("words") == 0)))
-    frequent.destroy()
-    return exact.where("words > 0"), exact.where("words = 0").select("lang", "n")
+    counts = reduce(DataFrame.unionByName, found)
+    def named(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+        shared = sc.broadcast(_bitmap(wanted))
+        found = saved(rows.mapInArrow(_texts(shared), "key long, lang string, phrase string, n long"))
+        shared.destroy()
+        return found
+
+    def names(found: DataFrame) -> DataFrame:
+        return saved(found.where("key is not null").groupBy("key").agg(F.min("lang").alias("lang"), F.min("phrase").alias("phrase")))
+
+    # The sample holds the text of most phrases, so that few are left to look for in all documents.
+    first = names(named(texts.where(even), counts))
+    rest = named(texts, counts.join(first, "key", "left_anti"))
+    second = names(rest).join(first, "key", "left_anti")
+    totals = rest.where("key is null").groupBy("lang").agg(F.sum("n").alias("n"))
+    return saved(counts.join(first.unionByName(second), "key").select("lang", "phrase", "words", "n")), totals
 
 
 def _first_rows(rows: DataFrame, order: list[Column], limit: int) -> DataFrame:
