@@ -15,7 +15,7 @@ from toxsurv.llm import queries
 from toxsurv.llm.token_files import TokenFile, WordEncoder, addressable_codes, read_token_files, word_tokenizer, write_token_files
 
 ODD_TEXTS = [None, "", " ", "\n\n", "It's  a\ttest of spaces", "Café ́ x", "a\x01b \x01 c", "<|endoftext|> x", "x\x1cy\x85z",
-             "ΣΑΣ ΣΑΣ.", "👩‍👩‍👧 1234 '' 're", "w" * 5000, "long " * 60_000]
+             "ΣΑΣ ΣΑΣ.", "👩‍👩‍👧 1234 '' 're", "w" * 5000, "it's, Isn't! Ünder... İstanbul. ÀÉ?! don'T", "long " * 60_000]
 
 
 def plain_ids(texts):
@@ -40,7 +40,7 @@ def test_any_token_can_be_read_alone(most):
 def test_word_encoder_equals_the_tokenizer():
     encoder = WordEncoder(word_tokenizer())
     for _ in range(2):  # the second time all words are known
-        ids, sizes = encoder.encode(ODD_TEXTS)
+        ids, sizes = encoder.encode(pa.array(ODD_TEXTS))
         assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == plain_ids(ODD_TEXTS)
 
 

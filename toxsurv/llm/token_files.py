@@ -15,11 +15,13 @@ index names those of the attempt that succeeded, so a lost executor leaves stray
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -98,59 +100,76 @@ class TokenFile:
 
 
 class WordEncoder:
-    """Encodes texts with a tokenizer that never joins words across spaces, each different word only once.
+    """Encodes texts with a tokenizer that marks the ends of words and never joins words across spaces.
 
-    Texts are cut at spaces and line breaks. The tokenizer gets new words in one text, parted by a control character
-    that is a token of its own.
+    Texts are cut at spaces and line breaks, and the tokenizer gets each different word only once. It gets many words in
+    one text. Words of plain letters are told apart by their end marks; the others are parted by a control character that
+    is a token of its own.
     """
 
     MARK = "\x01"
-    MAX_WORDS = 1_000_000
+    MAX_WORDS = 500_000
+    AT_ONCE = 200
+    _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?]*)")  # one word, and one more if signs follow
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        mark = self._plain(self.MARK)
-        if len(mark) != 1:
-            raise ValueError("the tokenizer must have a token for each control character")
+        mark = self._plain([self.MARK])
+        suffix = self._tokenizer.model.end_of_word_suffix
+        if len(mark) != 1 or not suffix:
+            raise ValueError("the tokenizer must mark the ends of words and have a token for each control character")
         self._mark = mark[0]
+        self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
+        self._ends[[i for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
         self._forget()
 
-    def _plain(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    def _plain(self, texts: list[str]) -> np.ndarray:
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in found)])
+
+    def _joined(self, words: list[str], between: str) -> np.ndarray:
+        """Ids of the words with ``between`` after each."""
+        return self._plain([between.join([*words[i:i + self.AT_ONCE], ""]) for i in range(0, len(words), self.AT_ONCE)])
 
     def _forget(self) -> None:
         self._numbers: dict[str, int] = {}
-        self._ids, self._sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if self.MARK not in w]
-        odd = [w for w in words if self.MARK in w]
-        ids = self._plain(f" {self.MARK} ".join([*plain, ""])) if plain else np.zeros(0, np.uint32)
-        marks = np.flatnonzero(ids == self._mark)
-        rest = [self._plain(w) for w in odd]
-        self._ids += [np.delete(ids, marks), *rest]
-        self._sizes += [np.diff(marks, prepend=-1) - 1, np.array([len(x) for x in rest], np.int64)]
-        for word in [*plain, *odd]:
-            self._numbers[word] = len(self._numbers)
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        plain, ends, marked, odd = [], [], [], []
+        for word in words:
+            if found := self._PLAIN.fullmatch(word):
+                plain.append(word)
+                ends.append(2 if found[1] else 1)
+            else:
+                (odd if self.MARK in word else marked).append(word)
+        ids = self._joined(plain, " ")
+        bounds = np.flatnonzero(self._ends[ids])[np.cumsum(ends, dtype=np.int64) - 1] + 1
+        parted = self._joined(marked, f" {self.MARK} ")
+        marks = np.flatnonzero(parted == self._mark)
+        rest = [self._plain([word]) for word in odd]
+        self._ids = np.concatenate([self._ids, ids, np.delete(parted, marks), *rest])
+        self._sizes = np.concatenate([self._sizes, np.diff(bounds, prepend=0), np.diff(marks, prepend=-1) - 1,
+                                      np.array([len(x) for x in rest], np.int64)])
+        self._numbers.update(zip([*plain, *marked, *odd], range(len(self._numbers), len(self._sizes))))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has; null is the empty text."""
-        rows = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        rows = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "), " ")
+        words = rows.flatten().dictionary_encode()
+        different = words.dictionary.to_pylist()
         if len(self._numbers) > self.MAX_WORDS:
             self._forget()
-        new = list({word: None for row in rows for word in row if word not in self._numbers})
-        if new:
+        if new := [word for word in different if word not in self._numbers]:
             self._learn(new)
-            self._ids, self._sizes = [np.concatenate(self._ids)], [np.concatenate(self._sizes)]
-        numbers = np.array([self._numbers[word] for row in rows for word in row], np.int64)
-        sizes, ids = self._sizes[0], self._ids[0]
-        taken = sizes[numbers]
+        numbers = np.array([self._numbers[word] for word in different], np.int64)[words.indices.to_numpy()]
+        taken = self._sizes[numbers]
         ends = np.cumsum(taken)
-        begins = (np.cumsum(sizes) - sizes)[numbers]
-        out = ids[np.repeat(begins - (ends - taken), taken) + np.arange(ends[-1] if len(ends) else 0)]
-        last = np.cumsum([len(row) for row in rows]) - 1
-        return out, np.diff(ends[last], prepend=0) if len(rows) else np.zeros(0, np.int64)
+        begins = (np.cumsum(self._sizes) - self._sizes)[numbers]
+        ids = self._ids[np.repeat(begins - (ends - taken), taken) + np.arange(ends[-1] if len(ends) else 0)]
+        last = np.cumsum(rows.value_lengths().to_numpy()) - 1
+        return ids, np.diff(ends[last], prepend=0)
 
 
 def _folder(uri: str) -> tuple[FileSystem, str]:
@@ -177,7 +196,7 @@ def _write(path: str, folder: str, end_id: int):
                 if held >= FILE_TOKENS or not waiting:
                     close()
                     held, name = 0, f"{part:06d}-{uuid.uuid4().hex}.tok"
-                ids, sizes = encoder.encode(rows.column("text").to_pylist())
+                ids, sizes = encoder.encode(rows.column("text"))
                 ids = np.insert(ids, np.cumsum(sizes), np.uint32(end_id))
                 sizes = sizes + 1
                 ends = np.cumsum(sizes)
