@@ -41,6 +41,12 @@ def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4_
         start = end
 
 
+def short_runs(texts: pa.Array) -> Iterator[list[str | None]]:
+    """The texts of a column in runs small enough for work that needs many times their size in memory."""
+    for part in text_slices(pa.record_batch([texts], names=["text"]), max_bytes=250_000, max_rows=100):
+        yield part.column("text").to_pylist()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected ``edges`` (a, b) with the smallest node it can reach: (node, root).
 

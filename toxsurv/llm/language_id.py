@@ -7,7 +7,6 @@ described by its kernel values with them, which batched matrix products give for
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,13 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxsurv.llm.char_grams import SLOT_BITS, char_grams
+from toxsurv.llm.common import saved, short_runs
 
 SIZES = (1, 2, 3)
 ROWS_PER_LANGUAGE = 400
+MAX_TRAINING_ROWS = 80_000
 LANDMARKS = 160
-MAX_LANGUAGES = 200
+COLUMNS_AT_ONCE = 16_384
 UNDETERMINED = "und"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -42,35 +42,45 @@ class LanguageModel:
 
 
 def _presence(texts: list[str | None], columns: np.ndarray, width: int) -> np.ndarray:
-    out = np.zeros((len(texts), width), np.float32)
+    out = np.zeros((len(texts), width), np.uint8)
     for owner, slot in char_grams(texts, SIZES, columns >= 0):
         out[owner, columns[slot]] = 1
     return out
 
 
+def _readable(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    norm = np.sqrt(np.maximum(a.sum(1), 1))[:, None] * np.sqrt(np.maximum(b.sum(1), 1))[None, :]
-    return (a @ b.T) / norm
+    size_a, size_b = (np.maximum(x.sum(1, dtype=np.int64), 1) for x in (a, b))
+    shared = np.zeros((len(a), len(b)), np.float32)
+    for at in range(0, a.shape[1], COLUMNS_AT_ONCE):
+        shared += a[:, at:at + COLUMNS_AT_ONCE].astype(np.float32) @ b[:, at:at + COLUMNS_AT_ONCE].astype(np.float32).T
+    return shared / (np.sqrt(size_a)[:, None] * np.sqrt(size_b)[None, :])
 
 
-def training_rows(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE) -> DataFrame:
-    """About ``per_language`` documents (text, lang) of each language, chosen by a hash of their id."""
+def training_rows(docs: DataFrame, per_language: int = ROWS_PER_LANGUAGE, max_rows: int = MAX_TRAINING_ROWS) -> DataFrame:
+    """About ``per_language`` documents (text, lang) of each language, chosen by a hash of their id.
+
+    With many languages each gets an equal share of ``max_rows``; rare languages keep all their documents.
+    """
     known = docs.where("lang is not null and text is not null").select("doc_id", "text", "lang")
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES)
-    rate = F.least(F.lit(1.0), F.lit(1.0 * per_language) / F.col("count"))
+    counts = saved(known.groupBy("lang").count())
+    share = min(per_language, max_rows / max(1, counts.count()))
     even = F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1_000_000)) / 1_000_000
-    return known.join(F.broadcast(counts), "lang").where(even < rate).select("text", "lang")
+    return known.join(counts, "lang").where(even < share / F.col("count")).select("text", "lang")
 
 
 def train_language(rows: DataFrame, penalty: float = 1e-3) -> LanguageModel:
     """Fit the classifier on the bounded table ``rows`` (text, lang). Without rows every text is undetermined."""
-    sample = rows.limit(ROWS_PER_LANGUAGE * MAX_LANGUAGES).toPandas()
-    sample = sample[sample["text"].map(lambda text: bool(_LETTER.search(text))).astype(bool)]
+    sample = rows.toPandas()
+    sample = sample[sample["text"].map(_readable).astype(bool)]
     sample = sample.sort_values(["lang", "text"], kind="stable").reset_index(drop=True)
     languages = sorted(sample["lang"].unique())
     columns = np.full(1 << SLOT_BITS, -1)
     if not languages:
-        return LanguageModel([], columns, np.zeros((0, 0), np.float32), np.zeros((0, 0)), np.zeros(0))
+        return LanguageModel([], columns, np.zeros((0, 0), np.uint8), np.zeros((0, 0)), np.zeros(0))
     texts = sample["text"].tolist()
     # Landmarks: the same number for each language, spread over its texts.
     share = max(2, LANDMARKS // len(languages))
@@ -80,8 +90,7 @@ def train_language(rows: DataFrame, penalty: float = 1e-3) -> LanguageModel:
     held = np.unique(np.concatenate([slot for _, slot in char_grams(marks, SIZES)]))
     columns[held] = np.arange(len(held))
     landmarks = _presence(marks, columns, len(held))
-    among = np.concatenate([_kernel(_presence(texts[i:i + 500], columns, len(held)), landmarks)
-                            for i in range(0, len(texts), 500)])
+    among = np.concatenate([_kernel(_presence(part, columns, len(held)), landmarks) for part in short_runs(pa.array(texts))])
     # Nyström: map kernel values to coordinates whose products approximate the kernel of all pairs.
     values, vectors = np.linalg.eigh(_kernel(landmarks, landmarks).astype(float))
     good = values > 1e-6 * values.max()
@@ -100,17 +109,15 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> Callable[[Column
     """A column function from text to a struct of ``lang`` and ``score`` (0 to 1).
 
     A text that is null or has no letters is ``und`` with score 0. A model without languages can't judge the others:
-    they are ``und`` without a score.
+    they are ``und`` without a score. Each row is judged on its own, so repeated rows get equal results.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:
-        fitted, rows = shared.value, texts.to_pylist()
-        names, scores = [], []
-        for start in range(0, len(rows), 500):
-            part = rows[start:start + 500]
-            readable = [bool(text) and bool(_LETTER.search(text)) for text in part]
+        fitted, names, scores = shared.value, [], []
+        for part in short_runs(texts):
+            readable = [*map(_readable, part)]
             if not fitted.languages:
                 names += [UNDETERMINED] * len(part)
                 scores += [None if ok else 0.0 for ok in readable]

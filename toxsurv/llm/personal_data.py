@@ -9,6 +9,7 @@ Known values are also found where a fixed pattern misses them, such as a card nu
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,13 +35,18 @@ MIN_CONFIDENCE = 0.9
 _KEY = ["id", "text_hash", "text_chars"]
 
 
+def _spaced(text: Column) -> Column:
+    """``text`` with spaces for other white space and none at its ends."""
+    return F.trim(F.translate(text, "\t\n\v\f\r", "     "))
+
+
 def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """Every match with the characters since the match before it and the text at its sides."""
+    """Every match with the characters since the match before it and the whole words at its sides."""
     pieces, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     zipped = F.arrays_zip(pieces.alias("piece"), F.slice(pieces, 2, F.greatest(F.size(found), F.lit(1))).alias("next"), found.alias("value"))
     rows = F.transform(zipped, lambda x, i: F.struct(
         F.lit(kind).alias("kind"), i.alias("place"), F.length(x["piece"]).alias("gap"), x["value"].alias("value"),
-        F.right(x["piece"], F.lit(40)).alias("left"), F.left(x["next"], F.lit(40)).alias("right")))
+        F.substring_index(_spaced(x["piece"]), " ", -1).alias("left"), F.substring_index(_spaced(x["next"]), " ", 1).alias("right")))
     none = F.expr("cast(array() as array<struct<kind:string,place:int,gap:int,value:string,left:string,right:string>>)")
     return F.when(text.rlike(pattern), F.filter(rows, lambda x: x["value"].isNotNull())).otherwise(none)
 
@@ -160,11 +166,13 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle brackets; all rows and columns stay."""
-    found = saved(personal_spans(docs, id_col, text_col).where(F.size("spans") > 0).select(*(F.col(c).alias(f"_{c}") for c in _KEY), F.array_sort(
-        F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans")))
-    text = F.col(text_col)
-    same = docs[id_col].eqNullSafe(found["_id"]) & (F.xxhash64(docs[text_col]) == found["_text_hash"]) & (
-        F.length(docs[text_col]) == found["_text_chars"])
+    key = {c: f"_{uuid.uuid4().hex}" for c in [*_KEY, "spans"]}  # no column of docs has such a name
+    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+    found = personal_spans(docs, id_col, text_col).where(F.size("spans") > 0)
+    found = saved(found.select(*(F.col(c).alias(key[c]) for c in _KEY), ordered.alias(key["spans"])))
+    text = F.col(f"`{text_col}`")
+    same = docs[f"`{id_col}`"].eqNullSafe(found[key["id"]]) & (F.xxhash64(docs[f"`{text_col}`"]) == found[key["text_hash"]]) & (
+        F.length(docs[f"`{text_col}`"]) == found[key["text_chars"]])
 
     def step(done: Column, span: Column) -> Column:
         between = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
@@ -172,6 +180,6 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
             .otherwise(F.struct(span["end"].alias("at"), F.concat(done["out"], between, F.lit("<"), span["kind"], F.lit(">")).alias("out")))
 
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("_spans", start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
-    joined = docs.join(found, same, "left").withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(clean))
+    clean = F.aggregate(key["spans"], start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
+    joined = docs.join(found, same, "left").withColumn(text_col, F.when(F.col(key["spans"]).isNull(), text).otherwise(clean))
     return joined.select(*(F.col(f"`{c}`") for c in docs.columns))

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toxsurv.llm.char_grams import SLOT_BITS, char_grams
+from toxsurv.llm.common import short_runs
 
 SIZES = (3, 4, 5)
 MAX_TRAINING_ROWS = 8000
@@ -95,13 +96,14 @@ def train_toxicity(rows: DataFrame, steps: int = 300, penalty: float = 1.0) -> T
 
 
 def toxicity_score(docs: DataFrame, model: ToxicityModel) -> Callable[[Column | str], Column]:
-    """A column function from text to its score from 0 to 1; null and empty texts get the score of no evidence."""
+    """A column function from text to its score from 0 to 1; null and empty texts get the score of no evidence.
+
+    Each row is scored on its own, so repeated rows get equal scores.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        rows = texts.to_pylist()
-        return pa.array(np.concatenate([shared.value.score(rows[i:i + 500]) for i in range(0, len(rows), 500)]
-                                       or [np.zeros(0)]))
+        return pa.array(np.concatenate([np.zeros(0), *map(shared.value.score, short_runs(texts))]))
 
     return score
