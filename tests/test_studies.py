@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from toxsurv.functions.cleaning import month_year, parse_timestamp
 from toxsurv.plans import studies as st
+from toxsurv.sources.published import published
 from toxsurv.sources.tables import read_dispensings, read_visits
 
 
@@ -30,11 +31,17 @@ def test_staged_dispensings_hold_exactly_their_input(spark, sf001, scratch_dir):
     assert first.count() == 300
 
 
-def test_visit_load_rerun_replaces(spark, sf001, scratch_dir):
-    out = os.path.join(scratch_dir, "out_visits")
-    first = st.visit_load(spark, sf001, out).count()
-    second = st.visit_load(spark, sf001, out).count()
-    assert first == second == read_visits(spark, sf001).count()
+def test_rerun_replaces_what_readers_see(spark, sf001, scratch_dir):
+    """Made-up input folder whose visits change between two loads."""
+    out, folder = os.path.join(scratch_dir, "out_visits"), f"{scratch_dir}/changing"
+    rows = read_visits(spark, sf001)
+    rows.limit(50).write.parquet(f"{folder}/ed_visits.parquet")
+    first = st.visit_load(spark, folder, out)
+    rows.limit(20).write.mode("overwrite").parquet(f"{folder}/ed_visits.parquet")
+    second = st.visit_load(spark, folder, out)
+    table = published(spark, st.visits_table(spark, folder, out))
+    assert (first.count(), second.count(), table.count()) == (50, 20, 20)
+    assert table.columns == st.PROCESSED_VISIT_COLUMNS
 
 
 def test_dispensing_load_rerun_leaves_no_duplicates(spark, sf001, scratch_dir):
@@ -42,14 +49,21 @@ def test_dispensing_load_rerun_leaves_no_duplicates(spark, sf001, scratch_dir):
     n = read_dispensings(spark, sf001).count()
     assert st.dispensing_load(spark, sf001, out).count() == n
     staged = st.dispensing_load(spark, sf001, out)
-    assert staged.count() == n
-    base = last_run(spark, sf001, "dispensing_load", out)
-    years = {p for p in os.listdir(f"{base}/dispensings_by_year") if p.startswith("year=")}
-    assert "year=2017" in years
-    monthly = spark.read.parquet(f"{base}/monthly_prescription_counts")
+    table = st.dispensings_table(spark, sf001, out)
+    assert staged.count() == n == published(spark, table).count()
+    monthly = published(spark, f"{table}_monthly")
     assert monthly.agg(F.sum("n_prescriptions")).collect()[0][0] == n
 
 
+def test_loads_of_empty_tables(spark, sf001, scratch_dir):
+    out, folder = os.path.join(scratch_dir, "out_empty"), f"{scratch_dir}/empty"
+    read_visits(spark, sf001).limit(0).write.parquet(f"{folder}/ed_visits.parquet")
+    read_dispensings(spark, sf001).limit(0).write.parquet(f"{folder}/dispensings.parquet")
+    assert st.visit_load(spark, folder, out).count() == 0
+    assert st.dispensing_load(spark, folder, out).count() == 0
+    assert st.dispensing_revisions(spark, folder, out).count() == 0
+
+
 def test_quality_reports_quarantine_rows(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "out_quality")
     report = {r["check"]: r["n_rows"] for r in st.visit_quality_report(spark, sf001, out).collect()}

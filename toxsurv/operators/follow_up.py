@@ -42,6 +42,55 @@ def repeat_poisonings(cases: DataFrame, within_months: int = 12, last_year: int
                       (F.col("year") < last_year).alias("is_complete"))
 
 
+def time_to_next_poisoning(cases: DataFrame, first_year: int = 2017, last_year: int = LAST_STUDY_YEAR) -> DataFrame:
+    """Share of poisoned patients who stay free of another poisoning, by months since the first (Kaplan-Meier curves).
+
+    A patient is followed from the month of the first poisoning to the next month with one, or else to the end of the study,
+    and then no longer counts as at risk. The curves are apart for each intent of the first month; ``All`` holds everyone.
+    ``std_error`` is Greenwood's, null once nobody is left.
+    """
+    dated = cases.filter(is_patient("patient_id") & F.year("presentation_date").between(first_year, last_year))
+    months = dated.groupBy("patient_id", _month_index("presentation_date").alias("_m")).agg(
+        F.collect_set(F.coalesce("intent", F.lit(NO_INTENT))).alias("_intents"))
+    # At most one entry for each month of the study.
+    patients = months.groupBy("patient_id").agg(F.array_sort(F.collect_list(F.struct("_m", "_intents"))).alias("_seen"))
+    first, following = F.col("_seen")[0], F.try_element_at("_seen", F.lit(2))["_m"]
+    rows = patients.select(F.explode(F.array_append(first["_intents"], F.lit("All"))).alias("intent"),
+                           (F.coalesce(following, F.lit(12 * last_year + 12)) - first["_m"]).alias("months"), following.isNotNull().alias("_event"))
+    ends = rows.groupBy("intent", "months").agg(F.count("*").alias("_n"), F.count_if("_event").alias("_events"))
+    every = ends.groupBy("intent").agg(F.max("months").alias("_last")).filter("_last > 0").select(
+        "intent", F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("months"))
+    curve = every.join(ends, ["intent", "months"], "left").fillna(0, ["_n", "_events"])
+    later = Window.partitionBy("intent").orderBy(F.desc("months"))
+    so_far = Window.partitionBy("intent").orderBy("months")
+    curve = curve.withColumn("n_at_risk", F.sum("_n").over(later)).withColumn("n_events", F.col("_events"))
+    curve = curve.withColumn("survival", F.product(1 - F.col("n_events") / F.col("n_at_risk")).over(so_far))
+    spread = F.sum(F.try_divide(F.col("n_events"), F.col("n_at_risk") * (F.col("n_at_risk") - F.col("n_events")))).over(so_far)
+    return curve.select("intent", "months", "n_at_risk", "n_events", "survival",
+                        F.when(F.col("survival") > 0, F.col("survival") * F.sqrt(spread)).alias("std_error"))
+
+
+def missed_poisonings(cases: DataFrame, discharges: DataFrame) -> DataFrame:
+    """Patients admitted with a poisoning per year, with an estimate of those that neither source shows.
+
+    Emergency visits and hospital stays each name some of the patients. How many they share tells how many both miss, if
+    they find patients independently (Chapman's capture-recapture estimate).
+    """
+    visits = cases.filter(is_patient("patient_id") & is_admitted()).select("patient_id", "year", F.lit(True).alias("_ed"), F.lit(False).alias("_stay"))
+    stays = discharges.filter(is_patient("patient_id")).select(
+        "patient_id", F.year(parse_timestamp("admission_date")).alias("year"),
+        icd.clean_code("diagnosis_code_primary").alias("_c1"), icd.clean_code("diagnosis_code_secondary").alias("_c2"))
+    stays = stays.filter(icd.is_poisoning("_c1") | icd.is_poisoning("_c2")).select("patient_id", "year", F.lit(False).alias("_ed"), F.lit(True).alias("_stay"))
+    patients = visits.unionByName(stays).filter(F.col("year").isNotNull()).groupBy("year", "patient_id").agg(
+        F.bool_or("_ed").alias("_ed"), F.bool_or("_stay").alias("_stay"))
+    agg = patients.groupBy(F.col("year").cast("int").alias("year")).agg(
+        F.count_if("_ed").alias("n_ed"), F.count_if("_stay").alias("n_hospital"), F.count_if(F.col("_ed") & F.col("_stay")).alias("n_both"))
+    e, h, b = (F.col(c).cast("double") for c in ("n_ed", "n_hospital", "n_both"))
+    estimated = (e + 1) * (h + 1) / (b + 1) - 1
+    return agg.select("*", estimated.alias("n_estimated"), F.greatest(estimated - (e + h - b), F.lit(0.0)).alias("n_missed"),
+                      F.sqrt((e + 1) * (h + 1) * (e - b) * (h - b) / ((b + 1) * (b + 1) * (b + 2))).alias("std_error"))
+
+
 def outpatient_linkage(cases: DataFrame, contacts: DataFrame, lookback_days: int = 365) -> DataFrame:
     """Every case row with the patient's outpatient psychiatric contacts in the ``lookback_days`` before it.
 

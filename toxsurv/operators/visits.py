@@ -133,13 +133,15 @@ def case_cohort(visits: DataFrame, code_col: str = "diagnosis_code_primary", mon
     }).drop(CLEAN_PRIMARY, MONTH_TEXT)
 
 
-def add_residence_type(visits: DataFrame, urban_flags: DataFrame, residence_col: str = "residence",
+def add_residence_type(visits: DataFrame, urban_flags: DataFrame | None, residence_col: str = "residence",
                        out_col: str = "residence_type", default: str = "Unknown") -> DataFrame:
     """``Urban`` or ``Rural`` by the municipality of residence; null, empty or unknown names get the default.
 
     A left lookup join on the trimmed, lower-cased name keeps every visit row. Spark picks the kind of join by
-    the lookup's size.
+    the lookup's size. Without a lookup every row gets the default.
     """
+    if urban_flags is None:
+        return visits.withColumn(out_col, F.lit(default))
     flags = urban_flags.select("municipality_key", "is_urban")
     keyed = visits.withColumn("_mkey", municipality_key(residence_col))
     joined = keyed.join(flags, keyed["_mkey"] == flags["municipality_key"], "left")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from toxsurv.operators import dispensings as dp
@@ -18,18 +19,26 @@ def enriched_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return vs.enrich_visits(visits(spark, data_dir))
 
 
-def urban_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_area_lookup(tables.read_area_lookup_table(spark, data_dir))
+def urban_flags(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The urban flag of each municipality; none if the folder has no lookup, which is optional."""
+    try:
+        return read_area_lookup(tables.read_area_lookup_table(spark, data_dir))
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
-def stratified_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+def with_strata(visits: DataFrame, flags: DataFrame | None) -> DataFrame:
     """Enriched visits with the stratum columns: sex, age group, residence type (and facility as given)."""
-    df = vs.enrich_visits(visits(spark, data_dir))
-    df = vs.add_age_group(df)
-    df = vs.add_residence_type(df, urban_flags(spark, data_dir))
+    df = vs.add_residence_type(vs.add_age_group(vs.enrich_visits(visits)), flags)
     return df.withColumn("sex", vs.sex_stratum("sex_registry"))
 
 
+def stratified_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return with_strata(visits(spark, data_dir), urban_flags(spark, data_dir))
+
+
 def cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return vs.case_cohort(visits(spark, data_dir))
 

@@ -13,7 +13,7 @@ import re
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
 
-def _fragments() -> dict[str, str]:
+def fragments() -> dict[str, str]:
     out = {}
     for f in os.listdir(SQL_DIR):
         if f.startswith("_") and f.endswith(".cte"):
@@ -22,14 +22,14 @@ def _fragments() -> dict[str, str]:
     return out
 
 
-def expand(sql: str, fragments: dict[str, str]) -> str:
+def expand(sql: str, parts: dict[str, str]) -> str:
     for _ in range(4):
-        sql = re.sub(r"@(\w+)@", lambda m: fragments[m.group(1)], sql)
+        sql = re.sub(r"@(\w+)@", lambda m: parts[m.group(1)], sql)
     return sql
 
 
 def oracle_queries() -> dict[str, str]:
-    frags = _fragments()
+    frags = fragments()
     out = {}
     for f in sorted(os.listdir(SQL_DIR)):
         if f.endswith(".sql"):

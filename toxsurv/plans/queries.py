@@ -13,6 +13,7 @@ from toxsurv.operators import dispensings as dp
 from toxsurv.operators import follow_up as fu
 from toxsurv.operators import linkage as lk
 from toxsurv.operators import profiles as pf
+from toxsurv.operators import treatment as tm
 from toxsurv.operators import trends as tr
 from toxsurv.operators import utilisation as ut
 from toxsurv.operators import visits as vs
@@ -405,3 +406,36 @@ def psychiatric_service_use(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_user_poisoning_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """New users of each psychotropic class and how many are poisoned within a year."""
     return fu.new_user_poisoning_risk(inp.prepared_dispensings(spark, data_dir), inp.cases(spark, data_dir))
+
+
+def time_to_next_poisoning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long poisoned patients stay free of another poisoning, by intent of the first."""
+    return fu.time_to_next_poisoning(inp.cases(spark, data_dir))
+
+
+def missed_poisonings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients admitted with a poisoning whom neither emergency nor hospital coding shows, per year."""
+    return fu.missed_poisonings(inp.cases(spark, data_dir), tables.read_table(spark, data_dir, tables.DISCHARGES))
+
+
+# ---- treatment and poisoning ----------------------------------------------------------------------------
+
+
+def treatment_gaps_before_poisoning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisoned patients who had run out of a psychotropic class or stopped it, by class and year."""
+    return tm.treatment_gaps(inp.cases(spark, data_dir), inp.prepared_dispensings(spark, data_dir))
+
+
+def poisoning_risk_on_treatment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisoning rates on and off treatment with each psychotropic class, within patients."""
+    return tm.poisoning_risk_on_treatment(inp.cases(spark, data_dir), inp.prepared_dispensings(spark, data_dir))
+
+
+def poisoning_drug_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poisonings with a drug class the patient had been dispensed, and those without."""
+    return tm.drug_source(inp.cases(spark, data_dir), inp.prepared_dispensings(spark, data_dir))
+
+
+def treatment_paths_to_poisoning(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders in which patients came to psychotropic classes before their first poisoning."""
+    return tm.treatment_paths(inp.cases(spark, data_dir), inp.prepared_dispensings(spark, data_dir))

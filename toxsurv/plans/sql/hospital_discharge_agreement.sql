@@ -1,25 +1,4 @@
-WITH @visit_labels@,
-h AS (
-  SELECT row_number() OVER () AS hid, patient_id,
-    CASE WHEN regexp_matches(trim(admission_date), '^[0-9]{4}(/[0-9]{1,2}/[0-9]{1,2}( [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2})?|-[0-9]{2}-[0-9]{2})$')
-         THEN TRY_CAST(replace(trim(admission_date), '/', '-') AS TIMESTAMP) END AS t,
-    unnest([diagnosis_code_primary, diagnosis_code_secondary]) AS code
-  FROM hospital_discharges
-  WHERE patient_id <> 'MB-0000000000000000000000000000000000000000000000000000000000000000'
-),
-h_code AS (SELECT patient_id, year(t) * 12 + month(t) AS m, upper(replace(replace(code, '.', ''), ' ', '')) AS c FROM h WHERE t IS NOT NULL),
-h_class AS (
-  SELECT patient_id, m, CASE
-    WHEN regexp_matches(c, '^T(3[6-9]|4[0-9]|50)') AND NOT (length(c) >= 6 AND regexp_matches(c, '^[^X]*X[56]')) THEN
-      CASE WHEN starts_with(c, 'T424') THEN 'benzodiazepine' WHEN starts_with(c, 'T426') THEN 'sedative_hypnotic'
-        WHEN starts_with(c, 'T40') THEN 'opioid' WHEN regexp_matches(c, '^T43[0-2]') THEN 'antidepressant'
-        WHEN starts_with(c, 'T436') THEN 'stimulant' WHEN starts_with(c, 'T43') THEN 'other_psychotropic' ELSE 'other' END
-    WHEN regexp_matches(c, '^9[67][0-9]') THEN
-      CASE WHEN starts_with(c, '9694') THEN 'benzodiazepine' WHEN regexp_matches(c, '^965[01]') THEN 'opioid'
-        WHEN regexp_matches(c, '^(9697|970)') THEN 'stimulant' WHEN starts_with(c, '9690') THEN 'antidepressant'
-        WHEN starts_with(c, '967') THEN 'sedative_hypnotic' ELSE 'other' END END AS cls
-  FROM h_code
-),
+WITH @visit_labels@, @discharge_codes@,
 m AS (
   SELECT v._rid, v.basic_class, v.is_admitted, count(h.m) > 0 AS recorded, count(h.cls) > 0 AS confirmed,
     count_if(h.cls = v.basic_class) > 0 AS same_class

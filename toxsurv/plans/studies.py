@@ -1,9 +1,10 @@
 """End-to-end studies that write their tables and return the headline table.
 
 Outputs go under ``<output root>/<dataset>/<study>/`` where the output root is ``spark.toxsurv.output.dir`` (or a
-folder under ``spark.checkpoint.dir``) and ``<dataset>`` tells input folders apart by their whole path. Every run
-writes to a folder of its own, so earlier results stay readable and never mix with new ones; each study then
-reads back what it wrote, which cuts the lineage before the small result tables are derived.
+folder under ``spark.checkpoint.dir``) and ``<dataset>`` tells input folders apart by their whole path. The loads
+publish the processed tables there, so that readers always see one whole version of each. Every run of a study writes
+its results to a folder of its own, so earlier results stay readable and never mix with new ones; each study then reads
+back what it wrote, which cuts the lineage before the small result tables are derived.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ import os
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from toxsurv.functions.cleaning import age_group, month_year, parse_timestamp
+from toxsurv.functions.cleaning import age_group, month_year, parse_timestamp, safe_pct
+from toxsurv.operators import dispensings as dp
 from toxsurv.operators import follow_up as fu
 from toxsurv.operators import linkage as lk
 from toxsurv.operators import profiles as pf
@@ -27,8 +29,9 @@ from toxsurv.plans import inputs as inp
 from toxsurv.plans import queries as q
 from toxsurv.session import output_dir
 from toxsurv.sources import tables
-from toxsurv.sources.extracts import VISIT_COLUMNS
-from toxsurv.sources.staging import read_staged, write_partitioned, write_table
+from toxsurv.sources.extracts import VISIT_COLUMNS, read_dispensing_csvs, read_visit_csv
+from toxsurv.sources.published import publish
+from toxsurv.sources.staging import read_staged, write_table
 
 
 def study_dir(spark: SparkSession, data_dir: str, study: str, out_root: str | None = None) -> str:
@@ -67,10 +70,19 @@ def processed_visits(visits: DataFrame) -> DataFrame:
     return labelled.withColumn("age_group", age_group("age_years")).select(*PROCESSED_VISIT_COLUMNS)
 
 
+def visits_table(spark: SparkSession, data_dir: str, out_root: str | None = None) -> str:
+    """Where the processed visits of a data folder are published."""
+    return study_dir(spark, data_dir, "processed/ed_visits", out_root)
+
+
+def dispensings_table(spark: SparkSession, data_dir: str, out_root: str | None = None) -> str:
+    """Where the processed dispensings of a data folder are published, by year."""
+    return study_dir(spark, data_dir, "processed/dispensings", out_root)
+
+
 def visit_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Load raw visits, label them and write the processed visit table."""
-    path = run_dir(spark, data_dir, "visit_load", out_root) + "/ed_visits_processed"
-    return _write_and_read(spark, processed_visits(tables.read_visits(spark, data_dir)), path)
+    """Load raw visits, label them and publish the processed visit table; a rerun replaces it."""
+    return publish(processed_visits(tables.read_visits(spark, data_dir)), visits_table(spark, data_dir, out_root))
 
 
 STAGED_DISPENSING_COLUMNS = [
@@ -81,20 +93,81 @@ STAGED_DISPENSING_COLUMNS = [
 ]
 
 
+def processed_dispensings(dispensings: DataFrame) -> DataFrame:
+    """Dispensings of all extracts with parsed dates and doses, month parts, class flags and dispensing delay."""
+    return dp.enrich_dispensings(dispensings).select(*STAGED_DISPENSING_COLUMNS)
+
+
 def dispensing_load(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Stack all extracts, parse and label, and stage the table partitioned by dispensing year.
+    """Stack all extracts, parse and label, and publish the table partitioned by dispensing year; a rerun replaces it.
 
-    Monthly counts are written from the staged table.
+    Monthly counts are published beside it, from what was written.
     """
-    base = run_dir(spark, data_dir, "dispensing_load", out_root)
-    enriched = inp.enriched_dispensings(spark, data_dir).select(*STAGED_DISPENSING_COLUMNS)
-    write_partitioned(enriched, f"{base}/dispensings_by_year", ["year"])
-    staged = read_staged(spark, f"{base}/dispensings_by_year").select(
-        *[F.col(c).cast("int").alias(c) if c == "year" else F.col(c) for c in STAGED_DISPENSING_COLUMNS])
-    write_table(ut.monthly_prescription_counts(staged), f"{base}/monthly_prescription_counts")
+    table = dispensings_table(spark, data_dir, out_root)
+    staged = publish(processed_dispensings(tables.read_dispensings(spark, data_dir)), table, ["year"])
+    publish(ut.monthly_prescription_counts(staged), f"{table}_monthly")
     return staged
 
 
+FIRST_EXTRACT = "pharma_synthetic.csv"
+
+
+def dispensing_revisions(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Publish the processed dispensings anew with each extract file, and report how each one revises earlier years.
+
+    Extracts arrive in the order of their names, ``FIRST_EXTRACT`` before all others. Each is a delivery of its own in the
+    published table, so delivering a file again replaces its rows. One row for each extract and year it adds rows to.
+    """
+    table = study_dir(spark, data_dir, "processed/dispensings_by_delivery", out_root)
+    raw = tables.read_dispensings(spark, data_dir)
+    names = sorted((row[0] for row in raw.select("extract_file").distinct().collect()), key=lambda name: (name != FIRST_EXTRACT, name))
+    current = processed_dispensings(raw.limit(0))
+    for name in names:
+        current = publish(processed_dispensings(raw.filter(F.col("extract_file") == name)), table, ["year"], delivery=name)
+    place = F.array_position(F.array(*map(F.lit, names)).cast("array<string>"), F.col("extract_file")).cast("int")
+    added = current.groupBy("extract_file", "year").agg(F.count("*").alias("n_added"), F.sum("ddd").alias("_ddd")).withColumn("delivery", place)
+    so_far = Window.partitionBy("year").orderBy("delivery")
+    rows = added.withColumn("n_published", F.sum("n_added").over(so_far)).withColumn("total_ddd", F.coalesce(F.sum("_ddd").over(so_far), F.lit(0.0)))
+    return rows.select("extract_file", "year", "delivery", "n_added", "n_published", "total_ddd",
+                       safe_pct("n_added", F.nullif(F.col("n_published") - F.col("n_added"), F.lit(0))).alias("pct_added"))
+
+
+YEARLY_COUNTS = ["n_visits", "n_cases", "n_linked", "n_dispensings", "n_psychotropic"]
+
+
+def yearly_account(visits: DataFrame, linked: DataFrame, dispensings: DataFrame) -> DataFrame:
+    """What arrived per year: processed visits, cases and linked cases, dispensings, and doses; null for unreadable dates."""
+    per_visit = visits.groupBy("year").agg(F.count("*").alias("n_visits"), F.count_if("is_intoxication").alias("n_cases"))
+    per_case = linked.groupBy("year").agg(F.count_if("had_prior_rx").alias("n_linked"))
+    per_rx = dispensings.groupBy("year").agg(
+        F.count("*").alias("n_dispensings"), F.count_if("is_psychotropic").alias("n_psychotropic"), F.sum("ddd").alias("total_ddd"))
+    both = per_visit.unionByName(per_case, allowMissingColumns=True).unionByName(per_rx, allowMissingColumns=True)
+    return both.groupBy(F.col("year").cast("int").alias("year")).agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in YEARLY_COUNTS],
+        F.coalesce(F.sum("total_ddd"), F.lit(0.0)).alias("total_ddd"))
+
+
+def extracts_to_study(spark: SparkSession, visit_files: list[str], dispensing_files: list[str], out_dir: str,
+                      lookup: DataFrame | None = None, n_years: int = 3) -> DataFrame:
+    """From CSV extracts to the study's results: publishes both processed tables, then all results drawn from them.
+
+    ``visit_files`` and ``dispensing_files`` are CSV files, or folders of that name with the parts of a large extract.
+    ``lookup`` holds an urban flag for each municipality; without it every residence type is ``Unknown``. The tables appear
+    under ``out_dir``: ``ed_visits``, ``dispensings`` (by year), ``case_linkage``, ``poisoning_trends``,
+    ``mental_health_trends``, ``stratified_trends`` and ``yearly_account``, which is also the result: one row per year.
+    A rerun replaces them; until a table is whole, readers see the one before.
+    """
+    visits = publish(processed_visits(read_visit_csv(spark, visit_files)), f"{out_dir}/ed_visits")
+    dispensings = publish(processed_dispensings(read_dispensing_csvs(spark, dispensing_files)), f"{out_dir}/dispensings", ["year"])
+    linked = lk.link_prior_dispensings(vs.case_cohort(visits), dispensings)
+    linked = publish(linked.select("year", *q.LINK_COLUMNS), f"{out_dir}/case_linkage")
+    strata = inp.with_strata(visits, lookup)
+    publish(tr.poisoning_trends(strata, n_years), f"{out_dir}/poisoning_trends")
+    publish(tr.mental_health_trends(strata, n_years), f"{out_dir}/mental_health_trends")
+    publish(tr.stratified_trends(tr.stratum_year_counts(strata, inp.STRATUM_DIMENSIONS)), f"{out_dir}/stratified_trends")
+    return publish(yearly_account(visits, linked, dispensings), f"{out_dir}/yearly_account")
+
+
 # ---- trends ---------------------------------------------------------------------------------------------
 
 TREND_STUDY_COLUMNS = ["analysis", "scope", "class", "total_cases", "mean_cases", "mean_yoy_growth", "cagr", "rank"]
@@ -154,18 +227,20 @@ def linkage_study(spark: SparkSession, data_dir: str, out_root: str | None = Non
                   lookback_days: int = 365) -> DataFrame:
     """Link cases to prior-year dispensings and report the linkage metrics as (metric, value) rows.
 
-    Writes the per-case linkage table, the annual DDD summary, user types and their distribution.
+    Loads the dispensings first, so that all results come from the processed table. Writes the per-case linkage table,
+    the annual DDD summary, user types and their distribution.
     """
     base = run_dir(spark, data_dir, "linkage_study", out_root)
     cases = inp.cases(spark, data_dir)
-    linked = lk.link_prior_dispensings(cases, inp.parsed_dispensings(spark, data_dir), lookback_days)
+    staged = dispensing_load(spark, data_dir, out_root)
+    linked = lk.link_prior_dispensings(cases, staged, lookback_days)
     linked = _write_and_read(spark, linked.select(*q.LINK_COLUMNS), f"{base}/case_linkage")
-    prepared = inp.prepared_dispensings(spark, data_dir)
+    prepared = dp.prepare_dispensings(staged, parsed=True)
     write_table(ut.annual_ddd_summary(prepared), f"{base}/annual_ddd_summary")
     types = _write_and_read(spark, ut.user_types(prepared), f"{base}/user_types")
     write_table(ut.user_type_distribution(types), f"{base}/user_type_distribution")
     summary = lk.linkage_summary(linked)
-    overlap = lk.patient_overlap(cases, inp.dispensings(spark, data_dir))
+    overlap = lk.patient_overlap(cases, staged)
     both = summary.select(F.struct(*summary.columns).alias("s")).unionByName(
         overlap.select(F.struct(*overlap.columns).alias("o")), allowMissingColumns=True
     ).agg(F.first("s", ignorenulls=True).alias("s"), F.first("o", ignorenulls=True).alias("o"))

@@ -90,15 +90,16 @@ def _int_from_text(c: str):
 
 
 def _read_csv(spark: SparkSession, path: str | list[str], sep: str, encoding: str) -> DataFrame:
-    """Text columns of CSV files whose quoted values may hold doubled quotes and line breaks.
+    """Text columns of CSV files whose quoted values may hold doubled quotes and line breaks; empty text is null.
 
     Spark can't split such files, so an extract is read once and then kept as a table.
     """
-    return spark.read.csv(path, header=True, sep=sep, encoding=encoding, inferSchema=False, quote='"', escape='"',
-                          multiLine=True)
+    raw = spark.read.csv(path, header=True, sep=sep, encoding=encoding, inferSchema=False, quote='"', escape='"',
+                         multiLine=True)
+    return raw.withColumns({c: F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")) for c in raw.columns})
 
 
-def read_visit_csv(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
+def read_visit_csv(spark: SparkSession, path: str | list[str], sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
     """Visit extract: standard names, missing markers as null, integer ages and counts."""
     raw = _read_csv(spark, path, sep, encoding)
     df = standardise_columns(raw, VISIT_HEADERS)
@@ -124,7 +125,8 @@ def _dispensing_layout(spark: SparkSession, paths: list[str], sep: str, encoding
             cols.append(_int_from_text(name).alias(name))
         else:
             cols.append(F.col(name).alias(name))
-    file_name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1)
+    # An extract is a file, or a folder of that name with the parts of a large one.
+    file_name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.csv|[^/]+$)(?:/[^/]*)?$", 1)
     return df.select(*cols, file_name.alias("extract_file"))
 
 
