@@ -14,14 +14,24 @@ from pyspark.sql import functions as F
 from toxsurv.session import checkpoint_dir
 
 
-def saved(df: DataFrame) -> DataFrame:
+ARROW_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def saved(df: DataFrame, arrow_rows: int | None = None) -> DataFrame:
     """``df`` computed once and kept as a table in the shared checkpoint folder, so a lost executor loses none of it.
 
-    Unlike a checkpoint, the table tells Spark its true size, which later joins are planned by.
+    Unlike a checkpoint, the table tells Spark its true size, which later joins are planned by. ``arrow_rows`` limits the
+    rows that travel to Python at a time while it is computed, to save memory with long texts.
     """
-    folder = f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    spark, folder = df.sparkSession, f"{checkpoint_dir(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    usual = spark.conf.get(ARROW_ROWS)
+    try:
+        if arrow_rows:
+            spark.conf.set(ARROW_ROWS, arrow_rows)
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(ARROW_ROWS, usual)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = 4_000_000,

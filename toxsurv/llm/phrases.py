@@ -28,6 +28,7 @@ from toxsurv.llm.shingles import mix, text_bytes, word_hashes
 MAX_WORDS = 4
 SLOT_BITS = 26  # bitmaps of 8 MB
 SLICE_BYTES = 2_000_000
+ARROW_ROWS = 1000
 MAX_SEEN = 2_000_000
 RANK_GROUPS = 256
 _BREAK = np.zeros(256, dtype=bool)
@@ -145,7 +146,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, sample_share: float = 0.
 
     def counted(rows: DataFrame, least: int, proposed=None, before=None) -> DataFrame:
         found = rows.mapInArrow(_count(proposed, before), schema).groupBy("key", "words").agg(F.sum("n").alias("n"))
-        return saved(found.where(F.col("n") >= least))
+        return saved(found.where(F.col("n") >= least), ARROW_ROWS)
 
     even = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(1 << 20)) < int(sample_share * (1 << 20))
     known = _bitmap(counted(texts.where(even), max(2, int(min_count * sample_share))).where(F.col("words") < MAX_WORDS))
@@ -164,7 +165,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 30, sample_share: float = 0.
     counts = reduce(DataFrame.unionByName, found)
     def named(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         shared = sc.broadcast(_bitmap(wanted))
-        found = saved(rows.mapInArrow(_texts(shared), "key long, lang string, phrase string, n long"))
+        found = saved(rows.mapInArrow(_texts(shared), "key long, lang string, phrase string, n long"), ARROW_ROWS)
         shared.destroy()
         return found
 
