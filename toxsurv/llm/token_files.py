@@ -32,7 +32,9 @@ from toxsurv.llm.common import saved, text_slices
 
 MAGIC = b"TOKDAC01"
 RANK_STEP = 512
-FILE_TOKENS = 8_000_000
+FILE_TOKENS = 2_000_000
+SLICE_BYTES = 1_000_000
+ARROW_ROWS = 1000
 READ_TOKENS = 1_000_000
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.int64)
 
@@ -108,7 +110,7 @@ class WordEncoder:
     """
 
     MARK = "\x01"
-    MAX_WORDS = 500_000
+    MAX_WORDS = 400_000
     AT_ONCE = 200
     _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?]*)")  # one word, and one more if signs follow
 
@@ -125,7 +127,7 @@ class WordEncoder:
         self._forget()
 
     def _plain(self, texts: list[str]) -> np.ndarray:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        found = (x for i in range(0, len(texts), 10) for x in self._tokenizer.encode_batch_fast(texts[i:i + 10], add_special_tokens=False))
         return np.concatenate([np.zeros(0, np.uint32), *(np.array(x.ids, np.uint32) for x in found)])
 
     def _joined(self, words: list[str], between: str) -> np.ndarray:
@@ -192,7 +194,7 @@ def _write(path: str, folder: str, end_id: int):
                 waiting.clear()
 
         for batch in batches:
-            for rows in text_slices(batch):
+            for rows in text_slices(batch, max_bytes=SLICE_BYTES):
                 if held >= FILE_TOKENS or not waiting:
                     close()
                     held, name = 0, f"{part:06d}-{uuid.uuid4().hex}.tok"
@@ -224,7 +226,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str, end_id: int
     kind = texts.schema["row_id"].dataType.simpleString()
     ordered = texts.repartitionByRange("row_id", "turn").sortWithinPartitions("row_id", "turn").select("row_id", "text")
     index = saved(ordered.mapInArrow(_write(tokenizer, folder, end_id),
-                                     f"row_id {kind}, part int, before long, n_tokens long, file string, place long"))
+                                     f"row_id {kind}, part int, before long, n_tokens long, file string, place long"), ARROW_ROWS)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each partition, so the single ordered sum and the broadcast stay small at any size of the corpus.
     places = (index.groupBy("part").agg(F.sum("n_tokens").alias("total"))
