@@ -110,7 +110,7 @@ class WordEncoder:
     """
 
     MARK = "\x01"
-    MAX_WORDS = 400_000
+    MAX_WORDS = 500_000
     AT_ONCE = 200
     _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?]*)")  # one word, and one more if signs follow
 
