@@ -327,16 +327,21 @@ def case_comorbidity(enriched: DataFrame) -> DataFrame:
         "mental_health_class", F.col("year").cast("int").alias("year"), "n_cases")
 
 
+def monthly_cases(enriched: DataFrame, class_col: str = "drug_class") -> DataFrame:
+    """Poisoning cases ``n`` per class and month ``m``, zero-filled from the first to the last month with any case."""
+    kept = enriched.filter(F.col("is_intoxication") & F.col("year").isNotNull() & F.col("month").isNotNull()
+                           & F.col(class_col).isNotNull())
+    counts = kept.groupBy(class_col, F.make_date("year", "month", F.lit(1)).alias("m")).agg(
+        F.count(F.lit(1)).alias("n"))
+    return month_fill(counts, [class_col], "m", "n")
+
+
 def interrupted_trend(enriched: DataFrame, break_month: str = BREAK_MONTH, class_col: str = "drug_class") -> DataFrame:
     """Segmented least squares of monthly cases per class before and from the break month.
 
     Months run from the first to the last month with any case, zero-filled per class, t = 0, 1, ...
     """
-    kept = enriched.filter(F.col("is_intoxication") & F.col("year").isNotNull() & F.col("month").isNotNull()
-                           & F.col(class_col).isNotNull())
-    counts = kept.groupBy(class_col, F.make_date("year", "month", F.lit(1)).alias("m")).agg(
-        F.count(F.lit(1)).alias("n"))
-    filled = month_fill(counts, [class_col], "m", "n")
+    filled = monthly_cases(enriched, class_col)
     brk = F.to_date(F.lit(break_month))
     filled = filled.withColumns({
         "t": F.months_between("m", "_first").cast("int").cast("double"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from toxsurv.operators import breaks as br
 from toxsurv.operators import dispensings as dp
 from toxsurv.operators import follow_up as fu
 from toxsurv.operators import linkage as lk
@@ -131,6 +132,16 @@ def interrupted_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.interrupted_trend(inp.enriched_visits(spark, data_dir))
 
 
+def trend_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which the trend of each poisoning class changed."""
+    return br.trend_breaks(inp.enriched_visits(spark, data_dir))
+
+
+def interruption_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How certain the change in poisonings at March 2020 is, per class."""
+    return br.interruption_effects(inp.enriched_visits(spark, data_dir))
+
+
 def top_volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.top_volume_series(tr.annual_counts(inp.enriched_visits(spark, data_dir)))
 

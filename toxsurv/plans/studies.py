@@ -13,6 +13,7 @@ import hashlib
 import os
 import time
 import uuid
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from toxsurv.functions.cleaning import age_group, month_year, parse_timestamp, s
 from toxsurv.operators import dispensings as dp
 from toxsurv.operators import follow_up as fu
 from toxsurv.operators import linkage as lk
+from toxsurv.operators import matching as mt
 from toxsurv.operators import profiles as pf
 from toxsurv.operators import trends as tr
 from toxsurv.operators import utilisation as ut
@@ -249,6 +251,15 @@ def linkage_study(spark: SparkSession, data_dir: str, out_root: str | None = Non
     return wide.unpivot([], LINKAGE_METRICS, "metric", "value")
 
 
+def matched_case_control(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Poisoned patients beside never-poisoned controls, with the earlier treatment of both; writes the odds ratios."""
+    base, turns = run_dir(spark, data_dir, "matched_case_control", out_root), count()
+    matched = mt.match_controls(inp.visits(spark, data_dir), lambda df: _write_and_read(spark, df, f"{base}/matching/{next(turns)}"))
+    treated = _write_and_read(spark, mt.with_earlier_treatment(matched, inp.prepared_dispensings(spark, data_dir)), f"{base}/pairs")
+    write_table(mt.matched_odds_ratios(treated), f"{base}/odds_ratios")
+    return treated
+
+
 def concurrent_treatment(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Patients who take two psychotropic classes at once, per year; writes the treatment episodes."""
     base = run_dir(spark, data_dir, "concurrent_treatment", out_root)
