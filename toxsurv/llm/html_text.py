@@ -34,6 +34,10 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em fon
 ruby s samp small span strike strong sub sup time tt u var wbr br img""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(("article", "main"))
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+SENTENCE_ENDS = (".", "!", "?", "…", "。", "！", "？", "؟", "۔", "।")
+# Characters that say as much as a few letters.
+_WIDE = re.compile("[\u1100-\u11ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 # Elements whose text a browser doesn't parse as markup.
 RAW = frozenset(("script", "style", "noscript", "textarea", "iframe", "template"))
 # Words in class, id or role that name parts beside the article.
@@ -58,6 +62,7 @@ class Block:
     text: str
     link_chars: int
     in_main: bool
+    heading: bool = False
 
 
 @dataclass
@@ -117,7 +122,7 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, linked, main > 0))
+            blocks.append(Block(text, linked, main > 0, any(opened[name] for name in HEADINGS)))
         pieces.clear()
         linked = 0
 
@@ -188,25 +193,37 @@ def text_blocks(page: str) -> list[Block]:
     return _article_blocks(blocks, parts)
 
 
-def first_class(block: Block, rules: Rules) -> str:
-    """Class of a block by itself: good, bad, near (probably good) or short (open)."""
-    text = block.text
-    if block.link_chars > rules.max_links * len(text):
+def _stop_share(blocks: list[Block]) -> float:
+    words = [word for block in blocks for word in block.text.lower().split()]
+    return sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / max(1, len(words))
+
+
+def first_class(block: Block, rules: Rules, known: bool = True) -> str:
+    """Class of a block by itself: good, bad, near (probably good) or short (open).
+
+    Stop words only count in a language whose stop words are ``known``; else the length of the text decides.
+    """
+    if block.link_chars > rules.max_links * len(block.text):
         return "bad"
-    if len(text) < rules.short:
+    length = len(block.text) + 2 * len(_WIDE.findall(block.text))
+    if length < rules.short:
         return "short"
-    words = text.lower().split()
-    stops = sum(word.strip(".,;:!?") in STOP_WORDS for word in words) / len(words)
+    stops = _stop_share([block]) if known else 1.0
     if stops >= rules.stop_high:
-        return "good" if len(text) > rules.long else "near"
+        return "good" if length > rules.long else "near"
     if stops >= rules.stop_low:
         return "near"
     return "short" if block.in_main else "bad"
 
 
 def main_blocks(blocks: list[Block], rules: Rules) -> list[Block]:
-    """Keep the content blocks: open ones inherit the class of the nearest decided neighbours."""
-    classes = [first_class(block, rules) for block in blocks]
+    """Keep the content blocks: open ones inherit the class of the nearest decided neighbours.
+
+    The ends of the page decide nothing. A heading stays if content follows it, and a short sentence if content is on one
+    side of it.
+    """
+    known = _stop_share([b for b in blocks if b.link_chars <= rules.max_links * len(b.text)]) >= rules.stop_high
+    classes = [first_class(block, rules, known) for block in blocks]
     if any(block.in_main for block in blocks):  # the page names its main part, so all else is beside it
         classes = [c if b.in_main else "bad" for c, b in zip(classes, blocks, strict=True)]
 
@@ -215,7 +232,7 @@ def main_blocks(blocks: list[Block], rules: Rules) -> list[Block]:
         last, inside = None, None
         for i in order:
             if blocks[i].in_main != inside:  # neighbours count within the same part of the page
-                last, inside = ("good" if blocks[i].in_main else "bad"), blocks[i].in_main
+                last, inside = ("good" if blocks[i].in_main else None), blocks[i].in_main
             out[i] = last
             if classes[i] in ("good", "bad"):
                 last = classes[i]
@@ -224,15 +241,18 @@ def main_blocks(blocks: list[Block], rules: Rules) -> list[Block]:
     before, after = decided(range(len(blocks))), decided(range(len(blocks) - 1, -1, -1))
     kept = []
     for block, own, left, right in zip(blocks, classes, before, after, strict=True):
-        near = {left, right}
-        if own == "good" or own in ("near", "short") and near == {"good"} or own == "near" and "good" in near \
-                or own in ("near", "short") and block.in_main and "good" in near:
+        near = {left, right} - {None}
+        if own == "good" or own != "bad" and (near <= {"good"} or "good" in near and (own == "near" or block.in_main or block.text.endswith(SENTENCE_ENDS))
+                                              or block.heading and right == "good"):
             kept.append(block)
     return kept
 
 
 def page_text(page: str | None, rules: Rules = Rules()) -> str:
-    """Main text of a page, its blocks joined by line feeds; empty for null, an empty page or one without content."""
+    """Main text of a page, its blocks joined by line feeds; empty for null, an empty page or one without content.
+
+    Pages of any length are read whole.
+    """
     return "\n".join(block.text for block in main_blocks(text_blocks(page), rules)) if page else ""
 
 
