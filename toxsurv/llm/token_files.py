@@ -18,6 +18,7 @@ import os
 import re
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -110,7 +111,7 @@ class WordEncoder:
     """
 
     MARK = "\x01"
-    MAX_WORDS = 500_000
+    MAX_WORDS = 400_000
     AT_ONCE = 200
     _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?]*)")  # one word, and one more if signs follow
 
@@ -174,6 +175,12 @@ class WordEncoder:
         return ids, np.diff(ends[last], prepend=0)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(path: str) -> WordEncoder:
+    """One encoder for all tasks of a process, so that later ones know the words of earlier ones."""
+    return WordEncoder(path)
+
+
 def _folder(uri: str) -> tuple[FileSystem, str]:
     """File system and path of a folder named as Hadoop or Python names it."""
     if uri.startswith("file:/") and not uri.startswith("file://"):
@@ -183,7 +190,7 @@ def _folder(uri: str) -> tuple[FileSystem, str]:
 
 def _write(path: str, folder: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, (system, base) = WordEncoder(path), _folder(folder)
+        encoder, (system, base) = word_encoder(path), _folder(folder)
         system.create_dir(base, recursive=True)
         part, before, held, name, waiting = TaskContext.get().partitionId(), 0, 0, "", []
 
