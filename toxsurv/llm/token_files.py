@@ -16,9 +16,11 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +36,8 @@ from toxsurv.llm.common import saved, text_slices
 MAGIC = b"TOKDAC01"
 RANK_STEP = 512
 FILE_TOKENS = 2_000_000
-SLICE_BYTES = 1_000_000
-ARROW_ROWS = 1000
+SLICE_BYTES = 4_000_000
+ARROW_ROWS = 4000
 READ_TOKENS = 1_000_000
 _ONES = np.array([bin(b).count("1") for b in range(256)], np.int64)
 
@@ -105,15 +107,15 @@ class TokenFile:
 class WordEncoder:
     """Encodes texts with a tokenizer that marks the ends of words and never joins words across spaces.
 
-    Texts are cut at spaces and line breaks, and the tokenizer gets each different word only once. It gets many words in
-    one text. Words of plain letters are told apart by their end marks; the others are parted by a control character that
-    is a token of its own.
+    Texts are cut at spaces, at line breaks and between a plain letter and the sign behind it, and the tokenizer gets each
+    different word only once. It gets many words in one text. Words of plain letters are told apart by their end marks;
+    the others are parted by a control character that is a token of its own.
     """
 
     MARK = "\x01"
     MAX_WORDS = 400_000
     AT_ONCE = 200
-    _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+([.,;:!?]*)")  # one word, and one more if signs follow
+    _PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
@@ -123,6 +125,12 @@ class WordEncoder:
         if len(mark) != 1 or not suffix:
             raise ValueError("the tokenizer must mark the ends of words and have a token for each control character")
         self._mark = mark[0]
+        letters = string.ascii_lowercase
+        self._ignores_case = np.array_equal(self._plain([letters]), self._plain([letters.upper()]))
+        # Where the steps before the model leave small letters as they are, the model can have such words at once.
+        steps, self._model = self._tokenizer, self._tokenizer.model
+        self._leaves_letters = (steps.normalizer.normalize_str(letters) == letters
+                                and [piece for piece, _ in steps.pre_tokenizer.pre_tokenize_str(letters)] == [letters])
         self._ends = np.zeros(self._tokenizer.get_vocab_size(), bool)
         self._ends[[i for token, i in self._tokenizer.get_vocab(with_added_tokens=False).items() if token.endswith(suffix)]] = True
         self._forget()
@@ -140,26 +148,30 @@ class WordEncoder:
         self._ids, self._sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        plain, ends, marked, odd = [], [], [], []
+        small, plain, marked, odd = [], [], [], []
         for word in words:
-            if found := self._PLAIN.fullmatch(word):
-                plain.append(word)
-                ends.append(2 if found[1] else 1)
+            if self._leaves_letters and word.isascii() and word.isalpha() and word.islower():
+                small.append(word)
             else:
-                (odd if self.MARK in word else marked).append(word)
+                (plain if self._PLAIN.fullmatch(word) else odd if self.MARK in word else marked).append(word)
+        direct = [[token.id for token in self._model.tokenize(word)] for word in small]
         ids = self._joined(plain, " ")
-        bounds = np.flatnonzero(self._ends[ids])[np.cumsum(ends, dtype=np.int64) - 1] + 1
+        bounds = np.flatnonzero(self._ends[ids]) + 1
         parted = self._joined(marked, f" {self.MARK} ")
         marks = np.flatnonzero(parted == self._mark)
         rest = [self._plain([word]) for word in odd]
-        self._ids = np.concatenate([self._ids, ids, np.delete(parted, marks), *rest])
-        self._sizes = np.concatenate([self._sizes, np.diff(bounds, prepend=0), np.diff(marks, prepend=-1) - 1,
+        self._ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(direct), np.uint32), ids, np.delete(parted, marks), *rest])
+        self._sizes = np.concatenate([self._sizes, np.fromiter(map(len, direct), np.int64), np.diff(bounds, prepend=0), np.diff(marks, prepend=-1) - 1,
                                       np.array([len(x) for x in rest], np.int64)])
-        self._numbers.update(zip([*plain, *marked, *odd], range(len(self._numbers), len(self._sizes))))
+        self._numbers.update(zip([*small, *plain, *marked, *odd], range(len(self._numbers), len(self._sizes))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has; null is the empty text."""
-        rows = pc.split_pattern(pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " "), " ")
+        texts = texts.cast(pa.large_string()).fill_null("")
+        if self._ignores_case:
+            texts = pc.ascii_lower(texts)
+        texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), "([A-Za-z])([.,;:!?])", r"\1 \2")
+        rows = pc.split_pattern(texts, " ")
         words = rows.flatten().dictionary_encode()
         different = words.dictionary.to_pylist()
         if len(self._numbers) > self.MAX_WORDS:
