@@ -39,8 +39,9 @@ def test_any_token_can_be_read_alone(most):
 
 def test_word_encoder_equals_the_tokenizer():
     encoder = WordEncoder(word_tokenizer())
+    texts = ["Été. ÉTÉ, était; où? " * 40] + ODD_TEXTS
     for _ in range(2):  # the second time all words are known
-        ids, sizes = encoder.encode(pa.array(ODD_TEXTS))
+        ids, sizes = encoder.encode(pa.array(texts).slice(1))
         assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == plain_ids(ODD_TEXTS)
 
 

@@ -167,10 +167,11 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has; null is the empty text."""
-        texts = texts.cast(pa.large_string()).fill_null("")
+        # The first step copies the texts: the next one gives wrong bytes for a slice of an array.
+        texts = pc.replace_substring(texts.cast(pa.large_string()).fill_null(""), "\n", " ")
         if self._ignores_case:
             texts = pc.ascii_lower(texts)
-        texts = pc.replace_substring_regex(pc.replace_substring(texts, "\n", " "), "([A-Za-z])([.,;:!?])", r"\1 \2")
+        texts = pc.replace_substring_regex(texts, "([A-Za-z])([.,;:!?])", r"\1 \2")
         rows = pc.split_pattern(texts, " ")
         words = rows.flatten().dictionary_encode()
         different = words.dictionary.to_pylist()
