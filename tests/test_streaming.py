@@ -1,4 +1,4 @@
-"""Streaming monthly counts: files processed one by one, restart without loss or double counting."""
+"""Streams: files read one by one, late rows, and restarts without loss or double counting."""
 
 import os
 
@@ -6,14 +6,17 @@ from pyspark.sql import functions as F
 
 from toxsurv.operators import dispensings as dp
 from toxsurv.operators import utilisation as ut
+from toxsurv.operators import trends as tr
+from toxsurv.operators import visits as vs
+from toxsurv.streaming.facility_alerts import run_facility_alerts
 from toxsurv.streaming.monthly_counts import monthly_counts, run_monthly_counts
 
 SCHEMA = "patient_id string, dispensing_date string, prescription_date string, atc_code string, extract_file string"
 PLACEHOLDER = "MB-" + "0" * 64
 
 
-def _land(spark, folder, name, rows):
-    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(folder, name))
+def _land(spark, folder, name, rows, files=1):
+    spark.createDataFrame(rows, SCHEMA).repartition(files).write.mode("overwrite").parquet(os.path.join(folder, name))
 
 
 def _batch(spark, rows):
@@ -38,12 +41,51 @@ def test_stream_restart_and_late_rows(spark, scratch_dir):
              ("C", "2022/01/02 00:00:00", None, "N06AB06", "pharma_2022.csv")]
     schema = spark.createDataFrame([], SCHEMA).schema
     _land(spark, landing, "000_pharma_2021", f2021)
-    first = run_monthly_counts(spark, f"{landing}/*", f"{base}/out", schema)
+    first = run_monthly_counts(spark, landing, f"{base}/out", schema)
     assert _rows(first) == _rows(_batch(spark, f2021))
-    _land(spark, landing, "001_pharma_2022", f2022)
-    second = run_monthly_counts(spark, f"{landing}/*", f"{base}/out", schema)
+    _land(spark, landing, "001_pharma_2022", f2022, files=3)
+    second = run_monthly_counts(spark, landing, f"{base}/out", schema)
     assert _rows(second) == _rows(_batch(spark, f2021 + f2022))
     december = second.filter((F.col("year_month") == "202112") & (F.col("drug_class") == "benzodiazepine")).collect()
     assert (december[0]["n_prescriptions"], december[0]["n_patients"]) == (3, 2)
-    again = run_monthly_counts(spark, f"{landing}/*", f"{base}/out", schema)
+    again = run_monthly_counts(spark, landing, f"{base}/out", schema)
     assert _rows(again) == _rows(second) == _rows(monthly_counts(spark, f"{base}/out"))
+
+
+def test_stream_without_files_gives_no_counts(spark, scratch_dir):
+    schema = spark.createDataFrame([], SCHEMA).schema
+    landing = os.path.join(scratch_dir, "stream-empty", "landing")
+    os.makedirs(landing)
+    assert run_monthly_counts(spark, landing, f"{scratch_dir}/stream-empty/out", schema).count() == 0
+    _land(spark, landing, "000_pharma_2021", [])  # a file without rows
+    assert run_monthly_counts(spark, landing, f"{scratch_dir}/stream-empty/out", schema).count() == 0
+
+
+VISITS = "facility_id string, year_month string, diagnosis_code_primary string, diagnosis_code_secondary string, disposition_code string"
+
+
+def _visits(facility, month, n, code="T424X2A"):
+    return [(facility, month, code, None, "1")] * n
+
+
+def _sorted(df):
+    return sorted(tuple(row) for row in df.collect())
+
+
+def test_alert_stream_follows_late_visits_and_restarts(spark, scratch_dir):
+    # Made-up visits: a facility with two cases a month and a jump in the thirteenth month.
+    months = [f"2021{m:02d}" for m in range(1, 13)]
+    deliveries = [[row for m in months for row in _visits("H1", m, 2)] + _visits("H1", "202201", 4),
+                  _visits("H1", "202103", 30) + _visits("H2", "202202", 1) + _visits("H1", "202202", 3, "Z000"),  # a late month
+                  _visits("H2", "202012", 1) + _visits(None, "202101", 2) + _visits("H1", "junk", 2)]  # widens the range
+    base = os.path.join(scratch_dir, "alerts")
+    schema = spark.createDataFrame([], VISITS).schema
+    so_far, alerts = [], []
+    for delivery in deliveries:
+        so_far += delivery
+        spark.createDataFrame(delivery, VISITS).repartition(2).write.mode("append").parquet(f"{base}/visits")
+        now = run_facility_alerts(spark, f"{base}/visits", f"{base}/out", schema)
+        assert _sorted(now.na.fill(-1.0)) == _sorted(tr.facility_alerts(vs.enrich_visits(spark.createDataFrame(so_far, VISITS))).na.fill(-1.0))
+        alerts.append({(r.facility_id, r.year_month) for r in now.filter("is_alert").collect()})
+    assert alerts[0] == {("H1", "202201")} and ("H1", "202201") not in alerts[1]
+    assert now.filter("facility_id = 'H2'").count() == 15

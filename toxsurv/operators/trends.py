@@ -280,15 +280,24 @@ def trend_rankings(metrics: DataFrame, class_col: str = "drug_class") -> DataFra
     return ranked.select("metric", class_col, "value", F.col("rank").cast("int").alias("rank"))
 
 
-def facility_alerts(enriched: DataFrame, months: int = 12, deviations: float = 3.0) -> DataFrame:
-    """Facilities and months with more poisoning cases than the preceding ``months`` lead one to expect.
-
-    The limit is the mean of those months plus ``deviations`` times their population standard deviation. The first
-    ``months`` of the whole range have no limit and raise no alert.
-    """
+def facility_month_cases(enriched: DataFrame) -> DataFrame:
+    """Poisoning cases per facility and month (first day as ``_m``), without the months that have none."""
     kept = enriched.filter(F.col("is_intoxication") & F.col("year").isNotNull() & F.col("month").isNotNull()
                            & F.col("facility_id").isNotNull())
-    counts = kept.groupBy("facility_id", F.make_date("year", "month", F.lit(1)).alias("_m")).agg(F.count(F.lit(1)).alias("n_cases"))
+    return kept.groupBy("facility_id", F.make_date("year", "month", F.lit(1)).alias("_m")).agg(F.count(F.lit(1)).alias("n_cases"))
+
+
+def facility_alerts(enriched: DataFrame) -> DataFrame:
+    """Facilities and months with more poisoning cases than the months before lead one to expect."""
+    return alerts_from_counts(facility_month_cases(enriched))
+
+
+def alerts_from_counts(counts: DataFrame, months: int = 12, deviations: float = 3.0) -> DataFrame:
+    """The alerts for the ``facility_month_cases`` of a whole table.
+
+    The limit is the mean of the preceding ``months`` plus ``deviations`` times their population standard deviation. The
+    first ``months`` of the whole range have no limit and raise no alert.
+    """
     in_order = Window.partitionBy("facility_id").orderBy("_m")
     before = in_order.rowsBetween(-months, -1)
     rows = month_fill(counts, ["facility_id"], "_m", "n_cases").withColumns({

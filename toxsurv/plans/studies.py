@@ -34,6 +34,7 @@ from toxsurv.sources import tables
 from toxsurv.sources.extracts import VISIT_COLUMNS, read_dispensing_csvs, read_visit_csv
 from toxsurv.sources.published import publish
 from toxsurv.sources.staging import read_staged, write_table
+from toxsurv.streaming.facility_alerts import run_facility_alerts
 
 
 def study_dir(spark: SparkSession, data_dir: str, study: str, out_root: str | None = None) -> str:
@@ -260,6 +261,13 @@ def matched_case_control(spark: SparkSession, data_dir: str, out_root: str | Non
     return treated
 
 
+def facility_alert_stream(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Read the visit table as a stream, one file after another, and publish the facility alerts after each."""
+    visits = tables.read_visits(spark, data_dir)
+    return run_facility_alerts(spark, tables.table_path(data_dir, tables.VISITS),
+                               run_dir(spark, data_dir, "facility_alert_stream", out_root), visits.schema)
+
+
 def concurrent_treatment(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Patients who take two psychotropic classes at once, per year; writes the treatment episodes."""
     base = run_dir(spark, data_dir, "concurrent_treatment", out_root)

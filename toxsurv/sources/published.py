@@ -36,6 +36,10 @@ def _latest(spark: SparkSession, table: str):
     return records.orderBy(F.desc("version"), F.desc("published")).first()
 
 
+def is_published(spark: SparkSession, table: str) -> bool:
+    return _latest(spark, table) is not None
+
+
 def _read(spark: SparkSession, table: str, record) -> DataFrame:
     schema = StructType.fromJson(json.loads(record["schema"]))
     runs = [f"{table}/data/{_RUN}={run}" for run in sorted(record["deliveries"].values())]

@@ -12,8 +12,12 @@ DISCHARGES = "hospital_discharges"
 CONTACTS = "outpatient_contacts"
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_visits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,14 +1,11 @@
 """Monthly dispensing and patient counts per drug class, kept current as extract files land.
 
-Two Structured Streaming queries read the landing folder one file per micro-batch:
+One stream reads the landing folder and keeps two published tables. ``patients`` holds, for each file read, how often a
+patient was dispensed a class in a month. ``counts`` holds the result: only the months that a file has rows in are counted
+anew, from ``patients``, so a late row revises the month of its own dispensing date and little else is read.
 
-* ``rows``: a streaming count of dispensings per (dispensing month, class);
-* ``patients``: streaming de-duplication on (month, class, patient) followed by a count per (month, class).
-
-Both keep their state in Spark's state store, partitioned by key, and run in complete mode: the result is
-bounded by months x classes, so after each file the whole small table is rewritten. Offsets and state are
-checkpointed, so a restart after a stop neither loses nor double-counts a file. Late rows that arrive in a
-later year's file are counted in the month of their own dispensing date, because grouping is by that date.
+Readers of ``counts`` always see the state after a whole file. The stream's progress is checkpointed. A file that was being
+read when the job stopped is read again, and then takes the place of what the first attempt left behind.
 """
 
 from __future__ import annotations
@@ -20,63 +17,48 @@ from pyspark.sql.types import StructType
 
 from toxsurv.functions.cleaning import patient_or_null
 from toxsurv.operators.dispensings import enrich_dispensings
-from toxsurv.sources.staging import write_table
+from toxsurv.sources.published import is_published, publish, published
 
 KEYS = ["year_month", "drug_class"]
+COUNTS = "year_month string, drug_class string, n_prescriptions long, n_patients long"
 
 
-def _keyed(stream: DataFrame) -> DataFrame:
-    enriched = enrich_dispensings(stream)
-    return enriched.select(*KEYS, patient_or_null("patient_id").alias("_patient"))
-
-
-def _sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        write_table(batch, path)
-    return write
+def _among(column: str, values: set) -> F.Column:
+    """Rows whose ``column`` holds one of ``values``, where None stands for null."""
+    known = F.coalesce(F.col(column).isin([v for v in values if v is not None]), F.lit(False))
+    return known | F.col(column).isNull() if None in values else known
 
 
-STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+def _counted(out_dir: str):
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark, rows = batch.sparkSession, enrich_dispensings(batch)
+        seen = rows.groupBy("year", *KEYS, patient_or_null("patient_id").alias("patient")).agg(F.count("*").alias("n"))
+        patients = publish(seen, f"{out_dir}/patients", ["year"], delivery=f"batch-{batch_id}")
+        months = rows.select("year", "year_month").distinct().collect()  # bounded by the calendar
+        revised = _among("year_month", {row.year_month for row in months})
+        counts = patients.filter(_among("year", {row.year for row in months}) & revised).groupBy(*KEYS).agg(
+            F.sum("n").alias("n_prescriptions"), F.count_distinct("patient").alias("n_patients"))
+        publish(published(spark, f"{out_dir}/counts").filter(~revised).unionByName(counts), f"{out_dir}/counts")
+    return update
 
 
 def start_monthly_counts(spark: SparkSession, landing_dir: str, out_dir: str, schema: StructType,
-                         files_per_batch: int = 1, available_now: bool = True) -> list[StreamingQuery]:
-    """Start both streaming queries; ``available_now`` processes the files present and then stops.
-
-    The de-duplication state holds one key per (month, class, patient) ever seen, so unless the session
-    names a state store other than Spark's default, the RocksDB store (kept on local disk and checkpointed,
-    not in executor memory) is used.
-    """
-    if not spark.conf.get(STATE_PROVIDER_KEY, None) or spark.conf.get(STATE_PROVIDER_KEY).endswith(
-            "HDFSBackedStateStoreProvider"):
-        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
-    def source() -> DataFrame:
-        return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
-
-    rows = _keyed(source()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_prescriptions"))
-    patients = (_keyed(source()).filter(F.col("_patient").isNotNull())
-                .dropDuplicates([*KEYS, "_patient"]).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_patients")))
-    started = []
-    for name, df in (("rows", rows), ("patients", patients)):
-        writer = (df.writeStream.outputMode("complete").foreachBatch(_sink(f"{out_dir}/{name}"))
-                  .option("checkpointLocation", f"{out_dir}/_checkpoints/{name}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        started.append(writer.start())
-    return started
+                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over all files below ``landing_dir``; ``available_now`` reads those present and then stops."""
+    if not is_published(spark, f"{out_dir}/counts"):
+        publish(spark.createDataFrame([], COUNTS), f"{out_dir}/counts")
+    arriving = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                .option("recursiveFileLookup", True).parquet(landing_dir))
+    writer = arriving.writeStream.foreachBatch(_counted(out_dir)).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current counts: every (month, class) with rows, 0 patients where only unusable ids were seen."""
-    rows = spark.read.parquet(f"{out_dir}/rows")
-    patients = spark.read.parquet(f"{out_dir}/patients")
-    joined = rows.join(patients, [rows[k].eqNullSafe(patients[k]) for k in KEYS], "left")
-    return joined.select(*[rows[k] for k in KEYS], rows["n_prescriptions"].cast("long").alias("n_prescriptions"),
-                         F.coalesce(patients["n_patients"], F.lit(0)).cast("long").alias("n_patients"))
+    """The counts after the last file read: every (month, class) with rows, 0 patients where only unusable ids were seen."""
+    return published(spark, f"{out_dir}/counts")
 
 
 def run_monthly_counts(spark: SparkSession, landing_dir: str, out_dir: str, schema: StructType) -> DataFrame:
-    """Process every file in the landing folder, then return the counts table."""
-    for query in start_monthly_counts(spark, landing_dir, out_dir, schema):
-        query.awaitTermination()
+    """Read every new file in the landing folder, then return the counts."""
+    start_monthly_counts(spark, landing_dir, out_dir, schema).awaitTermination()
     return monthly_counts(spark, out_dir)
