@@ -24,6 +24,7 @@ from toxsurv.operators import follow_up as fu
 from toxsurv.operators import linkage as lk
 from toxsurv.operators import matching as mt
 from toxsurv.operators import profiles as pf
+from toxsurv.operators import risk as rk
 from toxsurv.operators import trends as tr
 from toxsurv.operators import utilisation as ut
 from toxsurv.operators import visits as vs
@@ -268,6 +269,22 @@ def facility_alert_stream(spark: SparkSession, data_dir: str, out_root: str | No
                                run_dir(spark, data_dir, "facility_alert_stream", out_root), visits.schema)
 
 
+def poisoning_risk_scores(spark: SparkSession, data_dir: str, out_root: str | None = None, year: int = 2024) -> DataFrame:
+    """Score the patients treated in ``year`` by the risk of a poisoning in the next, as learned from the year before.
+
+    Writes the fitted weights, and how many patients of each tenth by score were poisoned.
+    """
+    out = run_dir(spark, data_dir, "poisoning_risk_scores", out_root)
+    rows = _write_and_read(spark, rk.patient_years(inp.cases(spark, data_dir), inp.prepared_dispensings(spark, data_dir), [year - 1, year]),
+                           f"{out}/patient_years")
+    weights = rk.fit_risk(_write_and_read(spark, rk.alike_patients(rows.filter(F.col("year") == year - 1)), f"{out}/alike"))
+    named = [(name, float(w)) for name, w in zip(["intercept", *rk.MEASURES], weights, strict=True)]
+    write_table(spark.createDataFrame(named, "measure string, weight double"), f"{out}/weights")
+    scores = _write_and_read(spark, rk.risk_scores(rows.filter(F.col("year") == year), weights), f"{out}/scores")
+    write_table(rk.poisoned_by_tenth(scores), f"{out}/tenths")
+    return scores
+
+
 def concurrent_treatment(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Patients who take two psychotropic classes at once, per year; writes the treatment episodes."""
     base = run_dir(spark, data_dir, "concurrent_treatment", out_root)
