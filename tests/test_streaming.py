@@ -8,7 +8,7 @@ from toxsurv.operators import dispensings as dp
 from toxsurv.operators import utilisation as ut
 from toxsurv.operators import trends as tr
 from toxsurv.operators import visits as vs
-from toxsurv.streaming.facility_alerts import run_facility_alerts
+from toxsurv.streaming.facility_alerts import facility_alerts_now, run_facility_alerts, start_facility_alerts
 from toxsurv.streaming.monthly_counts import monthly_counts, run_monthly_counts
 
 SCHEMA = "patient_id string, dispensing_date string, prescription_date string, atc_code string, extract_file string"
@@ -89,3 +89,19 @@ def test_alert_stream_follows_late_visits_and_restarts(spark, scratch_dir):
         alerts.append({(r.facility_id, r.year_month) for r in now.filter("is_alert").collect()})
     assert alerts[0] == {("H1", "202201")} and ("H1", "202201") not in alerts[1]
     assert now.filter("facility_id = 'H2'").count() == 15
+
+
+def test_alert_deliveries_follow_the_volume_not_the_files(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "alert-files")
+    rows = _visits("H1", "202101", 6) + _visits("H2", "202103", 6)  # made-up visits
+    visits = spark.createDataFrame(rows, VISITS)
+    visits.repartition(6).write.parquet(f"{base}/visits")
+    together = start_facility_alerts(spark, f"{base}/visits", f"{base}/together", visits.schema)
+    together.awaitTermination()
+    assert [p.numInputRows for p in together.recentProgress if p.numInputRows] == [12]
+    apart = start_facility_alerts(spark, f"{base}/visits", f"{base}/apart", visits.schema, delivery_bytes=1)
+    apart.awaitTermination()
+    assert len([p for p in apart.recentProgress if p.numInputRows]) == 6
+    expected = _sorted(tr.facility_alerts(vs.enrich_visits(visits)).na.fill(-1.0))
+    for out in ("together", "apart"):
+        assert _sorted(facility_alerts_now(spark, f"{base}/{out}").na.fill(-1.0)) == expected

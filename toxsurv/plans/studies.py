@@ -263,7 +263,7 @@ def matched_case_control(spark: SparkSession, data_dir: str, out_root: str | Non
 
 
 def facility_alert_stream(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
-    """Read the visit table as a stream, one file after another, and publish the facility alerts after each."""
+    """Read the visit table as a stream of deliveries and publish the facility alerts after each."""
     visits = tables.read_visits(spark, data_dir)
     return run_facility_alerts(spark, tables.table_path(data_dir, tables.VISITS),
                                run_dir(spark, data_dir, "facility_alert_stream", out_root), visits.schema)

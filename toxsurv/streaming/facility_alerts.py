@@ -4,6 +4,9 @@ The stream counts poisoning cases per facility and month. These counts are its w
 calendar months however many visits arrive, and kept in Spark's state store beside the stream's progress: after a stop it
 goes on without losing or repeating a visit. After each delivery the alerts are worked out from all counts and published,
 so a late visit revises its own month and the limits of the months after it.
+
+A delivery is what arrived since the last one, up to a volume of data. Files don't make deliveries: each delivery has a fixed
+cost for the state and for publishing, and a large table comes in any number of files.
 """
 
 from __future__ import annotations
@@ -16,10 +19,15 @@ from toxsurv.operators.trends import alerts_from_counts, facility_month_cases
 from toxsurv.operators.visits import enrich_visits
 from toxsurv.sources.published import is_published, publish, published
 
+DELIVERY_BYTES = 128 * 1024 ** 2
+
 
 def start_facility_alerts(spark: SparkSession, visits_path: str, out_dir: str, schema: StructType,
-                          files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
-    """Start the stream over the visit files in ``visits_path``; ``available_now`` reads those present and then stops."""
+                          delivery_bytes: int = DELIVERY_BYTES, available_now: bool = True) -> StreamingQuery:
+    """Start the stream over the visit files in ``visits_path``; ``available_now`` reads those present and then stops.
+
+    Files that arrive together are one delivery, cut where it exceeds ``delivery_bytes``.
+    """
     table = f"{out_dir}/alerts"
 
     def publish_alerts(counts: DataFrame, batch_id: int) -> None:
@@ -28,7 +36,7 @@ def start_facility_alerts(spark: SparkSession, visits_path: str, out_dir: str, s
     if not is_published(spark, table):
         none = facility_month_cases(enrich_visits(spark.createDataFrame([], schema)))
         publish(alerts_from_counts(none), table)
-    arriving = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    arriving = (spark.readStream.schema(schema).option("maxBytesPerTrigger", delivery_bytes)
                 .option("recursiveFileLookup", True).parquet(visits_path))
     writer = (facility_month_cases(enrich_visits(arriving)).writeStream.outputMode("complete").foreachBatch(publish_alerts)
               .option("checkpointLocation", f"{out_dir}/_checkpoint"))
