@@ -9,7 +9,7 @@ from toxsurv.operators import utilisation as ut
 from toxsurv.operators import trends as tr
 from toxsurv.operators import visits as vs
 from toxsurv.streaming.facility_alerts import facility_alerts_now, run_facility_alerts, start_facility_alerts
-from toxsurv.streaming.monthly_counts import monthly_counts, run_monthly_counts
+from toxsurv.streaming.monthly_counts import monthly_counts, run_monthly_counts, start_monthly_counts
 
 SCHEMA = "patient_id string, dispensing_date string, prescription_date string, atc_code string, extract_file string"
 PLACEHOLDER = "MB-" + "0" * 64
@@ -52,6 +52,17 @@ def test_stream_restart_and_late_rows(spark, scratch_dir):
     assert _rows(again) == _rows(second) == _rows(monthly_counts(spark, f"{base}/out"))
 
 
+def test_extract_in_many_files_is_counted_once(spark, scratch_dir):
+    base = os.path.join(scratch_dir, "stream-parts")
+    # Made-up dispensings: the same patient in every file of one extract.
+    rows = [("A", "2021/12/01 00:00:00", None, "N05BA12", "pharma_2021.csv")] * 6
+    _land(spark, f"{base}/landing", "pharma_2021", rows, files=6)
+    stream = start_monthly_counts(spark, f"{base}/landing", f"{base}/out", spark.createDataFrame([], SCHEMA).schema)
+    stream.awaitTermination()
+    assert [p.batchId for p in stream.recentProgress if p.numInputRows] == [0]
+    assert _rows(monthly_counts(spark, f"{base}/out")) == [("202112", "benzodiazepine", 6, 1)]
+
+
 def test_stream_without_files_gives_no_counts(spark, scratch_dir):
     schema = spark.createDataFrame([], SCHEMA).schema
     landing = os.path.join(scratch_dir, "stream-empty", "landing")

@@ -1,11 +1,14 @@
 """Monthly dispensing and patient counts per drug class, kept current as extract files land.
 
-One stream reads the landing folder and keeps two published tables. ``patients`` holds, for each file read, how often a
-patient was dispensed a class in a month. ``counts`` holds the result: only the months that a file has rows in are counted
+One stream reads the landing folder and keeps two published tables. ``patients`` holds, for each delivery, how often a
+patient was dispensed a class in a month. ``counts`` holds the result: only the months that a delivery has rows in are counted
 anew, from ``patients``, so a late row revises the month of its own dispensing date and little else is read.
 
-Readers of ``counts`` always see the state after a whole file. The stream's progress is checkpointed. A file that was being
-read when the job stopped is read again, and then takes the place of what the first attempt left behind.
+A delivery is all that landed since the last one. An extract that lands as many files is counted once, as a whole: counting
+after each of its files would read the months of the extract again for every file.
+
+Readers of ``counts`` always see the state after a whole delivery. The stream's progress is checkpointed. A delivery that was
+being read when the job stopped is read again, and then takes the place of what the first attempt left behind.
 """
 
 from __future__ import annotations
@@ -43,18 +46,17 @@ def _counted(out_dir: str):
 
 
 def start_monthly_counts(spark: SparkSession, landing_dir: str, out_dir: str, schema: StructType,
-                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True) -> StreamingQuery:
     """Start the stream over all files below ``landing_dir``; ``available_now`` reads those present and then stops."""
     if not is_published(spark, f"{out_dir}/counts"):
         publish(spark.createDataFrame([], COUNTS), f"{out_dir}/counts")
-    arriving = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-                .option("recursiveFileLookup", True).parquet(landing_dir))
+    arriving = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(landing_dir)
     writer = arriving.writeStream.foreachBatch(_counted(out_dir)).option("checkpointLocation", f"{out_dir}/_checkpoint")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")).start()
 
 
 def monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The counts after the last file read: every (month, class) with rows, 0 patients where only unusable ids were seen."""
+    """The counts after the last delivery: every (month, class) with rows, 0 patients where only unusable ids were seen."""
     return published(spark, f"{out_dir}/counts")
 
 
