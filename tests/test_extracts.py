@@ -1,8 +1,11 @@
 """Raw CSV extracts: header renaming, missing markers, reordered columns and a file without DDD."""
 
 import os
+import time
 
-from toxsurv.sources.extracts import find_dispensing_files, read_dispensing_csvs, read_visit_csv
+from pyspark.sql import functions as F
+
+from toxsurv.sources.extracts import extract_name, find_dispensing_files, read_dispensing_csvs, read_visit_csv
 
 
 def _write(path, lines):
@@ -69,3 +72,13 @@ def test_quoted_text_and_odd_ages_keep_their_columns(spark, scratch_dir):
     assert [(rows[k]["age_years"], rows[k]["disposition_code"]) for k in "abc"] == [(34, "2"), (None, "3"), (None, "4")]
     assert rows["a"]["diagnosis_desc_primary"] == 'said "help", then slept'
     assert rows["b"]["diagnosis_desc_primary"] == "two\nlines"
+
+
+def test_extract_name_looks_at_the_end_of_the_path_only(spark):
+    deep = "file:/" + "f" * 60_000  # searching this folder's name takes seconds a row
+    names = {"/pharma_2024.csv": "pharma_2024.csv", "/pharma_2024.csv/part-0.csv": "pharma_2024.csv",
+             "/pharma_2024.csv/part-0": "pharma_2024.csv", "/in/pharma.txt": "pharma.txt", "/a.csv/in/pharma.csv": "pharma.csv"}
+    paths = spark.createDataFrame([(f"{deep}/in{end}", name) for end, name in names.items() for _ in range(8)], "path string, name string")
+    start = time.monotonic()
+    assert paths.filter(~extract_name(F.col("path")).eqNullSafe(F.col("name"))).count() == 0
+    assert time.monotonic() - start < 10

@@ -11,7 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toxsurv.functions.cleaning import null_if_missing
@@ -114,6 +114,14 @@ def read_visit_csv(spark: SparkSession, path: str | list[str], sep: str = ",", e
     return df.select(*cols)
 
 
+def extract_name(path: Column) -> Column:
+    """The name of an extract: a file, or a folder of that name with the parts of a large one.
+
+    Only the end of the path is searched. This runs for every row, and searching whole paths took longer than reading them.
+    """
+    return F.regexp_extract(F.substring_index(path, "/", -2), r"([^/]+\.csv|[^/]+$)(?:/[^/]*)?$", 1)
+
+
 def _dispensing_layout(spark: SparkSession, paths: list[str], sep: str, encoding: str) -> DataFrame:
     raw = _read_csv(spark, paths, sep, encoding)
     df = standardise_columns(raw, DISPENSING_HEADERS)
@@ -125,9 +133,7 @@ def _dispensing_layout(spark: SparkSession, paths: list[str], sep: str, encoding
             cols.append(_int_from_text(name).alias(name))
         else:
             cols.append(F.col(name).alias(name))
-    # An extract is a file, or a folder of that name with the parts of a large one.
-    file_name = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+\.csv|[^/]+$)(?:/[^/]*)?$", 1)
-    return df.select(*cols, file_name.alias("extract_file"))
+    return df.select(*cols, extract_name(F.col("_metadata.file_path")).alias("extract_file"))
 
 
 def _header_of(spark: SparkSession, path: str, sep: str) -> tuple[str, ...]:
