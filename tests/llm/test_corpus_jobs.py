@@ -15,7 +15,7 @@ from toxsurv.llm.bpe import bpe_decode, bpe_encode, encode_text, encoding, rank_
 from toxsurv.llm.common import connected_components
 from toxsurv.llm.embedding_dedup import embedding_groups
 from toxsurv.llm.html_text import page_text
-from toxsurv.llm.jaccard_join import jaccard_groups
+from toxsurv.llm.jaccard_join import _by_differences, jaccard_groups
 from toxsurv.llm.packing import pack_documents
 from toxsurv.llm.personal_data import personal_spans, redact
 from toxsurv.llm.sharding import shard_documents
@@ -78,6 +78,28 @@ def test_jaccard_groups_equal_brute_force(spark, made_up):
     assert jaccard_groups(docs.limit(0)).count() == 0
 
 
+def test_copies_around_a_pivot_are_not_all_paired(spark):
+    rng = random.Random(7)
+    pivot, sets = set(range(150)), []
+    for number in range(600):
+        edits = rng.randint(5, 40)
+        fresh = {1000 * (number + 1) + i for i in range(edits)}
+        sets.append(pivot - set(rng.sample(range(150), edits)) | fresh)
+        if number % 50 == 0:  # a linked copy of a copy
+            sets.append(sets[-1] - {min(sets[-1])} | {-number - 1})
+    rows = [(0, i + 1, len(s), 150, list(s ^ pivot)) for i, s in enumerate(sets)]
+    near = spark.createDataFrame(rows, "pivot long, class_id long, n int, n_pivot int, differs array<long>")
+    found = {(min(r), max(r)) for r in _by_differences(near).collect()}
+
+    def linked(a, b):
+        return 100 * len(a & b) >= 80 * len(a | b)
+
+    close = [linked(s, pivot) for s in sets]
+    links = {(a + 1, b + 1) for b in range(len(sets)) for a in range(b) if not (close[a] and close[b]) and linked(sets[a], sets[b])}
+    assert links and links <= found
+    assert len(found) < 2 * len(sets)
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51)], "a long, b long")
     assert {r["node"]: r["root"] for r in connected_components(edges).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50}

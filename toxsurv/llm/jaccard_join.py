@@ -1,25 +1,21 @@
 """Exact similarity join of documents on the Jaccard distance between their five-word shingle sets.
 
-Jaccard distance is a metric, so documents can be compared with a few pivots instead of with each other:
+Documents are compared with a few others and not with all, and yet no group is missed:
 
 1. Documents with equal sets form a class, and one set stands for all of them.
-2. A class is entered under the first fifth of its shingles in one global order. Two sets with a similarity of 0.8
-   must share one of these, so the documents under one shingle are a region that can be joined on its own. The
-   order puts shingles that many documents share last, which keeps unrelated documents apart.
-3. In every region a few central classes become pivots, and each other class is compared with them: first by short
-   profiles, which show for most unrelated sets how far apart they are at least, then by the whole sets. Around
-   each pivot lies a Voronoi cell: the classes nearest to it and linked with it. A class leaves the region once the
-   triangle inequality shows that nothing outside its cell can still link with it; the boundary classes stay and
-   are joined again with the rest, recursively, until all classes left in a region are known to be connected.
-
-Links inside a cell need no comparison, because they can't change which documents are connected. The links found
-therefore have the same connected components as all links, without listing all pairs of a large group of copies.
+2. A class is entered under the first quarter of its shingles in one global order. Two sets with a similarity of 0.8
+   share at least a twentieth of theirs there, so classes that meet less often are left out. The order puts shingles
+   that many documents share last, which keeps unrelated documents apart.
+3. The classes under one shingle are a region. In a small region all pairs are candidates. In a large one every class
+   is compared with one central class, the pivot. Those linked with the pivot are connected; two others can only be
+   linked if they share enough of the shingles in which they differ from it. These are few, and mostly rare.
+
+The links found have the same connected components as all links, without listing all pairs of a large group of copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +25,7 @@ from pyspark.sql import functions as F
 from toxsurv.llm.common import connected_components, saved, text_slices
 from toxsurv.llm.shingles import mix, shingle_sets
 
-REACH = 0.2  # largest Jaccard distance of a link: 100 * intersection >= 80 * union
+SMALL = 4  # classes of a region that are compared with each other without a pivot
 PROFILE_BITS = 1024  # at least
 SLOT_BITS = 22  # shingles that documents share are marked in a bitmap of this fixed size (512 KB)
 
@@ -96,27 +92,32 @@ def _shared_slots(counts: DataFrame) -> np.ndarray:
 
 
 def _region_keys(shared_bits):
-    """Enter each class under the first fifth of its shingles, those that many documents share last."""
+    """Enter each class under the first quarter of its shingles, those that many documents share last.
+
+    A fifth would do to bring two linked classes together once; a twentieth more makes them meet ``least`` times.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shared = np.unpackbits(shared_bits.value).astype(bool)
         for batch in batches:
             for part in text_slices(batch):
-                keys, classes, own, common = [], [], [], []
+                keys, classes, own, common, least = [], [], [], [], []
                 for s in shingle_sets(part.column("text")):
                     if not len(s):
                         continue
                     flags = shared[_slots(s)]
                     alone = s[~flags]
-                    take = len(s) // 5 + 1
+                    take = len(s) // 5 + len(s) // 20 + 1
                     first = np.concatenate([alone[:take], s[flags][:max(0, take - len(alone))]])
                     keys.append(first)
                     classes.append(np.full(take, _class_id(s), np.int64))
                     own.append(np.full(take, len(alone), np.int32))
                     common.append(np.arange(take) >= len(alone))
+                    least.append(np.full(take, -(-4 * len(s) // 5) // 20 + 1, np.int32))  # for the smallest linked set
                 if keys:
                     yield pa.RecordBatch.from_pydict({
                         "region": pa.array(np.concatenate(keys).view(np.int64)), "class_id": pa.array(np.concatenate(classes)),
-                        "own": pa.array(np.concatenate(own)), "common": pa.array(np.concatenate(common))})
+                        "own": pa.array(np.concatenate(own)), "common": pa.array(np.concatenate(common)),
+                        "least": pa.array(np.concatenate(least))})
     return run
 
 
@@ -130,18 +131,20 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regions(texts: DataFrame, shared_bits: np.ndarray) -> DataFrame:
-    """Rows (region, class_id, own) of every region that holds at least two classes."""
+    """Rows (region, class_id, own, least) of the regions, without classes that meet others too rarely to be linked."""
     bits = texts.sparkSession.sparkContext.broadcast(shared_bits)
-    keys = texts.mapInArrow(_region_keys(bits), "region long, class_id long, own int, common boolean")
+    keys = texts.mapInArrow(_region_keys(bits), "region long, class_id long, own int, common boolean, least int")
     # Shingles found in few documents: one shuffle brings each small region together.
     near = Window.partitionBy("region")
     small = (keys.where("not common").withColumn("low", F.min("class_id").over(near))
-             .withColumn("high", F.max("class_id").over(near)).where("low < high").select("region", "class_id", "own"))
+             .withColumn("high", F.max("class_id").over(near)).where("low < high").select("region", "class_id", "own", "least"))
     # Shingles of large groups: equal rows merge before the shuffle, and the join splits hot regions.
-    large = saved(keys.where("common").select("region", "class_id", "own").distinct())
+    large = saved(keys.where("common").select("region", "class_id", "own", "least").distinct())
     several = saved(large.groupBy("region").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
                     .where("low < high").select("region"))
-    return saved(small.distinct().unionByName(large.join(several, "region", "left_semi")))
+    regions = saved(small.distinct().unionByName(large.join(several, "region", "left_semi")))
+    often = regions.groupBy("class_id", "least").count().where("count >= least").select("class_id")
+    return saved(regions.join(often, "class_id", "left_semi"))
 
 
 def _id_slot(row_id: Column) -> Column:
@@ -149,8 +152,16 @@ def _id_slot(row_id: Column) -> Column:
     return F.pmod(F.xxhash64(row_id), F.lit(1 << 20)).cast("int")
 
 
-def _compared(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
-    """For each pair (class_id, pivot) whether it is linked, and its distance, or a lower bound if it is not linked."""
+def _sets_of(wanted: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets (class_id, shingles) of the wanted classes, and of a few others."""
+    # The list of slots is bounded, so it can be broadcast at any size of the corpus; a few texts too many do no harm.
+    slots = wanted.distinct().join(profiles, "class_id").select(_id_slot(F.col("first_id")).alias("slot")).distinct()
+    chosen = texts.withColumn("slot", _id_slot(F.col("row_id"))).join(F.broadcast(slots), "slot", "left_semi")
+    return saved(chosen.select("text").mapInArrow(_sets, "class_id long, shingles array<long>").dropDuplicates(["class_id"]))
+
+
+def _linked_pairs(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs (a, b) of classes that are linked: first judged by their profiles, then by their whole sets."""
     def side(name: str, other: str) -> DataFrame:
         return profiles.select(F.col("class_id").alias(name), F.col("n_shingles").alias(f"n{other}"), F.col("profile").alias(f"p{other}"))
 
@@ -162,64 +173,77 @@ def _compared(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
             F.zip_with(F.slice(profile, 1, short), F.slice(profile, short + 1, short), lambda a, b: a.bitwiseXOR(b)))
 
     differ = F.aggregate(F.zip_with(folded("p1"), folded("p2"), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda a, b: a + b)
-    apart = F.when(F.greatest(F.size("p1"), F.size("p2")) <= 2 * short, differ).otherwise(0)
-    most = F.least(F.floor((total - F.col("apart")) / 2), "n1", "n2")  # shingles that both can hold at most
-    bounded = saved(pairs.join(side("class_id", "1"), "class_id").join(side("pivot", "2"), "pivot").withColumn("apart", apart)
-                    .withColumn("most", most).select("class_id", "pivot", (100 * F.col("most") >= 80 * (total - F.col("most"))).alias("open"),
-                                                     (1 - F.col("most") / (total - F.col("most"))).alias("distance")))
-    close = bounded.where("open").select("class_id", "pivot")
-    wanted = close.select("class_id").union(close.select("pivot")).distinct().join(profiles, "class_id")
-    # The list of slots is bounded, so it can be broadcast at any size of the corpus; a few texts too many do no harm.
-    slots = wanted.select(_id_slot(F.col("first_id")).alias("slot")).distinct()
-    chosen = texts.withColumn("slot", _id_slot(F.col("row_id"))).join(F.broadcast(slots), "slot", "left_semi")
-    sets = saved(chosen.select("text").mapInArrow(_sets, "class_id long, shingles array<long>").dropDuplicates(["class_id"]))
-    other = sets.select(F.col("class_id").alias("pivot"), F.col("shingles").alias("pivot_shingles"))
-    union = F.size("shingles") + F.size("pivot_shingles") - F.col("both")
-    exact = (close.join(sets, "class_id").join(other, "pivot")
-             .withColumn("both", F.size(F.array_intersect("shingles", "pivot_shingles")))
-             .select("class_id", "pivot", (100 * F.col("both") >= 80 * union).alias("linked"), (1 - F.col("both") / union).alias("distance")))
-    return saved(exact.unionByName(bounded.where("not open").select("class_id", "pivot", F.lit(False).alias("linked"), "distance")))
+    apart = F.when(F.greatest(F.size("p1"), F.size("p2")) <= 2 * short, differ).otherwise(F.abs(F.col("n1") - F.col("n2")))
+    close = saved(pairs.join(side("a", "1"), "a").join(side("b", "2"), "b").where(9 * apart <= total).select("a", "b"))
+    sets = _sets_of(close.select(F.col("a").alias("class_id")).union(close.select("b")), profiles, texts)
+    both = F.size(F.array_intersect("s1", "s2"))
+    return saved(close.join(sets.toDF("a", "s1"), "a").join(sets.toDF("b", "s2"), "b")
+                 .where(100 * both >= 80 * (F.size("s1") + F.size("s2") - both)).select("a", "b"))
+
+
+def _by_differences(near: DataFrame) -> DataFrame:
+    """Pairs (a, b) of classes around one pivot that may be linked, though not both are linked with the pivot.
+
+    ``near`` has rows (pivot, class_id, n, n_pivot, differs), the last being the shingles in which class and pivot differ.
+    Linked sets of n and m shingles differ in (n + m) / 9 at most, so classes d and e shingles away from the pivot have
+    at least (d + e - (n + m) / 9) / 2 of these differences in common. With the rarest differences first, two classes
+    then share one among their first few.
+    """
+    size = F.size("differs")
+    near = near.withColumn("d", size).withColumn("linked", 9 * size <= F.col("n") + F.col("n_pivot"))
+    open_ = near.groupBy("pivot").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("apart")).where("size > 1 and apart > 0")
+    single = near.join(open_.select("pivot"), "pivot", "left_semi").select(
+        "pivot", "class_id", "n", "n_pivot", "d", "linked", F.explode("differs").alias("shingle"))
+    # A difference that only one class has can't be shared.
+    several = single.groupBy("pivot", "shingle").agg(F.count("*").alias("classes")).where("classes > 1")
+    shared = saved(single.join(several, ["pivot", "shingle"]).groupBy("pivot", "class_id", "n", "n_pivot", "d", "linked")
+                   .agg(F.sort_array(F.collect_list(F.struct("classes", "shingle"))).alias("shared")))
+    # Of each pair, b is the class farther from the pivot. Linked sets also differ in a quarter of either at most.
+    far = F.when(F.col("linked"), F.greatest("d", (0.8 * F.col("n") + F.col("n_pivot")) / 9)).otherwise(F.col("d"))
+    least_a = F.ceil((far + F.col("d") - F.col("n") / 4) / 2 - 1e-6)
+    least_b = F.ceil(F.col("d") - F.col("n") / 4)
+
+    def first(least: Column, name: str, **more: Column) -> DataFrame:
+        rest = F.size("shared") - F.greatest(least, F.lit(1)) + 1
+        return (shared.where(rest > 0).withColumns(more)
+                .select("pivot", "class_id", "n", "d", "linked", *more, F.size("shared").alias("size"),
+                        F.posexplode(F.slice("shared", F.lit(1), rest.cast("int"))).alias("place", "item"))
+                .select("pivot", F.col("item.shingle").alias("shingle"), *more, F.struct(
+                    "d", "class_id", "n", "linked", (F.col("size") - F.col("place")).alias("left")).alias(name)))
+
+    a = first(least_a, "a", other=F.when(F.col("linked"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
+    a = a.withColumn("other", F.explode("other"))
+    b = first(least_b, "b").withColumn("other", F.col("b.linked"))
+    common = F.least("a.left", "b.left")  # differences that both can share from this one on
+    return (a.join(b, ["pivot", "shingle", "other"])
+            .where((F.struct("a.d", "a.class_id") < F.struct("b.d", "b.class_id"))
+                   & (18 * common >= 9 * (F.col("a.d") + F.col("b.d")) - F.col("a.n") - F.col("b.n")))
+            .select(F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b")))
 
 
 def _links(regions: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
     """Exact links (a, b) that connect the classes of all regions as all links would."""
-    found, pivots = [], 4
-    # Classes of one group are connected by links already found; a class without a group has none yet.
-    regions = regions.withColumn("group", F.lit(None).cast("long"))
-    while True:
-        # Classes with few shingles of their own are central: near copies share most of theirs.
-        sizes = saved(regions.groupBy("region").agg(
-            F.count("*").alias("size"), F.count_if(F.col("group").isNull()).alias("single"), F.min("group").alias("low"), F.max("group").alias("high"),
-            F.min(F.struct("own", "class_id")).getField("class_id").alias("centre")).where("size > 1 and (single > 0 or low < high)")
-            .select("region", "size", "single", "centre"))
-        if sizes.isEmpty():
-            break
-        # More pivots are the classes of the lowest hash, so that overlapping regions share them, those without a group
-        # first. Regions that last longer get four times as many; at first only small regions get more than their centre.
-        even = F.pmod(F.xxhash64("class_id", F.lit(pivots)), F.lit(1 << 30)) / (1 << 30)
-        pool = F.when(F.col("single") == 0, F.col("size")).when(F.col("group").isNull(), F.col("single"))
-        drawn = F.coalesce(even * pool < pivots - 1, F.lit(False)) & ((F.col("size") <= pivots) | F.lit(len(found) > 0))
-        rows = saved(regions.join(sizes, "region").select(
-            "region", "class_id", "own", "group", (drawn | (F.col("class_id") == F.col("centre"))).alias("is_pivot")))
-        chosen = rows.where("is_pivot").select("region", F.col("class_id").alias("pivot"), F.coalesce("group", "class_id").alias("pivot_group"))
-        near = saved(rows.join(chosen, "region"))
-        compared = _compared(near.where("class_id <> pivot").select("class_id", "pivot").distinct(), profiles, texts)
-        found.append(compared.where("linked").select(F.col("class_id").alias("a"), F.col("pivot").alias("b")))
-        # A pivot has met its whole region. Every other class belongs to the cell of its nearest linked pivot.
-        cell = F.min(F.when(F.col("linked"), F.struct("distance", F.col("pivot").alias("id")))).alias("cell")
-        group = F.least(F.first("group"), F.min(F.when(F.col("linked"), F.col("pivot_group")))).alias("group")
-        member = saved(near.where("not is_pivot").join(compared, ["class_id", "pivot"]).groupBy("region", "class_id").agg(
-            F.first("own").alias("own"), group, cell, F.collect_list(F.struct("pivot", "distance")).alias("distances")))
-        # How near each pivot comes to a class outside its cell.
-        edge = (member.select("region", "cell", F.explode("distances").alias("d")).where("cell is null or cell.id <> d.pivot")
-                .groupBy("region", F.col("d.pivot").alias("pivot")).agg(F.min("d.distance").alias("edge")))
-        inside = (member.where("cell is not null").withColumn("pivot", F.col("cell.id")).join(edge, ["region", "pivot"])
-                  .where(F.col("cell.distance") + REACH + 1e-9 >= F.col("edge")))
-        left = ["region", "class_id", "own", "group"]
-        regions = saved(member.where("cell is null").select(left).unionByName(inside.select(left)))
-        pivots *= 4
-    none = profiles.select(F.col("class_id").alias("a"), F.col("class_id").alias("b")).limit(0)
-    return reduce(DataFrame.unionByName, found, none)
+    sizes = saved(regions.groupBy("region").agg((F.count("*") > SMALL).alias("large"), F.count("*").alias("size")).where("size > 1"))
+    rows = regions.join(sizes, "region")
+    # A linked pair meets ``least`` times: in small regions, where all pairs are listed, or in large ones.
+    often = saved(rows.groupBy("class_id").agg(F.count_if("large").alias("often")))
+    rows = saved(rows.join(often, "class_id").select("region", "class_id", "own", "least", "often", "large"))
+    small = rows.where("not large").select("region", F.struct("class_id", "least", "often").alias("a"))
+    pairs = (small.join(small.withColumnRenamed("a", "b"), "region").where("a.class_id < b.class_id")
+             .groupBy(F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b"))
+             .agg(F.count("*").alias("met"), F.first(F.least("a.least", "b.least") - F.least("a.often", "b.often")).alias("least"))
+             .where("met >= least").select("a", "b"))
+    # Pairs that meet in large regions only. Classes with few shingles of their own are central: near copies share most.
+    large = rows.where("large and often >= least").select("region", "class_id", "own")
+    pivots = large.groupBy("region").agg(F.min(F.struct("own", "class_id")).getField("class_id").alias("pivot"))
+    star = saved(large.join(pivots, "region").where("class_id <> pivot").select("class_id", "pivot").distinct())
+    sets = _sets_of(star.select("class_id").union(star.select("pivot")), profiles, texts)
+    near = saved(star.join(sets, "class_id").join(sets.toDF("pivot", "other"), "pivot").select(
+        "pivot", "class_id", F.size("shingles").alias("n"), F.size("other").alias("n_pivot"),
+        F.concat(F.array_except("shingles", "other"), F.array_except("other", "shingles")).alias("differs")))
+    linked = near.where(9 * F.size("differs") <= F.col("n") + F.col("n_pivot")).select(F.col("class_id").alias("a"), F.col("pivot").alias("b"))
+    more = pairs.unionByName(_by_differences(near)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return linked.unionByName(_linked_pairs(more, profiles, texts))
 
 
 def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
