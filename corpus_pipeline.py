@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from toxsurv.llm import language_id, toxicity
 from toxsurv.llm.bpe import rank_file
-from toxsurv.llm.common import saved
+from toxsurv.llm.common import saved, split_by_hash
 from toxsurv.llm.jaccard_join import jaccard_groups
 from toxsurv.llm.packing import pack_documents
 from toxsurv.llm.personal_data import redact
@@ -45,12 +45,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     A document without an id stays only if no other of its group has one. Of several rows that qualify, one stays. Rows
     that share an id but not their text are different documents.
     """
-    key = f"_{uuid.uuid4().hex}"
-    keyed = saved(docs.withColumn(key, F.monotonically_increasing_id()))
-    groups = jaccard_groups(keyed, id_col=key).join(keyed.select(key, "doc_id"), key)
+    key, keep = f"_{uuid.uuid4().hex}", f"_{uuid.uuid4().hex}"
+    keyed = docs.withColumn(key, F.xxhash64("doc_id", "text"))
+    groups = saved(jaccard_groups(keyed, id_col=key).where("n_shingles > 0").select(key, "component_id"))
+    several = groups.groupBy("component_id").agg(F.count("*").alias("rows")).where("rows > 1").select("component_id")
+    members = saved(groups.join(several, "component_id").distinct())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key)).getField(key)
-    kept = groups.groupBy("component_id").agg(first.alias(key)).select(key)
-    return keyed.join(kept, key, "left_semi").drop(key)
+    kept = members.join(keyed.select(key, "doc_id"), key).groupBy("component_id").agg(first.alias(key)).select(key, F.lit(True).alias(keep))
+    judged = saved(members.select(key).join(kept, key, "left").select(key, F.coalesce(keep, F.lit(False)).alias(keep)))
+    # Only documents with near duplicates are moved. Rows that equal a kept one in id and text share its key; one stays.
+    grouped, alone = split_by_hash(keyed, F.col(key), judged.select(key))
+    grouped = grouped.join(judged, key, "left").where(F.coalesce(keep, F.lit(True)))
+    copy = F.when(F.col(keep).isNull(), F.monotonically_increasing_id())
+    grouped = grouped.withColumn(keep, copy).dropDuplicates([key, keep])
+    return grouped.drop(key, keep).unionByName(alone.drop(key))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from toxsurv.llm import language_id, queries, toxicity
 from toxsurv.llm.bpe import bpe_decode, bpe_encode, encode_text, encoding, rank_file
-from toxsurv.llm.common import connected_components
+from toxsurv.llm.common import connected_components, split_by_hash
 from toxsurv.llm.embedding_dedup import embedding_groups
 from toxsurv.llm.html_text import page_text
 from toxsurv.llm.jaccard_join import _by_differences, jaccard_groups
@@ -100,6 +100,21 @@ def test_copies_around_a_pivot_are_not_all_paired(spark):
     assert len(found) < 2 * len(sets)
 
 
+def test_one_shared_edit_makes_one_candidate(spark):
+    edit = list(range(60))
+    near = spark.createDataFrame([(0, 1, 150, 150, edit), (0, 2, 150, 150, [*edit, 70, 71])],
+                                 "pivot long, class_id long, n int, n_pivot int, differs array<long>")
+    assert [tuple(r) for r in _by_differences(near).collect()] == [(1, 2)]
+
+
+def test_split_by_hash_loses_no_row(spark):
+    rows = spark.range(2000).withColumn("hash", F.when(F.col("id") != 7, F.xxhash64("id")))
+    wanted = rows.where("id % 10 = 0").select("hash")
+    some, others = ([r["id"] for r in part.collect()] for part in split_by_hash(rows, F.col("hash"), wanted))
+    assert sorted(some + others) == list(range(2000))
+    assert set(range(0, 2000, 10)) <= set(some) and len(some) < 210
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 51)], "a long, b long")
     assert {r["node"]: r["root"] for r in connected_components(edges).collect()} == {**{i: 1 for i in range(1, 41)}, 50: 50, 51: 50}

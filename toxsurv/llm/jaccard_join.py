@@ -27,6 +27,7 @@ from toxsurv.llm.shingles import mix, shingle_sets
 
 SMALL = 4  # classes of a region that are compared with each other without a pivot
 PROFILE_BITS = 1024  # at least
+TEXT_ROWS = 2000  # texts that travel to Python at a time
 SLOT_BITS = 22  # shingles that documents share are marked in a bitmap of this fixed size (512 KB)
 
 
@@ -67,12 +68,12 @@ def _classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             repeats.append((_slots(values[counts > 1]), counts[counts > 1]))
         slots = np.concatenate([s for s, _ in repeats]) if repeats else np.zeros(0, np.int64)
         if len(slots):
-            sums = np.bincount(slots, np.concatenate([c for _, c in repeats]))
-            found = np.flatnonzero(sums)
+            found, place = np.unique(slots, return_inverse=True)
+            sums = np.bincount(place, np.concatenate([c for _, c in repeats]))
             none = pa.nulls(len(found), pa.int64())
             yield pa.RecordBatch.from_pydict({
                 "row_id": none, "n_shingles": none, "class_id": none, "profile": pa.nulls(len(found), pa.list_(pa.int64())),
-                "slot": pa.array(found, pa.int64()), "repeats": pa.array(sums[found].astype(np.int64))})
+                "slot": pa.array(found, pa.int64()), "repeats": pa.array(sums.astype(np.int64))})
 
 
 def _shared_slots(counts: DataFrame) -> np.ndarray:
@@ -139,10 +140,10 @@ def _regions(texts: DataFrame, shared_bits: np.ndarray) -> DataFrame:
     small = (keys.where("not common").withColumn("low", F.min("class_id").over(near))
              .withColumn("high", F.max("class_id").over(near)).where("low < high").select("region", "class_id", "own", "least"))
     # Shingles of large groups: equal rows merge before the shuffle, and the join splits hot regions.
-    large = saved(keys.where("common").select("region", "class_id", "own", "least").distinct())
+    large = saved(keys.where("common").select("region", "class_id", "own", "least").distinct(), TEXT_ROWS)
     several = saved(large.groupBy("region").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
                     .where("low < high").select("region"))
-    regions = saved(small.distinct().unionByName(large.join(several, "region", "left_semi")))
+    regions = saved(small.distinct().unionByName(large.join(several, "region", "left_semi")), TEXT_ROWS)
     often = regions.groupBy("class_id", "least").count().where("count >= least").select("class_id")
     return saved(regions.join(often, "class_id", "left_semi"))
 
@@ -157,7 +158,7 @@ def _sets_of(wanted: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFr
     # The list of slots is bounded, so it can be broadcast at any size of the corpus; a few texts too many do no harm.
     slots = wanted.distinct().join(profiles, "class_id").select(_id_slot(F.col("first_id")).alias("slot")).distinct()
     chosen = texts.withColumn("slot", _id_slot(F.col("row_id"))).join(F.broadcast(slots), "slot", "left_semi")
-    return saved(chosen.select("text").mapInArrow(_sets, "class_id long, shingles array<long>").dropDuplicates(["class_id"]))
+    return saved(chosen.select("text").mapInArrow(_sets, "class_id long, shingles array<long>").dropDuplicates(["class_id"]), TEXT_ROWS)
 
 
 def _linked_pairs(pairs: DataFrame, profiles: DataFrame, texts: DataFrame) -> DataFrame:
@@ -192,30 +193,26 @@ def _by_differences(near: DataFrame) -> DataFrame:
     size = F.size("differs")
     near = near.withColumn("d", size).withColumn("linked", 9 * size <= F.col("n") + F.col("n_pivot"))
     open_ = near.groupBy("pivot").agg(F.count("*").alias("size"), F.count_if(~F.col("linked")).alias("apart")).where("size > 1 and apart > 0")
-    single = near.join(open_.select("pivot"), "pivot", "left_semi").select(
-        "pivot", "class_id", "n", "n_pivot", "d", "linked", F.explode("differs").alias("shingle"))
-    # A difference that only one class has can't be shared.
-    several = single.groupBy("pivot", "shingle").agg(F.count("*").alias("classes")).where("classes > 1")
-    shared = saved(single.join(several, ["pivot", "shingle"]).groupBy("pivot", "class_id", "n", "n_pivot", "d", "linked")
-                   .agg(F.sort_array(F.collect_list(F.struct("classes", "shingle"))).alias("shared")))
+    single = near.join(open_.select("pivot"), "pivot", "left_semi").select("pivot", "class_id", F.explode("differs").alias("shingle"))
+    # Differences that the same classes have, such as those of one edit, are one block. What only one class has can't be shared.
+    blocks = (single.groupBy("pivot", "shingle").agg(F.count("*").alias("classes"), F.bit_xor(F.xxhash64("class_id")).alias("block"))
+              .where("classes > 1"))
+    sizes = single.join(blocks, ["pivot", "shingle"]).groupBy("pivot", "class_id", "classes", "block").agg(F.count("*").alias("size"))
+    onward = Window.partitionBy("pivot", "class_id").orderBy(F.desc("classes"), F.desc("block"))
+    shared = saved(sizes.withColumn("left", F.sum("size").over(onward)).join(near.drop("differs"), ["pivot", "class_id"]))
     # Of each pair, b is the class farther from the pivot. Linked sets also differ in a quarter of either at most.
     far = F.when(F.col("linked"), F.greatest("d", (0.8 * F.col("n") + F.col("n_pivot")) / 9)).otherwise(F.col("d"))
     least_a = F.ceil((far + F.col("d") - F.col("n") / 4) / 2 - 1e-6)
     least_b = F.ceil(F.col("d") - F.col("n") / 4)
 
-    def first(least: Column, name: str, **more: Column) -> DataFrame:
-        rest = F.size("shared") - F.greatest(least, F.lit(1)) + 1
-        return (shared.where(rest > 0).withColumns(more)
-                .select("pivot", "class_id", "n", "d", "linked", *more, F.size("shared").alias("size"),
-                        F.posexplode(F.slice("shared", F.lit(1), rest.cast("int"))).alias("place", "item"))
-                .select("pivot", F.col("item.shingle").alias("shingle"), *more, F.struct(
-                    "d", "class_id", "n", "linked", (F.col("size") - F.col("place")).alias("left")).alias(name)))
-
-    a = first(least_a, "a", other=F.when(F.col("linked"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True))))
-    a = a.withColumn("other", F.explode("other"))
-    b = first(least_b, "b").withColumn("other", F.col("b.linked"))
+    def first(least: Column, name: str, other: Column) -> DataFrame:
+        return shared.where(F.col("left") >= F.greatest(least, F.lit(1))).select(
+            "pivot", "block", other.alias("other"), F.struct("d", "class_id", "n", "linked", "left").alias(name))
+
+    a = first(least_a, "a", F.explode(F.when(F.col("linked"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))))
+    b = first(least_b, "b", F.col("linked"))
     common = F.least("a.left", "b.left")  # differences that both can share from this one on
-    return (a.join(b, ["pivot", "shingle", "other"])
+    return (a.join(b, ["pivot", "block", "other"])
             .where((F.struct("a.d", "a.class_id") < F.struct("b.d", "b.class_id"))
                    & (18 * common >= 9 * (F.col("a.d") + F.col("b.d")) - F.col("a.n") - F.col("b.n")))
             .select(F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b")))
@@ -255,7 +252,7 @@ def jaccard_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts = docs.select(F.col(id_col).cast("long").alias("row_id"), F.col(text_col).alias("text"))
     schema = "row_id long, n_shingles long, class_id long, profile array<long>, slot long, repeats long"
-    scanned = saved(texts.mapInArrow(_classes, schema))
+    scanned = saved(texts.mapInArrow(_classes, schema), TEXT_ROWS)
     rows = scanned.where("slot is null").select("row_id", "n_shingles", "class_id")
     regions = _regions(texts, _shared_slots(scanned.where("slot is not null")))
     classes = scanned.where("class_id is not null").groupBy("class_id")

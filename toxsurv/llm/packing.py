@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from toxsurv.llm.bpe import encode_text, encoding
 from toxsurv.llm.common import saved, text_slices
 
+TEXT_ROWS = 2000  # texts that travel to Python at a time
+
 
 def _encode(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
     texts = docs.select(F.col(id_col).alias("row_id"), F.col(text_col).alias("text"))
     kind = texts.schema["row_id"].dataType.simpleString()
     encoded = saved(texts.mapInArrow(_encode(tokenizer, end_id),
-                                     f"row_id {kind}, part int, before long, doc_tokens long, ids binary"))
+                                     f"row_id {kind}, part int, before long, doc_tokens long, ids binary"), TEXT_ROWS)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     # One row for each partition, so the single ordered sum and the broadcast stay small at any size of the corpus.
     places = (encoded.groupBy("part").agg(F.sum("doc_tokens").alias("total"))

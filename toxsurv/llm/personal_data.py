@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toxsurv.llm.common import saved
+from toxsurv.llm.common import saved, split_by_hash
 
 # What each kind looks like. The guards at the start only save time: no match can begin inside such a run.
 PATTERNS = {
@@ -171,6 +171,7 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     found = personal_spans(docs, id_col, text_col).where(F.size("spans") > 0)
     found = saved(found.select(*(F.col(c).alias(key[c]) for c in _KEY), ordered.alias(key["spans"])))
     text = F.col(f"`{text_col}`")
+    docs, clean_docs = split_by_hash(docs, F.xxhash64(text), found.select(key["text_hash"]))
     same = docs[f"`{id_col}`"].eqNullSafe(found[key["id"]]) & (F.xxhash64(docs[f"`{text_col}`"]) == found[key["text_hash"]]) & (
         F.length(docs[f"`{text_col}`"]) == found[key["text_chars"]])
 
@@ -182,4 +183,4 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> D
     start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("out"))
     clean = F.aggregate(key["spans"], start, step, lambda done: F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text))))
     joined = docs.join(found, same, "left").withColumn(text_col, F.when(F.col(key["spans"]).isNull(), text).otherwise(clean))
-    return joined.select(*(F.col(f"`{c}`") for c in docs.columns))
+    return joined.select(*(F.col(f"`{c}`") for c in docs.columns)).unionByName(clean_docs)
