@@ -3,14 +3,17 @@
 import hashlib
 import random
 import re
+import tracemalloc
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tokenizers
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from toxsurv.llm import language_id, queries, toxicity
+from toxsurv.llm import language_id, packing, queries, toxicity
 from toxsurv.llm.bpe import bpe_decode, bpe_encode, encode_text, encoding, rank_file
 from toxsurv.llm.common import connected_components, split_by_hash
 from toxsurv.llm.embedding_dedup import embedding_groups
@@ -218,6 +221,24 @@ def test_packing_places_every_token_once(spark):
     assert found == {i: [*encode_text(encoding(path), t or ""), 1] for i, t in enumerate(TEXTS)}
 
 
+def test_packing_holds_few_tokens_in_python(spark, monkeypatch):
+    """Texts are encoded in small runs, and the cut into sequences needs no Python at all."""
+    monkeypatch.setattr(packing.TaskContext, "get", lambda: SimpleNamespace(partitionId=lambda: 0))
+    texts = pa.record_batch({"row_id": pa.array(range(2000)), "text": pa.array([f"{i} some words " * 200 for i in range(2000)])})
+    encode = packing._encode(rank_file(), 1)
+    sum(rows.num_rows for rows in encode(iter([texts.slice(0, 1)])))  # the vocabulary is kept
+    tracemalloc.start()
+    try:
+        assert sum(rows.num_rows for rows in encode(iter([texts]))) == 2000
+        assert tracemalloc.get_traced_memory()[1] < 3_000_000
+    finally:
+        tracemalloc.stop()
+    monkeypatch.undo()
+    pieces = pack_documents(spark.createDataFrame([(1, "a b c", "x", 0)], DOCS), rank_file(), window=2)
+    assert "InArrow" not in pieces._jdf.queryExecution().toString()
+    assert [(r["start"], r["length"]) for r in pieces.orderBy("start").collect()] == [(0, 2), (2, 2)]
+
+
 def test_personal_data_spans_and_redaction(spark):
     """Made-up contacts; the last digit of the second card is wrong."""
     text = "😀 a.b@c.de_f@g.hi 1.2.3.4.5 300.1.1.1 +1 (017) 555-7713 or 4111 1111-1111 1111, 4111111111111112"

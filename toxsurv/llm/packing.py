@@ -1,8 +1,8 @@
 """Concatenate and cut: all documents form one long run of tokens, which is cut into windows of equal length.
 
 The first pass encodes the documents and adds up the tokens of each partition. Sums over these totals give every
-partition its place in the whole run, and the second pass cuts each document where the windows end. Only the last
-window can need padding, and no token moves between tasks.
+partition its place in the whole run, and the second pass cuts each document where the windows end, with Spark's own functions. Only
+the last window can need padding, and no token moves between tasks.
 """
 
 from __future__ import annotations
@@ -18,51 +18,36 @@ from pyspark.sql import functions as F
 from toxsurv.llm.bpe import encode_text, encoding
 from toxsurv.llm.common import saved, text_slices
 
-TEXT_ROWS = 2000  # texts that travel to Python at a time
+# Texts that travel to Python at a time, and the bytes of text encoded at a time: both bound an executor's memory.
+TEXT_ROWS = 200
+SLICE_BYTES = 500_000
 
 
 def _encode(path: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = encoding(path)
-        small = max(tokens.max_token_value, end_id) < 1 << 16  # two bytes an id where they suffice
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows in text_slices(batch):
-                ids = [np.array([*encode_text(tokens, text or ""), end_id], np.uint16 if small else np.uint32)
-                       for text in rows.column("text").to_pylist()]
-                sizes = np.array([len(x) for x in ids], np.int64)
+            for rows in text_slices(batch, max_bytes=SLICE_BYTES):
+                ids = [np.array([*encode_text(tokens, text.as_py() or ""), end_id], "<u4").tobytes() for text in rows.column("text")]
+                sizes = np.array([len(x) // 4 for x in ids], np.int64)
                 yield pa.RecordBatch.from_pydict({
                     "row_id": rows.column("row_id"), "part": pa.array(np.full(len(ids), part, np.int32)),
                     "before": pa.array(before + np.cumsum(sizes) - sizes), "doc_tokens": pa.array(sizes),
-                    "ids": pa.array([x.tobytes() for x in ids], pa.binary())})
+                    "ids": pa.array(ids, pa.binary())})
                 before += int(sizes.sum())
     return run
 
 
-def _cut(window: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            row, start, length, offset, sequence, pieces = [], [], [], [], [], []
-            for i, (first, size, ids) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("first", "doc_tokens", "ids")), strict=True)):
-                kind = np.uint16 if len(ids) == 2 * size else np.uint32
-                ids = np.frombuffer(ids, kind).astype("<u4")
-                at = 0
-                while at < size:
-                    place = (first + at) % window
-                    take = min(window - place, size - at)
-                    row.append(i)
-                    start.append(at)
-                    length.append(take)
-                    offset.append(place)
-                    sequence.append((first + at) // window)
-                    pieces.append(ids[at:at + take].tobytes())
-                    at += take
-            kept = batch.select(["row_id", "doc_tokens"]).take(pa.array(row, pa.int64()))
-            yield pa.RecordBatch.from_pydict({
-                "row_id": kept.column("row_id"), "start": pa.array(start, pa.int64()), "length": pa.array(length, pa.int64()),
-                "ids": pa.array(pieces, pa.binary()), "doc_tokens": kept.column("doc_tokens"),
-                "sequence_id": pa.array(sequence, pa.int64()), "offset": pa.array(offset, pa.int64())})
-    return run
+def _cut(placed: DataFrame, window: int) -> DataFrame:
+    """One row for each piece of the documents in ``placed``, whose ``first`` is a document's place in the whole run."""
+    windows = F.expr(f"explode(sequence(first div {window}, (first + doc_tokens - 1) div {window}))")
+    start = F.greatest(F.col("sequence_id") * window - F.col("first"), F.lit(0).cast("long"))
+    offset = F.col("first") + start - F.col("sequence_id") * window
+    length = F.least(window - offset, F.col("doc_tokens") - start)
+    ids = F.substring("ids", (4 * start + 1).cast("int"), (4 * length).cast("int"))
+    return placed.withColumn("sequence_id", windows).select(
+        "row_id", start.alias("start"), length.alias("length"), ids.alias("ids"), "doc_tokens", "sequence_id", offset.alias("offset"))
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id: int = 1, id_col: str = "doc_id",
@@ -84,6 +69,4 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = 2048, end_id:
               .select("part", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("partition_start")))
     placed = encoded.join(F.broadcast(places), "part").select(
         "row_id", "doc_tokens", (F.col("partition_start") + F.col("before")).alias("first"), "ids")
-    pieces = placed.mapInArrow(_cut(window), f"row_id {kind}, start long, length long, ids binary, doc_tokens long, "
-                                             "sequence_id long, offset long")
-    return pieces.withColumnRenamed("row_id", id_col)
+    return _cut(placed, window).withColumnRenamed("row_id", id_col)
