@@ -37,3 +37,13 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir(spark) -> str:
     return tempfile.mkdtemp(prefix="toxsurv-scratch-")
+
+
+@pytest.fixture(scope="session")
+def reads():
+    """How often the plan of a DataFrame reads files whose path holds a text."""
+    def count(df, path: str) -> int:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+        tables = [leaf for i in range(leaves.length()) if (leaf := leaves.apply(i)).getClass().getSimpleName() == "LogicalRelation"]
+        return sum(path in table.relation().location().rootPaths().mkString(" ") for table in tables)
+    return count

@@ -38,6 +38,19 @@ def test_one_pass_visit_trends_equal_separate_analyses(spark, data_root, dataset
     assert len(separate) > 0
 
 
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_visit_groups_give_the_trends_of_their_visits(spark, data_root, dataset):
+    """Also for visits without a month, class, sex or residence, and for repeated ones."""
+    strata = inp.stratified_visits(spark, f"{data_root}/{dataset}")
+    strata = strata.unionByName(strata.filter("year = 2020"))
+    groups = tr.visit_groups(strata, list(inp.STRATUM_DIMENSIONS.values()))
+    analyses = [tr.poisoning_trends, tr.mental_health_trends, tr.annual_counts,
+                lambda df, **weight: tr.stratum_year_counts(df, inp.STRATUM_DIMENSIONS, **weight)]
+    for analysis in analyses:
+        visits, grouped = (sorted(map(str, df.collect())) for df in (analysis(strata), analysis(groups, weight="n_visits")))
+        assert visits == grouped and visits
+
+
 def test_lookback_is_monotone_on_real_tables(spark, sf001):
     cases = inp.cases(spark, sf001)
     rx = inp.parsed_dispensings(spark, sf001)

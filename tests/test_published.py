@@ -55,7 +55,7 @@ def _csv(path, headers, rows):
             file.write(",".join('"' + row[c].replace('"', '""') + '"' if row[c] else "" for c in columns) + "\n")
 
 
-def test_study_from_csv_extracts(spark, scratch_dir):
+def test_study_from_csv_extracts(spark, scratch_dir, monkeypatch, reads):
     """Made-up extracts: other column orders per file, quoted line breaks, a missing DDD column, late and undated rows."""
     folder = f"{scratch_dir}/extracts"
     visit = {"patient_id": "P1", "year_month": "202103", "diagnosis_code_primary": "T42.4X2A", "disposition_code": "2",
@@ -65,9 +65,12 @@ def test_study_from_csv_extracts(spark, scratch_dir):
     _csv(f"{folder}/pharma_2021.csv", DISPENSING_HEADERS, [rx, {**rx, "dispensing_date": "2020/1/5 00:00:00", "ddd": ""}])
     _csv(f"{folder}/pharma_2022.csv", DISPENSING_HEADERS, [{c: rx[c] for c in ("atc_code", "dispensing_date", "patient_id")} | {"dispensing_date": "_"}])
     files, out = [f"{folder}/pharma_2021.csv", f"{folder}/pharma_2022.csv"], f"{folder}/study"
+    visit_reads = []
+    monkeypatch.setattr(st, "publish", lambda df, *to: visit_reads.append(reads(df, "/study/ed_visits/")) or publish(df, *to))
     for _ in range(2):  # a rerun changes nothing
         rows = st.extracts_to_study(spark, [f"{folder}/ed.csv"], files, out).collect()
         assert sorted(map(tuple, rows), key=str) == [(2020, 0, 0, 0, 1, 1, 0.0), (2021, 2, 2, 1, 1, 1, 2.5), (None, 1, 0, 0, 1, 1, 0.0)]
+    assert sum(visit_reads) == 2 * 2  # for the cases and the groups, in each run
     visits = published(spark, f"{out}/ed_visits")
     assert visits.where("patient_id is null").count() == 1
     assert {r[0] for r in visits.select("diagnosis_desc_primary").collect()} == {visit["diagnosis_desc_primary"]}

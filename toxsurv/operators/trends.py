@@ -22,6 +22,26 @@ def _case_rows(enriched: DataFrame, class_col: str, flag_col: str) -> DataFrame:
     return enriched.filter(F.col(flag_col) & F.col("year").isNotNull() & F.col(class_col).isNotNull())
 
 
+# What the trends and strata tell visits apart by, besides the dimensions of the strata.
+TREND_LABELS = ["year", "is_admitted", "is_intoxication", "drug_class", "is_mental_health", "mental_health_class"]
+
+
+def visit_groups(enriched: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Enriched visits with the same labels (and ``by`` columns) as one row, ``n_visits`` saying how many they are.
+
+    Analyses that take ``weight="n_visits"`` give the same results from these few rows as from the visits.
+    """
+    return enriched.groupBy(*TREND_LABELS, *by).agg(F.count(F.lit(1)).alias("n_visits"))
+
+
+def _visits(weight: str | None, where: F.Column | None = None) -> F.Column:
+    """The number of visits, or of those that meet ``where``: a row is one visit, or as many as its ``weight`` says."""
+    if weight is None:
+        return F.count(F.lit(1)) if where is None else F.count_if(where)
+    n = F.col(weight)
+    return F.coalesce(F.sum(n if where is None else F.when(where, n)), F.lit(0))
+
+
 def visit_class_year_counts(enriched: DataFrame) -> DataFrame:
     """One aggregate of the visits shared by the poisoning and the mental-health analyses.
 
@@ -37,12 +57,12 @@ def visit_class_year_counts(enriched: DataFrame) -> DataFrame:
 
 
 def annual_counts(enriched: DataFrame, class_col: str = "drug_class", flag_col: str = "is_intoxication",
-                  admitted_only: bool = False) -> DataFrame:
+                  admitted_only: bool = False, weight: str | None = None) -> DataFrame:
     """Cases per class and year, zero-filled over the classes and years that have any case."""
     kept = _case_rows(enriched, class_col, flag_col)
     if admitted_only:
         kept = kept.filter(F.col("is_admitted"))
-    counts = kept.groupBy(class_col, "year").agg(F.count(F.lit(1)).alias("n_cases"))
+    counts = kept.groupBy(class_col, "year").agg(_visits(weight).alias("n_cases"))
     return zero_fill(counts, [class_col], "year", "n_cases")
 
 
@@ -76,14 +96,14 @@ def visit_trend_metrics(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS
 
 
 def scoped_annual_counts(enriched: DataFrame, class_col: str = "drug_class",
-                         flag_col: str = "is_intoxication") -> DataFrame:
+                         flag_col: str = "is_intoxication", weight: str | None = None) -> DataFrame:
     """Annual counts for scope ``all`` and scope ``admitted`` from a single aggregate.
 
     Each scope is zero-filled over its own classes and years, as if computed separately.
     """
     kept = _case_rows(enriched, class_col, flag_col)
     counts = kept.groupBy(class_col, "year").agg(
-        F.count(F.lit(1)).alias("all"), F.count_if(F.col("is_admitted")).alias("admitted")
+        _visits(weight).alias("all"), _visits(weight, F.col("is_admitted")).alias("admitted")
     )
     long = counts.unpivot([class_col, "year"], ["all", "admitted"], "scope", "n_cases").filter(F.col("n_cases") > 0)
     return zero_fill(long, ["scope", class_col], "year", "n_cases", within=["scope"])
@@ -138,23 +158,26 @@ def trend_summary(metrics: DataFrame, class_col: str = "drug_class", group_cols:
     )
 
 
-def poisoning_trend_metrics(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS) -> DataFrame:
+def poisoning_trend_metrics(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS,
+                            weight: str | None = None) -> DataFrame:
     """Unrounded trend metrics by detailed drug class for scopes ``all`` and ``admitted``."""
-    annual = scoped_annual_counts(enriched)
+    annual = scoped_annual_counts(enriched, weight=weight)
     return trend_metrics(annual, "drug_class", n_years, group_cols=["scope"])
 
 
-def mental_health_trend_metrics(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS) -> DataFrame:
-    annual = annual_counts(enriched, "mental_health_class", "is_mental_health")
+def mental_health_trend_metrics(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS,
+                                weight: str | None = None) -> DataFrame:
+    annual = annual_counts(enriched, "mental_health_class", "is_mental_health", weight=weight)
     return trend_metrics(annual, "mental_health_class", n_years).withColumn("scope", F.lit("all"))
 
 
-def poisoning_trends(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS) -> DataFrame:
-    return trend_summary(poisoning_trend_metrics(enriched, n_years), "drug_class", ["scope"])
+def poisoning_trends(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS, weight: str | None = None) -> DataFrame:
+    return trend_summary(poisoning_trend_metrics(enriched, n_years, weight), "drug_class", ["scope"])
 
 
-def mental_health_trends(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS) -> DataFrame:
-    return trend_summary(mental_health_trend_metrics(enriched, n_years), "mental_health_class", ["scope"])
+def mental_health_trends(enriched: DataFrame, n_years: int = DEFAULT_LAST_N_YEARS,
+                         weight: str | None = None) -> DataFrame:
+    return trend_summary(mental_health_trend_metrics(enriched, n_years, weight), "mental_health_class", ["scope"])
 
 
 def class_year_matrix(annual: DataFrame, class_col: str, group_cols: Sequence[str] = (),
@@ -168,14 +191,14 @@ def class_year_matrix(annual: DataFrame, class_col: str, group_cols: Sequence[st
 # ---- strata ---------------------------------------------------------------------------------------------
 
 def stratum_year_counts(labelled: DataFrame, dimensions: Mapping[str, str],
-                        flag_col: str = "is_intoxication") -> DataFrame:
+                        flag_col: str = "is_intoxication", weight: str | None = None) -> DataFrame:
     """Cases per (dimension, stratum, year) from one partial aggregate over all dimension columns.
 
     Rows with a null year are kept (with 0 cases) so that every stratum seen among the visits is listed.
     """
     dim_cols = list(dimensions.values())
     case = F.col(flag_col) & F.col("year").isNotNull()
-    pre = labelled.groupBy(*dim_cols, "year").agg(F.count_if(case).alias("n_cases"))
+    pre = labelled.groupBy(*dim_cols, "year").agg(_visits(weight, case).alias("n_cases"))
     stacked = pre.select(
         F.explode(F.array(*[
             F.struct(F.lit(name).alias("dimension"), F.col(c).cast("string").alias("stratum"))

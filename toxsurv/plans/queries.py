@@ -264,9 +264,9 @@ def cohort_dispensings(spark: SparkSession, data_dir: str) -> DataFrame:
         *DISPENSING_COLUMNS)
 
 
+CASE_COLUMNS = ["patient_id", "year_month", "diagnosis_code_primary", "drug_class", "presentation_date"]
 LINK_COLUMNS = [
-    "patient_id", "year_month", "diagnosis_code_primary", "drug_class", "presentation_date", "had_prior_rx",
-    "n_prior_rx", "rx_drug_classes", "had_benzo_rx", "had_opioid_rx", "prior_ddd",
+    *CASE_COLUMNS, "had_prior_rx", "n_prior_rx", "rx_drug_classes", "had_benzo_rx", "had_opioid_rx", "prior_ddd",
 ]
 
 

@@ -140,9 +140,12 @@ YEARLY_COUNTS = ["n_visits", "n_cases", "n_linked", "n_dispensings", "n_psychotr
 
 
 def yearly_account(visits: DataFrame, linked: DataFrame, dispensings: DataFrame) -> DataFrame:
-    """What arrived per year: processed visits, cases and linked cases, dispensings, and doses; null for unreadable dates."""
-    per_visit = visits.groupBy("year").agg(F.count("*").alias("n_visits"), F.count_if("is_intoxication").alias("n_cases"))
-    per_case = linked.groupBy("year").agg(F.count_if("had_prior_rx").alias("n_linked"))
+    """What arrived per year: visits, cases and linked cases, dispensings, and doses; null for unreadable dates.
+
+    ``visits`` are the visit groups with their ``n_visits``. ``linked`` holds every case once, linked or not.
+    """
+    per_visit = visits.groupBy("year").agg(F.sum("n_visits").alias("n_visits"))
+    per_case = linked.groupBy("year").agg(F.count("*").alias("n_cases"), F.count_if("had_prior_rx").alias("n_linked"))
     per_rx = dispensings.groupBy("year").agg(
         F.count("*").alias("n_dispensings"), F.count_if("is_psychotropic").alias("n_psychotropic"), F.sum("ddd").alias("total_ddd"))
     both = per_visit.unionByName(per_case, allowMissingColumns=True).unionByName(per_rx, allowMissingColumns=True)
@@ -160,16 +163,21 @@ def extracts_to_study(spark: SparkSession, visit_files: list[str], dispensing_fi
     under ``out_dir``: ``ed_visits``, ``dispensings`` (by year), ``case_linkage``, ``poisoning_trends``,
     ``mental_health_trends``, ``stratified_trends`` and ``yearly_account``, which is also the result: one row per year.
     A rerun replaces them; until a table is whole, readers see the one before.
+
+    The visits are read twice: for the ``cases`` and for the ``visit_groups``, two small tables that all results come from.
     """
     visits = publish(processed_visits(read_visit_csv(spark, visit_files)), f"{out_dir}/ed_visits")
     dispensings = publish(processed_dispensings(read_dispensing_csvs(spark, dispensing_files)), f"{out_dir}/dispensings", ["year"])
-    linked = lk.link_prior_dispensings(vs.case_cohort(visits), dispensings)
+    cases = publish(vs.case_cohort(visits).select("year", *q.CASE_COLUMNS), f"{out_dir}/cases")
+    linked = lk.link_prior_dispensings(cases, dispensings)
     linked = publish(linked.select("year", *q.LINK_COLUMNS), f"{out_dir}/case_linkage")
-    strata = inp.with_strata(visits, lookup)
-    publish(tr.poisoning_trends(strata, n_years), f"{out_dir}/poisoning_trends")
-    publish(tr.mental_health_trends(strata, n_years), f"{out_dir}/mental_health_trends")
-    publish(tr.stratified_trends(tr.stratum_year_counts(strata, inp.STRATUM_DIMENSIONS)), f"{out_dir}/stratified_trends")
-    return publish(yearly_account(visits, linked, dispensings), f"{out_dir}/yearly_account")
+    strata = tr.visit_groups(inp.with_strata(visits, lookup), list(inp.STRATUM_DIMENSIONS.values()))
+    strata = publish(strata, f"{out_dir}/visit_groups")
+    publish(tr.poisoning_trends(strata, n_years, weight="n_visits"), f"{out_dir}/poisoning_trends")
+    publish(tr.mental_health_trends(strata, n_years, weight="n_visits"), f"{out_dir}/mental_health_trends")
+    per_year = tr.stratum_year_counts(strata, inp.STRATUM_DIMENSIONS, weight="n_visits")
+    publish(tr.stratified_trends(per_year), f"{out_dir}/stratified_trends")
+    return publish(yearly_account(strata, linked, dispensings), f"{out_dir}/yearly_account")
 
 
 # ---- trends ---------------------------------------------------------------------------------------------
