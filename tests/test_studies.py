@@ -77,6 +77,28 @@ def test_quality_reports_quarantine_rows(spark, sf001, scratch_dir):
     assert rx_q.filter(parse_timestamp("dispensing_date").isNotNull()).count() == 0
 
 
+def test_linkage_study_reads_each_table_for_what_needs_it(spark, scratch_dir, monkeypatch, reads):
+    """Made-up tables: cases without a usable id or month, and patients whose dispensings lack a date, a code or both."""
+    out, folder, placeholder = os.path.join(scratch_dir, "out_linkage"), f"{scratch_dir}/linkage", "MB-" + "0" * 64
+    visits = [(p, m, "T424X2A") for p, m in (("A", "202103"), ("A", "202103"), ("B", "202103"), ("C", None), ("D", "202103"),
+                                             (None, "202103"), (placeholder, "202103"))] + [("E", "202103", "F32")]
+    rx = [("A", "2021/03/01 00:00:00", "N05BA12"), ("B", None, None), ("C", "junk", ""), ("E", "2021/03/01 00:00:00", "N05BA12"),
+          (None, "2021/03/01 00:00:00", "N05BA12"), (placeholder, "2021/03/01 00:00:00", "N05BA12")]
+    table = spark.createDataFrame(visits, "patient_id string, year_month string, diagnosis_code_primary string")
+    table.write.parquet(f"{folder}/ed_visits.parquet")
+    texts = ["sex", "prescription_date", "drug_name", "prescriber_type_code", "prescriber_type_desc", "ddd", "extract_file"]
+    table = spark.createDataFrame(rx, "patient_id string, dispensing_date string, atc_code string")
+    table = table.withColumns({**{c: F.lit(None).cast("string") for c in texts}, "age_years": F.lit(50)})
+    table.write.parquet(f"{folder}/dispensings.parquet")
+    written, write = [], st.write_table
+    monkeypatch.setattr(st, "write_table", lambda df, path: written.append(df) or write(df, path))
+    result = st.linkage_study(spark, folder, out)
+    metrics = {r["metric"]: r["value"] for r in result.collect()}
+    assert [metrics[m] for m in ("n_cases", "n_linked", "n_case_patients", "n_with_rx", "n_without_rx")] == [7, 2, 4, 3, 1]
+    assert sum(reads(df, "/ed_visits.parquet") for df in [*written, result]) == 1
+    assert reads(result, "/processed/dispensings/") == 0
+
+
 def test_study_outputs_are_written(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "out_studies")
     st.trend_study(spark, sf001, out).count()

linkage_study: find the cases once, and look up their patients in the user types

Symptom: The study went through the whole visit table five times to find the same cases, and through all dispensings once more only to see which patients have any.
Evidence: Event log over 404,000 visits and 1.6 million dispensings: the linkage read the visits four times for 33,340 cases, and the patient overlap read 2.1 million rows for five counts.
Fix: The study writes the cases first and reads them back. The patient overlap uses the user types written before, which list every patient with a dispensing in far fewer rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1744 -> 1528 s, shuffle 5.87 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 4.80 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 537 -> 543 MB; at 6 GB of input CPU 6391 -> 4935 s, shuffle 36.15 -> 34.85 GB, spill 0.00 -> 0.00 GB, read 35.07 -> 28.71 GB, longest task 52 -> 45 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1724 -> 788 s, shuffle 5.28 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 5.10 -> 4.15 GB, longest task 46 -> 17 s, peak JVM execution memory of a task 605 -> 756 MB.

@@ -239,11 +239,11 @@ def linkage_study(spark: SparkSession, data_dir: str, out_root: str | None = Non
                   lookback_days: int = 365) -> DataFrame:
     """Link cases to prior-year dispensings and report the linkage metrics as (metric, value) rows.
 
-    Loads the dispensings first, so that all results come from the processed table. Writes the per-case linkage table,
-    the annual DDD summary, user types and their distribution.
+    Loads the dispensings first, so that all results come from the processed table. Writes the cases, the per-case linkage
+    table, the annual DDD summary, user types and their distribution.
     """
     base = run_dir(spark, data_dir, "linkage_study", out_root)
-    cases = inp.cases(spark, data_dir)
+    cases = _write_and_read(spark, inp.cases(spark, data_dir).select(*q.CASE_COLUMNS), f"{base}/cases")
     staged = dispensing_load(spark, data_dir, out_root)
     linked = lk.link_prior_dispensings(cases, staged, lookback_days)
     linked = _write_and_read(spark, linked.select(*q.LINK_COLUMNS), f"{base}/case_linkage")
@@ -252,7 +252,7 @@ def linkage_study(spark: SparkSession, data_dir: str, out_root: str | None = Non
     types = _write_and_read(spark, ut.user_types(prepared), f"{base}/user_types")
     write_table(ut.user_type_distribution(types), f"{base}/user_type_distribution")
     summary = lk.linkage_summary(linked)
-    overlap = lk.patient_overlap(cases, staged)
+    overlap = lk.patient_overlap(cases, types)  # every patient with a dispensing has a user type
     both = summary.select(F.struct(*summary.columns).alias("s")).unionByName(
         overlap.select(F.struct(*overlap.columns).alias("o")), allowMissingColumns=True
     ).agg(F.first("s", ignorenulls=True).alias("s"), F.first("o", ignorenulls=True).alias("o"))
