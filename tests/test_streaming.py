@@ -59,7 +59,7 @@ def test_extract_in_many_files_is_counted_once(spark, scratch_dir):
     _land(spark, f"{base}/landing", "pharma_2021", rows, files=6)
     stream = start_monthly_counts(spark, f"{base}/landing", f"{base}/out", spark.createDataFrame([], SCHEMA).schema)
     stream.awaitTermination()
-    assert [p.batchId for p in stream.recentProgress if p.numInputRows] == [0]
+    assert [(p.batchId, p.numInputRows) for p in stream.recentProgress if p.numInputRows] == [(0, 6)]  # each row read once
     assert _rows(monthly_counts(spark, f"{base}/out")) == [("202112", "benzodiazepine", 6, 1)]
 
 

@@ -13,7 +13,7 @@ being read when the job stopped is read again, and then takes the place of what
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -34,10 +34,12 @@ def _among(column: str, values: set) -> F.Column:
 
 def _counted(out_dir: str):
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark, rows = batch.sparkSession, enrich_dispensings(batch)
-        seen = rows.groupBy("year", *KEYS, patient_or_null("patient_id").alias("patient")).agg(F.count("*").alias("n"))
+        spark, written = batch.sparkSession, Observation()
+        seen = enrich_dispensings(batch).groupBy("year", *KEYS, patient_or_null("patient_id").alias("patient")).agg(F.count("*").alias("n"))
+        # The months, few as they are, are noted while the rows are written, so that a delivery is read and parsed once.
+        seen = seen.observe(written, F.collect_set(F.struct("year", "year_month")).alias("months"))
         patients = publish(seen, f"{out_dir}/patients", ["year"], delivery=f"batch-{batch_id}")
-        months = rows.select("year", "year_month").distinct().collect()  # bounded by the calendar
+        months = written.get["months"]
         revised = _among("year_month", {row.year_month for row in months})
         counts = patients.filter(_among("year", {row.year for row in months}) & revised).groupBy(*KEYS).agg(
             F.sum("n").alias("n_prescriptions"), F.count_distinct("patient").alias("n_patients"))
